@@ -1,9 +1,16 @@
 """Where jobs keep the tables and files they write.
 
-Jobs never pick a machine-local folder. The shared root comes from the
-caller, or else from the session's ``spark.checkpoint.dir`` -- the shared
-folder a cluster names for lineage cuts -- so that every executor can reach
-what a job writes and a job restarted on another machine finds it again.
+Jobs never pick a machine-local folder:
+
+* tables are managed tables of the session catalog, stored under the
+  warehouse (``spark.sql.warehouse.dir``), shared storage on a cluster;
+* other files a job keeps -- stored models and scalers, landed files,
+  streaming checkpoints -- go under a root the caller passes, or else a
+  ``gaugeflow`` folder in the warehouse;
+* lineage cuts use the session's ``spark.checkpoint.dir``, the shared folder
+  a cluster names for them.
+
+A job restarted on another machine therefore finds everything it wrote.
 """
 
 from __future__ import annotations
@@ -15,17 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession, root: str | None = None) -> str:
-    """Return ``root`` or the session's checkpoint folder, failing if neither is set."""
+    """Return ``root``, else the ``gaugeflow`` folder of the session's warehouse."""
     if root:
         return root.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        raise ValueError(
-            "no shared folder: pass a root or set spark.checkpoint.dir on the session"
-        )
-    return configured.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return warehouse.rstrip("/") + "/gaugeflow"
 
 
 def job_folder(spark: SparkSession, name: str, root: str | None = None) -> str:
@@ -37,17 +38,25 @@ def job_folder(spark: SparkSession, name: str, root: str | None = None) -> str:
 def ensure_schema(spark: SparkSession, schema: str, root: str | None = None) -> str:
     """Create ``schema`` in the session catalog if missing; return its name.
 
-    A new schema is placed under the shared root so that its managed tables
-    live on shared storage rather than in the process's working folder.
+    Without ``root`` the schema lives in the warehouse like any other; with
+    it, the schema's managed tables are placed under ``root``.
     """
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", schema):
         raise ValueError(f"invalid schema name: {schema!r}")
     if not spark.catalog.databaseExists(schema):
-        location = f"{shared_root(spark, root)}/catalog/{schema}.db"
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION '{location}'")
+        location = f" LOCATION '{root.rstrip('/')}/catalog/{schema}.db'" if root else ""
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}{location}")
     return schema
 
 
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder; fails when the session names none."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not configured:
+        raise ValueError("set spark.checkpoint.dir on the session to a shared folder")
+    return configured.rstrip("/")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the checkpoint folder and return it.
 
@@ -57,5 +66,5 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_root(spark) + "/rdd-checkpoints")
+        spark.sparkContext.setCheckpointDir(checkpoint_folder(spark))
     return df.checkpoint(eager=True)
