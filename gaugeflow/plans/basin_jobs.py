@@ -169,3 +169,61 @@ def training_batches(spark: SparkSession, data_dir: str, shards: int = 4, seed:
     """Training samples placed in repeatable shards and mini-batches."""
     samples = training_samples(spark, data_dir, write=False).where(F.col("period") == "train")
     return assign_batches(samples, shards, seed, batch_size)
+
+
+def flow_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flow-regime summary of every basin."""
+    from gaugeflow.operators.signatures import flow_signatures as signatures
+
+    series = basin_series(spark, data_dir).select("basin", "date", F.col("prcp_daymet").alias("prcp"))
+    return signatures(observed_flow(spark, data_dir), series)
+
+
+def flow_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate flow duration curve of every basin, p = 1..99."""
+    from gaugeflow.operators.signatures import flow_duration_curve as curve
+
+    return curve(observed_flow(spark, data_dir))
+
+
+# Ridge penalties of the configuration grid.
+GRID_PENALTIES = (0.1, 1.0, 10.0)
+
+
+def weekly_mean_features(series: DataFrame, inputs=None, days: int = 7) -> DataFrame:
+    """Each day's means of the inputs over that day and the ``days - 1`` before,
+    kept only where all those days have every input."""
+    from gaugeflow.functions.util import is_number
+    from gaugeflow.operators.series import SERIES_INPUTS
+    from gaugeflow.operators.timewindow import HOME, day_range_window, with_halo_buckets
+
+    inputs = list(inputs or SERIES_INPUTS)
+    complete = F.lit(True)
+    for c in inputs:
+        complete = complete & is_number(c)
+    tagged = with_halo_buckets(series, "date", days - 1).repartition("basin", "_bucket")
+    w = day_range_window(["basin"], "date", days - 1)
+    out = tagged.select(
+        "basin", "date", "qobs", HOME,
+        (F.count_if(complete).over(w) == days).alias("_full"),
+        *[F.avg(c).over(w).alias(f"{c}_mean{days}") for c in inputs],
+    )
+    return out.where(F.col(HOME) & F.col("_full")).drop(HOME, "_full")
+
+
+def run_config_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ridge model per basin and penalty on weekly-mean weather, fitted on
+    the training period and scored by NSE on the test period."""
+    from gaugeflow.functions.util import is_number
+    from gaugeflow.operators.ridge import fit_ridge, score_ridge
+    from gaugeflow.operators.series import SERIES_INPUTS, filter_period
+
+    feats = weekly_mean_features(basin_series(spark, data_dir)).where(is_number("qobs"))
+    names = [f"{c}_mean7" for c in SERIES_INPUTS]
+    models = fit_ridge(filter_period(feats, "train"), ["basin"], names, "qobs", GRID_PENALTIES)
+    scores = score_ridge(filter_period(feats, "test"), models, ["basin"], names, "qobs")
+    out = models.join(scores, ["basin", "lambda"], "left")
+    return out.select(
+        "basin", "lambda", "n_fit", F.coalesce("n_test", F.lit(0).cast("long")).alias("n_test"),
+        F.col("nse").alias("nse_test"),
+    )

@@ -125,3 +125,24 @@ WHERE k = {seq_length} {target}
 
 
 VALID_SAMPLES_SQL = valid_samples_sql(365, True)
+
+FLOW_SIGNATURES_SQL = f"""
+WITH f AS (SELECT basin, date, qobs FROM ({STREAMFLOW_SQL}) q WHERE qobs IS NOT NULL),
+     p AS (SELECT basin, date, prcp_daymet FROM ({BASIN_SERIES_SQL}) s),
+     st AS (SELECT f.basin, COUNT(*) AS n_days, AVG(qobs) AS q_mean,
+                   quantile_cont(qobs, 0.05) AS q5, quantile_cont(qobs, 0.5) AS med, quantile_cont(qobs, 0.95) AS q95,
+                   AVG(p.prcp_daymet) AS p_mean, COUNT(*) FILTER (WHERE qobs = 0) AS zero
+            FROM f LEFT JOIN p USING (basin, date) GROUP BY f.basin),
+     k AS (SELECT f.basin, f.date, qobs > 9 * med AS hi, qobs < 0.2 * q_mean AS lo FROM f JOIN st USING (basin)),
+     s AS (SELECT k.basin,
+                  COUNT(*) FILTER (WHERE k.hi) AS hi_days,
+                  COUNT(*) FILTER (WHERE k.hi AND NOT COALESCE(pk.hi, false)) AS hi_spells,
+                  COUNT(*) FILTER (WHERE k.lo) AS lo_days,
+                  COUNT(*) FILTER (WHERE k.lo AND NOT COALESCE(pk.lo, false)) AS lo_spells
+           FROM k LEFT JOIN k pk ON pk.basin = k.basin AND pk.date = k.date - 1 GROUP BY k.basin)
+SELECT basin, n_days, q_mean, q5, q95, q_mean / NULLIF(p_mean, 0) AS runoff_ratio,
+       zero / n_days AS zero_q_freq,
+       hi_days / n_days * 365.25 AS high_q_freq, hi_days / NULLIF(hi_spells, 0) AS high_q_dur,
+       lo_days / n_days * 365.25 AS low_q_freq, lo_days / NULLIF(lo_spells, 0) AS low_q_dur
+FROM st JOIN s USING (basin)
+"""

@@ -192,3 +192,73 @@ def ingest_quality(spark: SparkSession, data_dir: str, schema: str = GAUGE_SCHEM
     report = gauge_file_report(lines, parse_gauge_lines(lines, keep_path=True))
     replace_table(report, schema, "gauge_ingest_quality", root=root)
     return scan_table(spark, schema, "gauge_ingest_quality")
+
+
+def levels_as_of(spark: SparkSession, data_dir: str, first=None, last=None) -> DataFrame:
+    """Latest daily-mean lag row of every station on or before each month start.
+
+    Requests are every station of the lag table crossed with the first day
+    of every month from ``first`` (1995-01-01) to ``last`` (2027-01-01),
+    generated inside each station's row.
+    """
+    import datetime as dt
+
+    from gaugeflow.operators.joins import lookup_as_of
+
+    first = first or dt.date(1995, 1, 1)
+    last = last or dt.date(2027, 1, 1)
+    features = two_week_daily_mean(spark, data_dir)
+    months = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH"))
+    requests = features.select("place").distinct().select("place", F.explode(months).alias("as_of"))
+    values = lag_column_names()
+    feats = features.withColumnRenamed("date", "feature_date")
+    return lookup_as_of(requests, feats, ["place"], "as_of", "feature_date", values)
+
+
+def feature_key_check(spark: SparkSession, data_dir: str, schema: str = GAUGE_SCHEMA, root: str | None = None) -> DataFrame:
+    """Store the two-week table as a feature table keyed by place and date, or
+    report the keys that repeat (then nothing is stored)."""
+    from gaugeflow.sources.tables import store_feature_table
+
+    table = two_week_table(spark, data_dir, schema, root)
+    return store_feature_table(table, schema, "water_level_features", ["place"], "date", root)
+
+
+def level_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate level percentiles of every station."""
+    from gaugeflow.operators.signatures import level_percentiles
+
+    return level_percentiles(silver_levels(spark, data_dir))
+
+
+def station_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate number of distinct days with a level, per station."""
+    from gaugeflow.operators.signatures import station_day_counts
+
+    return station_day_counts(silver_levels(spark, data_dir))
+
+
+# Penalties tried for the per-station level models, and the split day of fit and test rows.
+LEVEL_MODEL_PENALTIES = (0.1, 1.0, 10.0)
+
+
+def station_level_models(spark: SparkSession, data_dir: str, split=None, min_fit_rows: int = 15) -> DataFrame:
+    """Per station and penalty, a ridge regression of the day's mean level on
+    the 14 previous days' means, fitted before ``split`` (2020-01-01) and
+    scored on and after it."""
+    import datetime as dt
+
+    from gaugeflow.operators.ridge import fit_ridge, score_ridge
+
+    split = split or dt.date(2020, 1, 1)
+    rows = two_week_daily_mean(spark, data_dir)
+    features = [f"water_level_{k}" for k in range(1, 15)]
+    cut = F.lit(split).cast("date")
+    models = fit_ridge(rows.where(F.col("date") < cut), ["place"], features, "water_level", LEVEL_MODEL_PENALTIES)
+    models = models.where(F.col("n_fit") >= min_fit_rows)
+    scores = score_ridge(rows.where(F.col("date") >= cut), models, ["place"], features, "water_level")
+    out = models.join(scores, ["place", "lambda"], "left")
+    return out.select(
+        "place", "lambda", "n_fit", F.coalesce("n_test", F.lit(0).cast("long")).alias("n_test"), "coef",
+        F.col("rmse").alias("rmse_test"),
+    )

@@ -90,3 +90,35 @@ def overwrite_partitions(df: DataFrame, schema: str, name: str, partition_by: Se
     staged = _clustered_for_write(df.select(*order), partition_by, cluster_by)
     staged.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
     return table
+
+
+class FeatureKeyError(ValueError):
+    """A feature table's primary key and time key repeat."""
+
+
+def store_feature_table(
+    df: DataFrame, schema: str, name: str, keys: Sequence[str], time_key: str, root: str | None = None
+) -> DataFrame:
+    """Store ``df`` as a feature table keyed by ``keys`` and ``time_key``.
+
+    Returns the keys that occur more than once with their counts. When
+    there are none, the table is written and records its primary and time
+    keys as table properties; otherwise nothing is written.
+    """
+    key_cols = [*keys, time_key]
+    repeats = df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    if repeats.limit(1).count() == 0:
+        replace_table(df, schema, name, root=root)
+        spark = df.sparkSession
+        spark.sql(
+            f"ALTER TABLE {qualified(schema, name)} SET TBLPROPERTIES "
+            f"('primary_key' = '{','.join(keys)}', 'time_key' = '{time_key}')"
+        )
+    return repeats
+
+
+def require_unique_keys(repeats: DataFrame) -> None:
+    """Fail a job whose feature table was refused because a key repeats."""
+    first = repeats.limit(1).collect()
+    if first:
+        raise FeatureKeyError(f"feature key repeats, e.g. {first[0].asDict()}")
