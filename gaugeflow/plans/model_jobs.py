@@ -112,3 +112,168 @@ def score_series_with_linear_model(
     path = save_model(linear_struct_model(coefficients, intercept), f"{shared_root(spark, root)}/models/linear_series_model")
     scored = score_model(basin_jobs.basin_series(spark, data_dir), path)
     return scored.select("basin", "date", "predictions")
+
+
+# -- basin sequence regression ------------------------------------------------
+
+SEQUENCE_RUN_ID = "sequence_regression"
+
+
+def _listed_basins(spark: SparkSession, data_dir: str) -> list[str]:
+    """Distinct basins named by the delivered runs (one row per basin comes back)."""
+    from gaugeflow.operators.runs import listed_basins
+    from gaugeflow.sources.tables import read_source
+
+    rows = listed_basins(read_source(spark, data_dir, "runs")).select("basin").distinct().orderBy("basin").collect()
+    return [r["basin"] for r in rows]
+
+
+def fit_sequence_model(
+    spark: SparkSession, data_dir: str, config=None, root: str | None = None, basins=None
+) -> DataFrame:
+    """Fit one regression across all basins' training samples, store it as a
+    run with its scaler, and predict the test samples that have an observation.
+
+    Returns ``basin, date, qobs_obs, qobs_sim`` in mm/day.
+    """
+    from gaugeflow.functions.util import is_number
+    from gaugeflow.operators.scaling import fit_scaler, scaler_values
+    from gaugeflow.operators.sequence_model import feature_names, fit_regression, predict_mm, sample_features
+    from gaugeflow.plans.config import RunConfig
+    from gaugeflow.sources.runstore import save_run_folder
+
+    config = config or RunConfig(run_id=SEQUENCE_RUN_ID)
+    series = basin_jobs.basin_series(spark, data_dir)
+    scaler_df = fit_scaler(series, (*config.inputs, config.target), config.periods)
+    scaler = scaler_values(scaler_df)
+    samples = sample_features(series, scaler, config.inputs, config.target, config.seq_length, config.periods)
+    names = feature_names(config.inputs, config.seq_length)
+    model = fit_regression(samples.where(F.col("period") == "train"), names, config.ridge)
+    run_dir = f"{shared_root(spark, root)}/runs/{config.run_id}"
+    listed = basins if basins is not None else _listed_basins(spark, data_dir)
+    save_run_folder(spark, run_dir, config, scaler_df, model, listed)
+    test = samples.where((F.col("period") == "test") & is_number(config.target))
+    scored = predict_mm(model, test, scaler, config.target)
+    return scored.select("basin", "date", F.col(config.target).alias("qobs_obs"), F.col("prediction").alias("qobs_sim"))
+
+
+def evaluate_run(
+    spark: SparkSession, data_dir: str, run_dir: str, period: str = "test", schema: str = MODEL_SCHEMA, root: str | None = None
+) -> DataFrame:
+    """Predict ``period`` for the run's basins with the run's stored scaler and model.
+
+    Returns every sample with a complete input history as ``basin, date,
+    qobs_obs, qobs_sim`` (mm/day, clipped at 0; observation NULL where
+    missing) and stores per-basin NSE as ``run_basin_nse``.
+    """
+    from gaugeflow.operators.metrics import moment_scores
+    from gaugeflow.operators.sequence_model import predict_mm, sample_features
+    from gaugeflow.sources.runstore import load_run_folder
+
+    config, scaler, model, basins = load_run_folder(spark, run_dir)
+    listed = spark.createDataFrame([(b,) for b in basins], "basin string")
+    series = basin_jobs.basin_series(spark, data_dir).join(F.broadcast(listed), "basin", "left_semi")
+    samples = sample_features(series, scaler, config.inputs, config.target, config.seq_length, config.periods)
+    scored = predict_mm(model, samples.where(F.col("period") == period), scaler, config.target)
+    out = scored.select("basin", "date", F.col(config.target).alias("qobs_obs"), F.col("prediction").alias("qobs_sim"))
+    pairs = out.where(F.col("qobs_obs").isNotNull() & ~F.isnan("qobs_obs")).select(
+        F.lit(config.run_id).alias("run_id"), "basin", F.col("qobs_obs").alias("o"), F.col("qobs_sim").alias("s")
+    )
+    replace_table(moment_scores(pairs).select("run_id", "basin", "n", "nse"), schema, "run_basin_nse", root=root)
+    return out
+
+
+def evaluate_basin_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Fit and store the sequence regression, then reload the run and evaluate its test period."""
+    fit_sequence_model(spark, data_dir, root=root).write.format("noop").mode("overwrite").save()
+    return evaluate_run(spark, data_dir, f"{shared_root(spark, root)}/runs/{SEQUENCE_RUN_ID}", root=root)
+
+
+def train_basin_model(spark: SparkSession, data_dir: str, config=None, schema: str = MODEL_SCHEMA, root: str | None = None) -> DataFrame:
+    """Train the sequence regression epoch by epoch as a run.
+
+    Each epoch is one full pass: the gradient of the mean squared error is
+    one distributed aggregation over the stored training features, and the
+    driver applies an Adam step to the weight vector (feature count plus
+    one numbers) at the learning rate the schedule gives for that epoch.
+    Weights are checkpointed every epoch; every ``validate_every`` epochs
+    the median NSE over the run's validation basins is computed. Returns
+    one row per epoch: ``run_id, epoch, learning_rate, train_mse,
+    validation_nse``.
+    """
+    import numpy as np
+
+    from gaugeflow.functions.util import is_number
+    from gaugeflow.operators.samples import sample_basins
+    from gaugeflow.operators.scaling import fit_scaler, scaler_values
+    from gaugeflow.operators.sequence_model import feature_names, sample_features
+    from gaugeflow.plans.config import RunConfig
+    from gaugeflow.sources.runstore import save_run_folder
+
+    config = config or RunConfig(run_id="sequence_training", epochs=12)
+    series = basin_jobs.basin_series(spark, data_dir)
+    scaler_df = fit_scaler(series, (*config.inputs, config.target), config.periods)
+    scaler = scaler_values(scaler_df)
+    names = feature_names(config.inputs, config.seq_length)
+    samples = sample_features(series, scaler, config.inputs, config.target, config.seq_length, config.periods)
+    usable = samples.where(is_number("target_z"))
+    # Store the features once: every epoch reads this table instead of recomputing the windows.
+    replace_table(usable, schema, f"{config.run_id}_samples", partition_by=["period"], root=root)
+    stored = spark.table(f"{schema}.{config.run_id}_samples")
+    train = stored.where(F.col("period") == "train")
+    listed = _listed_basins(spark, data_dir)
+    chosen_runs = spark.createDataFrame([(config.run_id, str(config.seed), listed)], "run_id string, seed string, basin_list array<string>")
+    val_basins = [r["basin"] for r in sample_basins(chosen_runs, 1).collect()]
+    validation = stored.where((F.col("period") == "validation") & F.col("basin").isin(val_basins))
+    run_dir = f"{shared_root(spark, root)}/runs/{config.run_id}"
+    save_run_folder(spark, run_dir, config, scaler_df, None, listed)
+
+    k = len(names)
+    w = np.zeros(k + 1)
+    m, v = np.zeros(k + 1), np.zeros(k + 1)
+    beta1, beta2, eps = 0.9, 0.999, 1e-8
+    history = []
+    for epoch in range(1, config.epochs + 1):
+        lr = config.lr_at(epoch - 1)
+        pred = F.lit(float(w[0]))
+        for i, c in enumerate(names):
+            pred = pred + F.lit(float(w[i + 1])) * F.col(c)
+        resid = pred - F.col("target_z")
+        sums = train.agg(
+            F.avg(resid * resid).alias("mse"), F.avg(resid).alias("g0"), *[F.avg(resid * F.col(c)).alias(f"g{i + 1}") for i, c in enumerate(names)]
+        ).collect()[0]
+        grad = 2.0 * np.array([sums[f"g{i}"] for i in range(k + 1)], dtype=float)
+        m = beta1 * m + (1 - beta1) * grad
+        v = beta2 * v + (1 - beta2) * grad * grad
+        w = w - lr * (m / (1 - beta1**epoch)) / (np.sqrt(v / (1 - beta2**epoch)) + eps)
+        spark.createDataFrame([(epoch, [float(x) for x in w])], "epoch int, weights array<double>").write.mode(
+            "overwrite"
+        ).parquet(f"{run_dir}/checkpoints/epoch={epoch:03d}")
+        nse = None
+        if epoch % config.validate_every == 0 and val_basins:
+            p = F.lit(float(w[0]))
+            for i, c in enumerate(names):
+                p = p + F.lit(float(w[i + 1])) * F.col(c)
+            err = validation.select("basin", (p - F.col("target_z")).alias("e"), "target_z")
+            per_basin = err.groupBy("basin").agg(
+                (F.lit(1.0) - F.try_divide(F.avg(F.col("e") * F.col("e")), F.var_pop("target_z"))).alias("nse")
+            )
+            row = per_basin.agg(F.median("nse").alias("m")).collect()[0]
+            nse = row["m"]
+        history.append((config.run_id, epoch, float(lr), float(sums["mse"]) if sums["mse"] is not None else None, nse))
+    return spark.createDataFrame(
+        history, "run_id string, epoch int, learning_rate double, train_mse double, validation_nse double"
+    )
+
+
+def save_all_runs(spark: SparkSession, data_dir: str, schema: str = "run_store", root: str | None = None) -> DataFrame:
+    """Save every delivered run's configuration and results twice, then report
+    what the store holds: ``run_id, part, n_rows``."""
+    from gaugeflow.sources.runstore import save_runs, stored_run_counts
+    from gaugeflow.sources.tables import read_source
+
+    runs = read_source(spark, data_dir, "runs")
+    results = read_source(spark, data_dir, "run_results")
+    save_runs(runs, results, schema, root)
+    save_runs(runs, results, schema, root)
+    return stored_run_counts(spark, runs, schema)
