@@ -110,11 +110,18 @@ def split_station_features(spark: SparkSession, schema: str = GAUGE_SCHEMA) -> D
 def refresh_gauge_tables(
     spark: SparkSession, source, schema: str = GAUGE_SCHEMA, root: str | None = None
 ) -> DataFrame:
-    """Run the four steps in order; returns the per-station feature report."""
+    """Run the four steps in order; returns the per-station feature report.
+
+    When the source is a lines table, the files it held are recorded so that
+    a later incremental refresh can tell which stations changed.
+    """
     load_raw_river_data(spark, source, schema, root)
     build_water_level_silver(spark, schema, root)
     build_two_week_table(spark, schema, root)
-    return split_station_features(spark, schema)
+    report = split_station_features(spark, schema)
+    if isinstance(source, DataFrame):
+        record_landed_files(source, schema, root)
+    return report
 
 
 def table_row_counts(spark: SparkSession, schema: str = GAUGE_SCHEMA) -> DataFrame:
@@ -262,3 +269,76 @@ def station_level_models(spark: SparkSession, data_dir: str, split=None, min_fit
         "place", "lambda", "n_fit", F.coalesce("n_test", F.lit(0).cast("long")).alias("n_test"), "coef",
         F.col("rmse").alias("rmse_test"),
     )
+
+
+# -- incremental refresh ------------------------------------------------------
+
+FILES_TABLE = "landed_gauge_files"
+
+
+def file_fingerprints(lines: DataFrame) -> DataFrame:
+    """``path, place, n_lines, h1, h2`` per landed file; any added, lost or altered
+    line changes the counts or the order-insensitive hashes."""
+    from gaugeflow.functions.text import landed_place
+
+    h = F.xxhash64("line_no", "text")
+    return lines.groupBy("path").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum(F.pmod(h, F.lit(2147483647))).alias("h1"),
+        F.bit_xor(h).alias("h2"),
+    ).withColumn("place", landed_place("path"))
+
+
+def record_landed_files(lines: DataFrame, schema: str = GAUGE_SCHEMA, root: str | None = None) -> None:
+    """Remember which files the stored gauge tables were built from."""
+    replace_table(file_fingerprints(lines), schema, FILES_TABLE, root=root)
+
+
+def changed_places(lines: DataFrame, schema: str = GAUGE_SCHEMA) -> DataFrame:
+    """Stations with a file that was added, removed or altered since the last refresh."""
+    spark = lines.sparkSession
+    new = file_fingerprints(lines).alias("n")
+    old = spark.table(qualified(schema, FILES_TABLE)).alias("o")
+    both = new.join(old, F.col("n.path") == F.col("o.path"), "full")
+    differs = (
+        F.col("n.path").isNull()
+        | F.col("o.path").isNull()
+        | (F.col("n.n_lines") != F.col("o.n_lines"))
+        | (F.col("n.h1") != F.col("o.h1"))
+        | (F.col("n.h2") != F.col("o.h2"))
+    )
+    return both.where(differs).select(F.coalesce("n.place", "o.place").alias("place")).distinct()
+
+
+def refresh_changed_stations(lines: DataFrame, schema: str = GAUGE_SCHEMA, root: str | None = None) -> DataFrame:
+    """Reload only stations whose landed files changed.
+
+    Their raw, silver and two-week partitions are rebuilt from their own
+    lines (lags never cross stations) and swapped in with dynamic partition
+    overwrites; other stations' partitions are not touched. The file list is
+    recorded last, so a refresh stopped part-way finds the same changes
+    again, and a refresh with nothing changed does nothing. Returns the
+    two-week table.
+    """
+    from gaugeflow.operators.joins import broadcast_if_small
+    from gaugeflow.sources.tables import empty_partitions, overwrite_partitions
+
+    spark = lines.sparkSession
+    if not spark.catalog.tableExists(qualified(schema, FILES_TABLE)):
+        refresh_gauge_tables(spark, lines, schema, root)
+        return scan_table(spark, schema, TWO_WEEK_TABLE, TWO_WEEK_COLUMNS)
+    changed = [r["place"] for r in changed_places(lines, schema).collect()]
+    if changed:
+        todo = broadcast_if_small(spark.createDataFrame([(p,) for p in changed], "place string"))
+        raw = parse_gauge_lines(lines).join(todo, "place", "left_semi")
+        overwrite_partitions(raw, schema, RAW_TABLE, ["place"], ["date"])
+        silver = clean_levels(scan_table(spark, schema, RAW_TABLE, RAW_COLUMNS).join(todo, "place", "left_semi"))
+        overwrite_partitions(silver, schema, SILVER_TABLE, ["place"], ["date"])
+        fresh = lag_features(scan_table(spark, schema, SILVER_TABLE, SILVER_COLUMNS).join(todo, "place", "left_semi"))
+        overwrite_partitions(fresh, schema, TWO_WEEK_TABLE, ["place"], ["date"])
+        # A changed station left without rows in a table must not keep its old partition.
+        for name, rows in ((RAW_TABLE, raw), (SILVER_TABLE, silver), (TWO_WEEK_TABLE, fresh)):
+            kept = {r["place"] for r in rows.select("place").distinct().collect()}
+            empty_partitions(spark, schema, name, "place", sorted(p for p in changed if p is not None and p not in kept))
+    record_landed_files(lines, schema, root)
+    return scan_table(spark, schema, TWO_WEEK_TABLE, TWO_WEEK_COLUMNS)

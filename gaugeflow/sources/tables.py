@@ -88,7 +88,13 @@ def overwrite_partitions(df: DataFrame, schema: str, name: str, partition_by: Se
     table = qualified(schema, name)
     order = spark.table(table).columns
     staged = _clustered_for_write(df.select(*order), partition_by, cluster_by)
-    staged.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        staged.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
     return table
 
 
@@ -122,3 +128,47 @@ def require_unique_keys(repeats: DataFrame) -> None:
     first = repeats.limit(1).collect()
     if first:
         raise FeatureKeyError(f"feature key repeats, e.g. {first[0].asDict()}")
+
+
+def empty_partitions(spark: SparkSession, schema: str, name: str, column: str, values: Sequence[str]) -> None:
+    """Replace the given partitions of a table with nothing (their rows are gone).
+
+    Uses a static-partition ``INSERT OVERWRITE`` of an empty query; the
+    partition values are literals with quotes escaped.
+    """
+    if not values:
+        return
+    table = qualified(schema, name)
+    fields = [f for f in spark.table(table).schema.fields if f.name != column]
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in fields)
+    for v in values:
+        literal = str(v).replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({column} = '{literal}') SELECT {nothing} WHERE false")
+
+
+def merge_by_key(
+    batch: DataFrame, schema: str, name: str, keys: Sequence[str], partition_by: str, root: str | None = None
+) -> str:
+    """Merge ``batch`` into ``schema.name``: a delivered row replaces the stored
+    row of its key or is inserted; repeats of a key within the batch store once.
+
+    Only the partitions the batch touches are rewritten. The merged rows of
+    those partitions are first written to a staging table (a lineage cut that
+    never reads and writes one table in the same job), then swapped in with a
+    dynamic partition overwrite; replaying a batch after a stop anywhere
+    gives the same table.
+    """
+    spark = batch.sparkSession
+    ensure_schema(spark, schema, root)
+    fresh = batch.dropDuplicates(list(keys))
+    if not table_exists(spark, schema, name):
+        replace_table(fresh.limit(0), schema, name, partition_by=[partition_by], root=root)
+    stored = spark.table(qualified(schema, name))
+    columns = stored.columns
+    touched = fresh.select(partition_by).distinct()
+    kept = stored.join(touched, partition_by, "left_semi").join(fresh.select(*keys), list(keys), "left_anti")
+    merged = kept.select(*columns).unionByName(fresh.select(*columns))
+    staging = f"{name}__merge_staging"
+    replace_table(merged, schema, staging, root=root)
+    overwrite_partitions(spark.table(qualified(schema, staging)), schema, name, [partition_by], cluster_by=list(keys))
+    return qualified(schema, name)
