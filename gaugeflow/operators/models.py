@@ -98,3 +98,19 @@ def forecast_per_place(models: DataFrame, start, days: int = 14) -> DataFrame:
     return rows.select(
         "place", "date", (F.col("intercept") + F.col("slope") * F.unix_date("date").cast("double")).alias("predictions")
     )
+
+
+def score_python_model(df: DataFrame, make_predict_fn, cols: Sequence[str], batch_size: int = 4096) -> DataFrame:
+    """Score with a model that lives outside Spark (for example a network trained elsewhere).
+
+    ``make_predict_fn()`` loads the model and returns a function taking one
+    NumPy array per column of ``cols`` (a batch of rows) and returning one
+    prediction per row. Spark calls the loader once per Python worker and
+    feeds Arrow batches of ``batch_size`` rows, so the model is neither
+    reloaded nor called per row. Adds a ``predictions`` double column.
+    """
+    from pyspark.ml.functions import predict_batch_udf
+    from pyspark.sql.types import DoubleType
+
+    predict = predict_batch_udf(make_predict_fn, return_type=DoubleType(), batch_size=int(batch_size))
+    return df.withColumn("predictions", predict(*[F.col(c).cast("double") for c in cols]))

@@ -77,3 +77,8 @@ def archive_forcings(spark: SparkSession, data_dir: str) -> DataFrame:
 def land_gauge_files(manifest: DataFrame, landing_root: str, report_root: str | None = None) -> DataFrame:
     """Fetch every station file of the manifest into the landing zone; one status row per site."""
     return fetch_manifest(manifest, landing_root, report_root)
+
+
+def archive_streamflow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed discharge in mm/day parsed from the streamflow files inside the archives."""
+    return arch.read_archive_streamflow(archive_members(spark, data_dir))

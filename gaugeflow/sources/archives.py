@@ -161,3 +161,56 @@ def read_archive_forcings(members: DataFrame) -> DataFrame:
         "area_m2",
     )
     return parsed.where(F.col("date").isNotNull()).distinct()
+
+
+GAUGE_INFO_FILE = r"^" + DATASET_ROOT.replace(".", r"\.") + r"basin_metadata/gauge_information\.txt$"
+STREAMFLOW_FILE = r"^" + DATASET_ROOT.replace(".", r"\.") + r"usgs_streamflow/[^/]+/([^/_]+)_streamflow_qc\.txt$"
+
+
+def _member_lines(members: DataFrame, pattern: str) -> DataFrame:
+    """``member, i, line`` of the safe members whose path matches ``pattern`` (0-based ``i``)."""
+    files = safe_files(members).where(F.col("member").rlike(pattern)).select(
+        "member", F.split(F.regexp_replace(F.decode("content", "UTF-8"), "\r", ""), "\n").alias("lines")
+    )
+    return files.select("member", F.posexplode("lines").alias("i", "line")).where(F.trim("line") != "")
+
+
+def read_archive_gauge_information(members: DataFrame) -> DataFrame:
+    """``basin, huc, gauge_name, area_m2`` from the archives' gauge metadata (``;``-separated, one header line)."""
+    lines = _member_lines(members, GAUGE_INFO_FILE).where(F.col("i") >= 1)
+    f = F.split("line", ";")
+    return lines.select(
+        F.trim(F.get(f, 0)).alias("basin"),
+        F.trim(F.get(f, 1)).alias("huc"),
+        F.get(f, 2).alias("gauge_name"),
+        F.trim(F.get(f, 3)).try_cast("double").alias("area_m2"),
+    ).distinct()
+
+
+def read_archive_streamflow(members: DataFrame, areas: DataFrame | None = None) -> DataFrame:
+    """Observed discharge from the archives' streamflow files: ``basin, date, qobs, flag``.
+
+    Each line holds ``basin year month day flow_cfs flag``; -999 marks a
+    missing day. Flows become mm/day with the basin's area (from ``areas``,
+    else the archives' gauge metadata). A day found in several archives
+    counts once.
+    """
+    from gaugeflow.functions.hydro import cfs_to_mm_per_day
+    from gaugeflow.operators.joins import broadcast_if_small
+
+    f = F.split(F.trim("line"), r"\s+")
+    rows = _member_lines(members, STREAMFLOW_FILE).select(
+        F.regexp_extract("member", STREAMFLOW_FILE, 1).alias("basin"),
+        date_from_parts(F.get(f, 1).try_cast("int"), F.get(f, 2).try_cast("int"), F.get(f, 3).try_cast("int")).alias("date"),
+        F.get(f, 4).try_cast("double").alias("flow_cfs"),
+        F.get(f, 5).alias("flag"),
+    )
+    daily = rows.where(F.col("date").isNotNull()).groupBy("basin", "date").agg(
+        F.first("flow_cfs").alias("flow_cfs"), F.first("flag").alias("flag")
+    )
+    area = (areas if areas is not None else read_archive_gauge_information(members)).groupBy("basin").agg(
+        F.max("area_m2").alias("area_m2")
+    )
+    return daily.join(broadcast_if_small(area), "basin", "left").select(
+        "basin", "date", cfs_to_mm_per_day("flow_cfs", "area_m2").alias("qobs"), "flag"
+    )

@@ -109,3 +109,32 @@ def test_stored_models_score_every_row(spark, tmp_path):
     line = score_model(df.select("date"), date_line_model(2.0, 1.0)).collect()
     assert [r["predictions"] for r in line] == [1.0 + 2.0 * 18262, 1.0 + 2.0 * 18263]
     assert [r["predictions"] for r in score_model(df.select("date"), date_line_model(None, None)).collect()] == [None, None]
+
+
+def test_python_model_scores_batches(spark):
+    from gaugeflow.operators.models import score_python_model
+
+    df = spark.createDataFrame([(float(i), float(2 * i)) for i in range(50)], "a double, b double")
+
+    def make_predict_fn():
+        weights = (0.5, 0.25)
+
+        def predict(a, b):
+            return weights[0] * a + weights[1] * b
+
+        return predict
+
+    got = sorted((r["a"], r["predictions"]) for r in score_python_model(df, make_predict_fn, ["a", "b"], 16).collect())
+    assert got == [(float(i), 0.5 * i + 0.5 * i) for i in range(50)]
+
+
+def test_archive_streamflow_agrees_with_table(spark, sf_mid):
+    from gaugeflow.plans import basin_jobs
+
+    parsed = landing_jobs.archive_streamflow(spark, sf_mid)
+    assert parsed.count() > 0
+    assert parsed.groupBy("basin", "date").count().where("count > 1").count() == 0
+    table = basin_jobs.observed_flow(spark, sf_mid).select("basin", "date", F.col("qobs").alias("q_t"))
+    joined = parsed.join(table, ["basin", "date"])
+    assert joined.count() > 0
+    assert joined.where(F.abs(F.col("qobs") - F.col("q_t")) > 1e-6 * F.abs(F.col("q_t")) + 1e-9).count() == 0
