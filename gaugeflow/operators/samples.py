@@ -32,15 +32,29 @@ def _windowed(series: DataFrame, seq_length: int, bucket_days: int | None) -> Da
     return tagged.repartition("basin", BUCKET)
 
 
-def _validity(inputs: Sequence[str], target: str, seq_length: int, require_target: bool):
+def with_validity(tagged: DataFrame, inputs: Sequence[str], target: str, seq_length: int, require_target: bool) -> DataFrame:
+    """Add ``_ok``: the row ends ``seq_length`` consecutive days that all have every input.
+
+    Linear in the rows: a running count of complete days differenced with
+    the count ``seq_length`` rows back, and the date ``seq_length - 1`` rows
+    back. Dates are unique per basin, so those rows are consecutive days
+    exactly when the date gap is ``seq_length - 1``. Rows before the
+    partition's start count as zero, which is exact because the halo holds
+    every day a window of a home row can reach.
+    """
     complete = F.lit(True)
     for c in inputs:
         complete = complete & is_number(c)
-    w = day_range_window(["basin"], "date", seq_length - 1)
-    ok = F.count_if(complete).over(w) == seq_length
+    w = Window.partitionBy("basin", BUCKET).orderBy("date")
+    counted = tagged.withColumn(
+        "_c", F.sum(complete.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    span_ok = F.datediff(F.col("date"), F.lag("date", seq_length - 1).over(w)) == seq_length - 1
+    count_ok = (F.col("_c") - F.coalesce(F.lag("_c", seq_length).over(w), F.lit(0))) == seq_length
+    ok = span_ok & count_ok
     if require_target:
         ok = ok & is_number(target)
-    return ok
+    return counted.withColumn("_ok", ok).drop("_c")
 
 
 def valid_samples(
@@ -60,9 +74,7 @@ def valid_samples(
     """
     _check_lengths(seq_length)
     tagged = _windowed(series, seq_length, bucket_days)
-    flagged = tagged.select(
-        "basin", "date", HOME, _validity(inputs, target, seq_length, require_target).alias("_ok")
-    )
+    flagged = with_validity(tagged, inputs, target, seq_length, require_target)
     return flagged.where(F.col(HOME) & F.col("_ok")).select(
         "basin", "date", period_label("date", periods).alias("period")
     )
@@ -98,8 +110,8 @@ def build_sequences(
     tday = F.struct(F.col("date").alias("d"), F.col(y).cast("double").alias("y"))
     hist = F.collect_list(day).over(day_range_window(["basin"], "date", seq_length - 1))
     last = F.collect_list(tday).over(day_range_window(["basin"], "date", predict_last_n - 1))
-    ok = _validity(inputs, target, seq_length, require_target)
-    windowed = tagged.select("basin", "date", HOME, ok.alias("_ok"), hist.alias("_hist"), last.alias("_last"))
+    flagged = with_validity(tagged, inputs, target, seq_length, require_target)
+    windowed = flagged.select("basin", "date", HOME, "_ok", hist.alias("_hist"), last.alias("_last"))
     valid = windowed.where(F.col(HOME) & F.col("_ok"))
     return valid.select(
         "basin",

@@ -4,9 +4,9 @@ Each sample is a basin-day ending a complete history of ``seq_length``
 days. Its features are trailing means of the standardized inputs over the
 last 1, 7, 30, 90 and 365 days of that history (capped at the history
 length), so they use only the sample's own input sequence. They are
-computed with calendar-range windows inside ``(basin, time bucket)``
-partitions -- the same values as averaging slices of the stored sequence,
-without materialising the sequences. The model is MLlib's linear
+running sums differenced ``k`` rows apart inside ``(basin, time bucket)``
+partitions -- linear in the rows, and the same values as averaging slices
+of the stored sequence, without materialising the sequences. The model is MLlib's linear
 regression (normal equations aggregated across tasks) on standardized
 discharge; predictions go back to mm/day with the training scaler and are
 clipped at zero.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.util import is_number
 from gaugeflow.operators.series import period_label
-from gaugeflow.operators.timewindow import HOME, day_range_window, with_halo_buckets
+from gaugeflow.operators.timewindow import HOME, with_halo_buckets
 
 # Lengths, in days, of the trailing means used as features.
 TRAILING_DAYS = (1, 7, 30, 90, 365)
@@ -49,24 +49,31 @@ def sample_features(
     A sample needs every input on each of its ``seq_length`` days (judged on
     the unscaled values); the target may be missing.
     """
+    from pyspark.sql import Window
+
+    from gaugeflow.operators.samples import with_validity
+    from gaugeflow.operators.timewindow import BUCKET
+
     spans = sorted({min(d, seq_length) for d in TRAILING_DAYS})
-    complete = F.lit(True)
-    for c in inputs:
-        complete = complete & is_number(c)
     z = {c: (F.col(c) - F.lit(scaler[c][0]).cast("double")) / F.lit(scaler[c][1]) for c in (*inputs, target)}
     rows = series.where(F.col("basin").isNotNull() & F.col("date").isNotNull()).select(
-        "basin", "date", F.col(target).alias("_y"), complete.alias("_complete"), *[z[c].alias(f"_z_{c}") for c in inputs],
-        z[target].alias("target_z"),
+        "basin", "date", *inputs, target, *[z[c].alias(f"_z_{c}") for c in inputs], z[target].alias("target_z"),
+    )
+    # The halo reaches seq_length days back so the running sums before each window exist.
+    tagged = with_halo_buckets(rows, "date", seq_length, bucket_days).repartition("basin", BUCKET)
+    flagged = with_validity(tagged, inputs, target, seq_length, require_target=False)
+    w = Window.partitionBy("basin", BUCKET).orderBy("date")
+    running = flagged.select(
+        "*", *[F.sum(f"_z_{c}").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(f"_s_{c}") for c in inputs]
     )
-    tagged = with_halo_buckets(rows, "date", seq_length - 1, bucket_days).repartition("basin", "_bucket")
-    full = F.count_if("_complete").over(day_range_window(["basin"], "date", seq_length - 1)) == seq_length
+    # Valid samples cover consecutive complete days, so k rows back is k days back.
     means = [
-        F.avg(f"_z_{c}").over(day_range_window(["basin"], "date", d - 1)).alias(f"{c}_mean{d}")
+        ((F.col(f"_s_{c}") - F.coalesce(F.lag(f"_s_{c}", d).over(w), F.lit(0.0))) / F.lit(float(d))).alias(f"{c}_mean{d}")
         for d in spans
         for c in inputs
     ]
-    out = tagged.select("basin", "date", HOME, full.alias("_full"), F.col("_y").alias(target), "target_z", *means)
-    return out.where(F.col(HOME) & F.col("_full")).select(
+    out = running.select("basin", "date", HOME, "_ok", target, "target_z", *means)
+    return out.where(F.col(HOME) & F.col("_ok")).select(
         "basin", "date", period_label("date", periods).alias("period"), target, "target_z",
         *feature_names(inputs, seq_length),
     )

@@ -21,14 +21,16 @@ def qualified(schema: str, name: str) -> str:
 
 
 def _clustered_for_write(df: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
-    """Range-partition on the partition keys plus a spreading key before a partitioned write.
+    """Sort each task's rows by the partition keys, then ``cluster_by``, before a write.
 
-    Each task then writes few partition folders, and a key holding much of
-    the data is split over several tasks by the range of ``cluster_by``
-    instead of landing in one task.
+    No shuffle: every job here writes the output of an aggregation, a
+    window or a scan whose partitions are already balanced (a hot key is
+    already split by day or bucket), so each task writes into few partition
+    folders; the local sort keeps one open file per task and yields files
+    ordered for range pruning.
     """
     keys = list(partition_by) + [c for c in cluster_by if c not in partition_by]
-    return df.repartitionByRange(*[F.col(k) for k in keys])
+    return df.sortWithinPartitions(*[F.col(k) for k in keys]) if keys else df
 
 
 def replace_table(
@@ -42,7 +44,7 @@ def replace_table(
     """Replace table ``schema.name`` with ``df``; create the schema if missing."""
     spark = df.sparkSession
     ensure_schema(spark, schema, root)
-    writer_df = _clustered_for_write(df, partition_by, cluster_by) if partition_by else df
+    writer_df = _clustered_for_write(df, partition_by, cluster_by)
     writer = writer_df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
