@@ -14,15 +14,23 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it.
+    """Mark a stored dimension table for broadcast only after counting it.
 
-    Dimension tables such as basins, scalers or run lists are small today but
-    not by contract; above ``max_rows`` the side is left to a shuffled join
-    (with adaptive skew handling) instead of being broadcast.
+    Meant for plain table scans (basins, run lists), whose count is cheap.
+    Dimension tables are small today but not by contract; above ``max_rows``
+    the side is left to a shuffled join (with adaptive skew handling). Tables
+    derived by an aggregation are joined without a hint instead: adaptive
+    execution measures them when their stage finishes and broadcasts them
+    only when they are small, without computing them twice.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def broadcast_listed(df: DataFrame, n_rows: int, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast a table built from ``n_rows`` driver-side values when that count is small."""
+    return F.broadcast(df) if n_rows <= max_rows else df
+
+
 def lookup_as_of(
     requests: DataFrame,
     features: DataFrame,

@@ -21,8 +21,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.joins import broadcast_if_small
-
 
 def _stat_name(kind: str, i: int, j: int | None = None) -> str:
     return f"_{kind}_{i}" if j is None else f"_{kind}_{i}_{j}"
@@ -82,11 +80,11 @@ def ridge_prediction(coef: Column, features: Sequence[str]) -> Column:
 def score_ridge(rows: DataFrame, models: DataFrame, keys: Sequence[str], features: Sequence[str], target: str) -> DataFrame:
     """Per group and penalty: ``n_test``, ``rmse`` and ``nse`` of the model on ``rows``.
 
-    The models table has one row per group and penalty; it is broadcast
-    after a size check, otherwise joined by key.
+    The models table has one row per group and penalty; adaptive execution
+    broadcasts it when it is small, otherwise it is joined by key.
     """
     keys = list(keys)
-    scored = rows.join(broadcast_if_small(models.select(*keys, "lambda", "coef")), keys).select(
+    scored = rows.join(models.select(*keys, "lambda", "coef"), keys).select(
         *keys, "lambda", F.col(target).cast("double").alias("_y"), ridge_prediction(F.col("coef"), features).alias("_p")
     )
     err2 = (F.col("_p") - F.col("_y")) ** 2

@@ -14,8 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.dates import shift_days
-from gaugeflow.operators.joins import broadcast_if_small
 
 # Percentiles of the level profile.
 LEVEL_PERCENTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
@@ -70,9 +68,13 @@ def flow_signatures(flow: DataFrame, precipitation: DataFrame) -> DataFrame:
     ``basin, date, prcp``. Percentiles interpolate linearly at ``p (n - 1)``.
     A high-flow day has ``qobs > 9 x median``, a low-flow day
     ``qobs < 0.2 x mean``; a spell is a run of consecutive calendar days of
-    one kind and a missing day ends it. Spell starts are found with an
-    equi-join on the previous day, so no step orders a whole basin.
+    one kind and a missing day ends it. Two passes over the days: one for
+    the per-basin statistics, one that classifies each day against them and
+    marks spell starts with a one-day look-back inside ``(basin, time
+    bucket)`` partitions, so no step orders a whole basin.
     """
+    from gaugeflow.operators.timewindow import BUCKET, HOME, bucket_window, with_halo_buckets
+
     days = flow.where(F.col("qobs").isNotNull()).select("basin", "date", "qobs")
     with_p = days.join(precipitation.select("basin", "date", "prcp"), ["basin", "date"], "left")
     stats = with_p.groupBy("basin").agg(
@@ -87,16 +89,22 @@ def flow_signatures(flow: DataFrame, precipitation: DataFrame) -> DataFrame:
         (F.lit(HIGH_FLOW_MEDIANS) * F.col("_pct")[1]).alias("_hi"),
         (F.lit(LOW_FLOW_MEANS) * F.col("q_mean")).alias("_lo"),
     )
-    kinds = days.join(broadcast_if_small(limits), "basin").select(
+    kinds = days.join(limits, "basin").select(
         "basin", "date", (F.col("qobs") > F.col("_hi")).alias("hi"), (F.col("qobs") < F.col("_lo")).alias("lo")
     )
-    previous = kinds.select("basin", shift_days("date", 1).alias("date"), F.col("hi").alias("_phi"), F.col("lo").alias("_plo"))
-    marked = kinds.join(previous, ["basin", "date"], "left")
+    tagged = with_halo_buckets(kinds, "date", 1).repartition("basin", BUCKET)
+    w = bucket_window(["basin"], "date")
+    follows = F.datediff(F.col("date"), F.lag("date", 1).over(w)) == 1
+    marked = tagged.select(
+        "basin", HOME, "hi", "lo",
+        (F.col("hi") & ~F.coalesce(follows & F.lag("hi", 1).over(w), F.lit(False))).alias("_hi_start"),
+        (F.col("lo") & ~F.coalesce(follows & F.lag("lo", 1).over(w), F.lit(False))).alias("_lo_start"),
+    ).where(F.col(HOME))
     spells = marked.groupBy("basin").agg(
         F.count_if("hi").alias("_hi_days"),
-        F.count_if(F.col("hi") & ~F.coalesce("_phi", F.lit(False))).alias("_hi_spells"),
+        F.count_if("_hi_start").alias("_hi_spells"),
         F.count_if("lo").alias("_lo_days"),
-        F.count_if(F.col("lo") & ~F.coalesce("_plo", F.lit(False))).alias("_lo_spells"),
+        F.count_if("_lo_start").alias("_lo_spells"),
     )
     out = stats.join(spells, "basin")
     n = F.col("n_days").cast("double")

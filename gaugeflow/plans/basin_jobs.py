@@ -175,8 +175,10 @@ def flow_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flow-regime summary of every basin."""
     from gaugeflow.operators.signatures import flow_signatures as signatures
 
-    series = basin_series(spark, data_dir).select("basin", "date", F.col("prcp_daymet").alias("prcp"))
-    return signatures(observed_flow(spark, data_dir), series)
+    # The daymet precipitation of the series is the daymet product itself; reading
+    # only that product lets the product filter reach the scan.
+    prcp = basin_forcings(spark, data_dir, "daymet").select("basin", "date", "prcp")
+    return signatures(observed_flow(spark, data_dir), prcp)
 
 
 def flow_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -320,7 +320,7 @@ def refresh_changed_stations(lines: DataFrame, schema: str = GAUGE_SCHEMA, root:
     again, and a refresh with nothing changed does nothing. Returns the
     two-week table.
     """
-    from gaugeflow.operators.joins import broadcast_if_small
+    from gaugeflow.operators.joins import broadcast_listed
     from gaugeflow.sources.tables import empty_partitions, overwrite_partitions
 
     spark = lines.sparkSession
@@ -329,7 +329,7 @@ def refresh_changed_stations(lines: DataFrame, schema: str = GAUGE_SCHEMA, root:
         return scan_table(spark, schema, TWO_WEEK_TABLE, TWO_WEEK_COLUMNS)
     changed = [r["place"] for r in changed_places(lines, schema).collect()]
     if changed:
-        todo = broadcast_if_small(spark.createDataFrame([(p,) for p in changed], "place string"))
+        todo = broadcast_listed(spark.createDataFrame([(p,) for p in changed], "place string"), len(changed))
         raw = parse_gauge_lines(lines).join(todo, "place", "left_semi")
         overwrite_partitions(raw, schema, RAW_TABLE, ["place"], ["date"])
         silver = clean_levels(scan_table(spark, schema, RAW_TABLE, RAW_COLUMNS).join(todo, "place", "left_semi"))

@@ -196,7 +196,6 @@ def read_archive_streamflow(members: DataFrame, areas: DataFrame | None = None)
     counts once.
     """
     from gaugeflow.functions.hydro import cfs_to_mm_per_day
-    from gaugeflow.operators.joins import broadcast_if_small
 
     f = F.split(F.trim("line"), r"\s+")
     rows = _member_lines(members, STREAMFLOW_FILE).select(
@@ -211,6 +210,6 @@ def read_archive_streamflow(members: DataFrame, areas: DataFrame | None = None)
     area = (areas if areas is not None else read_archive_gauge_information(members)).groupBy("basin").agg(
         F.max("area_m2").alias("area_m2")
     )
-    return daily.join(broadcast_if_small(area), "basin", "left").select(
+    return daily.join(area, "basin", "left").select(
         "basin", "date", cfs_to_mm_per_day("flow_cfs", "area_m2").alias("qobs"), "flag"
     )
