@@ -146,3 +146,70 @@ SELECT basin, n_days, q_mean, q5, q95, q_mean / NULLIF(p_mean, 0) AS runoff_rati
        lo_days / n_days * 365.25 AS low_q_freq, lo_days / NULLIF(lo_spells, 0) AS low_q_dur
 FROM st JOIN s USING (basin)
 """
+
+RUN_BASIN_ROWS_SQL = f"""
+WITH l AS (SELECT DISTINCT run_id, unnest(basin_list) AS basin FROM runs)
+SELECT l.run_id, s.basin, s.date FROM ({BASIN_SERIES_SQL}) s JOIN l ON l.basin = s.basin
+"""
+
+NSE_LOSS_SQL = f"""
+WITH sd AS (SELECT basin, stddev_pop(qobs) AS sd FROM ({STREAMFLOW_SQL}) q
+            WHERE qobs IS NOT NULL AND date BETWEEN DATE '1999-10-01' AND DATE '2008-09-30'
+            GROUP BY basin HAVING stddev_pop(qobs) IS NOT NULL),
+     r AS (SELECT DISTINCT run_id, epoch, period, basin, variable, date, time_step, obs, sim
+           FROM run_results WHERE period = 'test'),
+     m AS (SELECT run_id, MAX(time_step) AS last_step FROM r GROUP BY run_id),
+     p AS (SELECT r.run_id, r.basin, r.obs AS o, r.sim AS s
+           FROM r JOIN m ON r.run_id = m.run_id AND r.time_step = m.last_step
+           WHERE r.obs IS NOT NULL AND lower(CAST(r.obs AS VARCHAR)) NOT LIKE '%nan%'
+             AND r.sim IS NOT NULL AND lower(CAST(r.sim AS VARCHAR)) NOT LIKE '%nan%')
+SELECT p.run_id, COUNT(*) AS n, AVG((p.s - p.o) * (p.s - p.o) / ((sd.sd + 0.1) * (sd.sd + 0.1))) AS nse_loss
+FROM p JOIN sd USING (basin) GROUP BY p.run_id
+"""
+
+LINEAR_MODEL_SCORES_SQL = f"""
+SELECT basin, date, 0.5 * prcp_daymet + 0.1 * tmax_daymet + 1.0 AS predictions FROM ({BASIN_SERIES_SQL}) s
+"""
+
+_INPUT_LIST = "[" + ", ".join(SERIES_INPUTS) + "]"
+
+
+def sequences_sql(seq_length: int, predict_last_n: int) -> str:
+    """Valid samples (target required) with their input lists and last targets, by range windows."""
+    return f"""
+SELECT basin, date, inputs, targets FROM (
+  SELECT basin, date, qobs,
+         COUNT(*) FILTER (WHERE {_COMPLETE}) OVER w AS k,
+         list({_INPUT_LIST}) OVER w AS inputs,
+         list(qobs) OVER (PARTITION BY basin ORDER BY date
+                          RANGE BETWEEN INTERVAL {predict_last_n - 1} DAYS PRECEDING AND CURRENT ROW) AS targets
+  FROM ({BASIN_SERIES_SQL}) s
+  WINDOW w AS (PARTITION BY basin ORDER BY date RANGE BETWEEN INTERVAL {seq_length - 1} DAYS PRECEDING AND CURRENT ROW)) x
+WHERE k = {seq_length} AND qobs IS NOT NULL AND NOT isnan(qobs)
+"""
+
+
+BUILD_SEQUENCES_SQL = sequences_sql(30, 1)
+
+
+def training_samples_sql(seq_length: int) -> str:
+    """Standardized samples: sequences of scaled inputs and the scaled target, with their period."""
+    scaled = ", ".join(
+        f"({v} - (SELECT center FROM sc WHERE variable = '{v}')) / (SELECT scale FROM sc WHERE variable = '{v}') AS z_{v}"
+        for v in _SERIES_VALUES
+    )
+    z_list = "[" + ", ".join(f"z_{c}" for c in SERIES_INPUTS) + "]"
+    return f"""
+WITH sc AS ({FIT_SCALER_SQL}),
+     s AS (SELECT *, {scaled} FROM ({BASIN_SERIES_SQL}) b)
+SELECT basin, date, {_PERIOD} AS period, inputs, z_qobs AS target FROM (
+  SELECT basin, date, qobs, z_qobs,
+         COUNT(*) FILTER (WHERE {_COMPLETE}) OVER w AS k,
+         list({z_list}) OVER w AS inputs
+  FROM s
+  WINDOW w AS (PARTITION BY basin ORDER BY date RANGE BETWEEN INTERVAL {seq_length - 1} DAYS PRECEDING AND CURRENT ROW)) x
+WHERE k = {seq_length} AND qobs IS NOT NULL AND NOT isnan(qobs)
+"""
+
+
+TRAINING_SAMPLES_SQL = training_samples_sql(30)

@@ -110,3 +110,34 @@ SELECT r.run_id, COALESCE(a.n_rows, 0) AS n_rows, COALESCE(a.n_rows - d.distinct
        a.max_epoch
 FROM runs r LEFT JOIN a USING (run_id) LEFT JOIN d USING (run_id) LEFT JOIN miss USING (run_id)
 """
+
+# Streamed and batch scores share one definition: n, MSE and NSE per run and test basin.
+NSE_AND_MSE_SQL = f"SELECT run_id, basin, n, mse, nse FROM ({MOMENT_SCORES_SQL}) m"
+
+STORED_RUN_COUNTS_SQL = """
+SELECT run_id, 'config' AS part, 1 AS n_rows FROM runs
+UNION ALL
+SELECT r.run_id, 'results' AS part, COUNT(rr.run_id) AS n_rows
+FROM runs r LEFT JOIN run_results rr USING (run_id) GROUP BY r.run_id
+"""
+
+MERGED_RESULTS_SQL = """
+SELECT DISTINCT run_id, epoch, period, basin, variable, date, time_step, obs, sim FROM run_results
+"""
+
+PAIR_OBS_SIM_SQL = """
+WITH r AS (SELECT DISTINCT run_id, epoch, period, basin, variable, date, time_step, obs, sim
+           FROM run_results WHERE period = 'test'),
+     m AS (SELECT run_id, MAX(time_step) AS last_step FROM r GROUP BY run_id),
+     s AS (SELECT r.run_id, r.basin, r.date, ANY_VALUE(r.sim) AS sim
+           FROM r JOIN m ON r.run_id = m.run_id AND r.time_step = m.last_step GROUP BY r.run_id, r.basin, r.date),
+     q AS (SELECT DISTINCT basin,
+                  CAST(try_strptime(printf('%d-%d-%d', year, mnth, day), '%Y-%m-%d') AS DATE) AS date,
+                  flow_cfs FROM streamflow),
+     qo AS (SELECT q.basin, q.date,
+                   CASE WHEN q.flow_cfs >= 0 AND b.area_m2 > 0
+                        THEN q.flow_cfs * 0.028316846592 * 86400 * 1000 / b.area_m2 END AS qobs
+            FROM q LEFT JOIN basins b USING (basin) WHERE q.date IS NOT NULL)
+SELECT s.run_id, s.basin, s.date, qo.qobs AS qobs_obs, s.sim AS qobs_sim
+FROM s LEFT JOIN qo ON qo.basin = s.basin AND qo.date = s.date
+"""
