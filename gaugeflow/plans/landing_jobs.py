@@ -29,10 +29,20 @@ def publish_archives(
     schema: str = LANDING_SCHEMA,
     root: str | None = None,
 ) -> DataFrame:
-    """Unpack archives and store the safe members of ``subtrees`` partitioned by subtree."""
-    routed = arch.route_members(arch.expand_archives(archives), subtrees)
+    """Unpack archives (a binary listing) and store the safe members of ``subtrees`` by subtree."""
+    return publish_members(arch.expand_archives(archives), subtrees, schema, root)
+
+
+def publish_members(
+    members: DataFrame,
+    subtrees: Sequence[str] = arch.DEFAULT_SUBTREES,
+    schema: str = LANDING_SCHEMA,
+    root: str | None = None,
+) -> DataFrame:
+    """Store the safe members of ``subtrees`` partitioned by subtree; unsafe ones are never written."""
+    routed = arch.route_members(members, subtrees)
     replace_table(routed, schema, "archive_members", partition_by=["subtree"], cluster_by=["member"], root=root)
-    return scan_table(spark_of(archives), schema, "archive_members", ["archive", "member", "subtree", "size", "content"])
+    return scan_table(spark_of(members), schema, "archive_members", ["archive", "member", "subtree", "size", "content"])
 
 
 def spark_of(df: DataFrame) -> SparkSession:
@@ -46,12 +56,16 @@ def land_archives_from_urls(
     subtrees: Sequence[str] = arch.DEFAULT_SUBTREES,
     schema: str = LANDING_SCHEMA,
 ) -> DataFrame:
-    """Fetch archives given by ``url`` into the landing zone, then publish their members."""
+    """Fetch archives given by ``url`` into the landing zone, then publish their members.
+
+    Landed archives are read member by member from their files, so an
+    archive larger than a task's memory is spread over many tasks.
+    """
     fetched = fetch_urls(urls, landing_root)
     failed = fetched.where("status <> 'landed'").limit(1).collect()
     if failed:
         raise RuntimeError(f"archive fetch failed: {failed[0]['url']}: {failed[0]['error']}")
-    return publish_archives(arch.read_archives(spark, landing_root), subtrees, schema)
+    return publish_members(arch.expand_archive_files(spark, landing_root), subtrees, schema)
 
 
 def published_members(spark: SparkSession, data_dir: str, schema: str = LANDING_SCHEMA, root: str | None = None) -> DataFrame:

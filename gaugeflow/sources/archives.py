@@ -213,3 +213,64 @@ def read_archive_streamflow(members: DataFrame, areas: DataFrame | None = None)
     return daily.join(area, "basin", "left").select(
         "basin", "date", cfs_to_mm_per_day("flow_cfs", "area_m2").alias("qobs"), "flag"
     )
+
+
+def expand_archive_files(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
+    """Members of the zip archives stored under ``path``, read in parallel by member.
+
+    For archives too large to hold in one task. A first pass lists each
+    archive's central directory (only ``path`` is read from the listing, so
+    no archive bytes travel); the member rows are then spread over tasks,
+    and each task opens the archives it needs through ``pyarrow.fs`` and
+    seeks to its own members. Memory per task is bounded by the largest
+    member, not the archive. Output as ``expand_archives``.
+    """
+    listing = read_archives(spark, path).select("path")
+
+    def list_members(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
+        import zipfile
+
+        from pyarrow import fs as pafs
+
+        for batch in batches:
+            rows = []
+            for archive in batch["path"]:
+                filesystem, inner = pafs.FileSystem.from_uri(archive)
+                with filesystem.open_input_file(inner) as handle, zipfile.ZipFile(handle) as zf:
+                    for i, info in enumerate(zf.infolist()):
+                        rows.append((archive, info.filename, int(info.file_size), info.is_dir(), i))
+            yield pd.DataFrame(rows, columns=["archive", "member", "size", "is_dir", "idx"])
+
+    def read_members(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
+        import zipfile
+
+        from pyarrow import fs as pafs
+
+        opened: dict = {}
+        try:
+            for batch in batches:
+                rows = []
+                for archive, member, size, is_dir, idx in batch.itertuples(index=False, name=None):
+                    if archive not in opened:
+                        filesystem, inner = pafs.FileSystem.from_uri(archive)
+                        handle = filesystem.open_input_file(inner)
+                        opened[archive] = (handle, zipfile.ZipFile(handle))
+                    zf = opened[archive][1]
+                    content = b"" if is_dir else zf.read(zf.infolist()[idx])
+                    rows.append((archive, member, size, is_dir, content))
+                    if len(rows) >= MEMBERS_PER_BATCH:
+                        yield pd.DataFrame(rows, columns=["archive", "member", "size", "is_dir", "content"])
+                        rows = []
+                if rows:
+                    yield pd.DataFrame(rows, columns=["archive", "member", "size", "is_dir", "content"])
+        finally:
+            for handle, zf in opened.values():
+                zf.close()
+                handle.close()
+
+    directory = listing.repartition(F.col("path")).mapInPandas(
+        list_members, "archive string, member string, size long, is_dir boolean, idx int"
+    )
+    n = int(partitions or spark.sparkContext.defaultParallelism)
+    spread = directory.repartition(n, "archive", "member")
+    return spread.mapInPandas(read_members, MEMBER_SCHEMA)

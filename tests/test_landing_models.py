@@ -138,3 +138,30 @@ def test_archive_streamflow_agrees_with_table(spark, sf_mid):
     joined = parsed.join(table, ["basin", "date"])
     assert joined.count() > 0
     assert joined.where(F.abs(F.col("qobs") - F.col("q_t")) > 1e-6 * F.abs(F.col("q_t")) + 1e-9).count() == 0
+
+
+def test_archive_files_read_by_member_equal_listing(spark, tmp_path):
+    folder = tmp_path / "arch"
+    folder.mkdir()
+    for k in range(2):
+        with zipfile.ZipFile(folder / f"a{k}.zip", "w") as zf:
+            zf.writestr(f"{arch.DATASET_ROOT}", "")
+            for m in range(5):
+                zf.writestr(f"{arch.DATASET_ROOT}basin_metadata/f{k}_{m}.txt", f"file {k} {m}\n" * (m + 1))
+            zf.writestr("../outside/notes.txt", "made-up unsafe member for the test")
+    by_member = arch.expand_archive_files(spark, str(folder), partitions=3)
+    whole = arch.expand_archives(arch.read_archives(spark, str(folder)))
+    assert sorted(by_member.collect()) == sorted(whole.collect())
+    assert by_member.count() == 14
+
+
+def test_land_archives_from_file_urls(spark, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+    with zipfile.ZipFile(src / "data.zip", "w") as zf:
+        zf.writestr(f"{arch.DATASET_ROOT}basin_metadata/gauge_information.txt", "gauge_id;huc_02;gauge_name;area_m2\n")
+        zf.writestr(f"{arch.DATASET_ROOT}README.txt", "made-up readme")
+        zf.writestr("../outside/notes.txt", "made-up unsafe member for the test")
+    urls = spark.createDataFrame([(f"file://{src}/data.zip",)], "url string")
+    got = landing_jobs.land_archives_from_urls(spark, urls, str(tmp_path / "landing"), schema="t_arch_urls")
+    assert [r["member"] for r in got.collect()] == [f"{arch.DATASET_ROOT}basin_metadata/gauge_information.txt"]
