@@ -141,3 +141,41 @@ WITH r AS (SELECT DISTINCT run_id, epoch, period, basin, variable, date, time_st
 SELECT s.run_id, s.basin, s.date, qo.qobs AS qobs_obs, s.sim AS qobs_sim
 FROM s LEFT JOIN qo ON qo.basin = s.basin AND qo.date = s.date
 """
+
+_INT_DEFAULTS = {"seq_length": 365, "predict_last_n": 1, "epochs": 50, "batch_size": 256, "hidden_size": 20, "validate_every": 3}
+_DATE_DEFAULTS = {
+    "train_start": "1999-10-01", "train_end": "2008-09-30",
+    "validation_start": "1980-10-01", "validation_end": "1989-09-30",
+    "test_start": "1989-10-01", "test_end": "1999-09-30",
+}
+
+
+def _int_setting(key: str, default: int) -> str:
+    return f"CASE WHEN params['{key}'] IS NULL THEN {default} ELSE TRY_CAST(trim(params['{key}']) AS INTEGER) END"
+
+
+def _date_setting(name: str, default: str) -> str:
+    key = f"{name}_date"
+    return (
+        f"CASE WHEN params['{key}'] IS NULL THEN DATE '{default}' "
+        f"ELSE CAST(try_strptime(trim(params['{key}']), '%d/%m/%Y') AS DATE) END"
+    )
+
+
+RUN_SETTINGS_SQL = (
+    "SELECT run_id, "
+    + ", ".join(f"{_int_setting(k, v)} AS {k}" for k, v in _INT_DEFAULTS.items())
+    + ", "
+    + ", ".join(f"{_date_setting(k, v)} AS {k}" for k, v in _DATE_DEFAULTS.items())
+    + ", CASE WHEN params['forcings'] IS NULL THEN ['maurer', 'daymet', 'nldas'] "
+    "ELSE list_transform(string_split(params['forcings'], ','), lambda x: trim(x)) END AS forcings, "
+    + " AND ".join(
+        [f"(params['{k}'] IS NULL OR TRY_CAST(trim(params['{k}']) AS INTEGER) IS NOT NULL)" for k in _INT_DEFAULTS]
+        + [
+            f"(params['{k}_date'] IS NULL OR try_strptime(trim(params['{k}_date']), '%d/%m/%Y') IS NOT NULL)"
+            for k in _DATE_DEFAULTS
+        ]
+        + [f"COALESCE({_int_setting('predict_last_n', 1)} <= {_int_setting('seq_length', 365)}, false)"]
+    )
+    + " AS valid FROM runs"
+)
