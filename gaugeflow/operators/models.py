@@ -82,6 +82,11 @@ def fit_date_lines(levels: DataFrame) -> DataFrame:
     )
 
 
+def fit_date_model(levels: DataFrame) -> DataFrame:
+    """The date-only model of every station (see ``fit_date_lines``)."""
+    return fit_date_lines(levels)
+
+
 def forecast_calendar(spark, start, days: int = 14) -> DataFrame:
     """One ``date`` row per day from ``start`` to ``start + days - 1``, start included."""
     return spark.range(int(days)).select(F.date_add(F.lit(start).cast("date"), F.col("id").cast("int")).alias("date"))

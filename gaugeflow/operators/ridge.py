@@ -69,6 +69,11 @@ def fit_ridge(
     return stats.mapInPandas(solve, schema)
 
 
+def fit_many(features: DataFrame, configs: Sequence[float], keys: Sequence[str], inputs: Sequence[str], target: str) -> DataFrame:
+    """One ridge model per configuration (penalty) and group, all from one pass of statistics."""
+    return fit_ridge(features, keys, inputs, target, configs)
+
+
 def ridge_prediction(coef: Column, features: Sequence[str]) -> Column:
     """``coef[0] + sum_k coef[k] * x_k`` as a generated expression."""
     pred = F.element_at(coef, 1)

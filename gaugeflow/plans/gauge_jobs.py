@@ -60,6 +60,11 @@ def load_raw_river_data(
     return scan_table(spark, schema, RAW_TABLE, RAW_COLUMNS)
 
 
+def refresh_raw(spark: SparkSession, landing_root: str, schema: str = GAUGE_SCHEMA, root: str | None = None) -> DataFrame:
+    """Reload every landed station file into ``raw_river_data`` in one scan and one overwrite."""
+    return load_raw_river_data(spark, landing_root, schema, root)
+
+
 def build_water_level_silver(spark: SparkSession, schema: str = GAUGE_SCHEMA, root: str | None = None) -> DataFrame:
     """Replace ``water_level_silver`` with the raw readings that have a level."""
     raw = scan_table(spark, schema, RAW_TABLE, RAW_COLUMNS)

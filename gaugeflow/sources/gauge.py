@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.gauge import RAW_COLUMNS, gauge_fields, is_data_line, raw_reading_columns
+from gaugeflow.functions.gauge import GAUGE_CSV_SCHEMA, RAW_COLUMNS, gauge_fields, is_data_line, raw_reading_columns
 from gaugeflow.functions.text import landed_place
 
 # Lines before the data in a downloaded gauge file: name, number, parameters, header.
@@ -46,9 +46,8 @@ def read_downloaded_files(spark: SparkSession, path: str) -> DataFrame:
     file; station files are small, one row per file. Line numbers start at 1.
     """
     files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(path)
+        spark.read.option("recursiveFileLookup", True)
+        .text(path, wholetext=True)
         .select(F.col("_metadata.file_path").alias("path"), "value")
     )
     lines = files.select("path", F.posexplode(F.split("value", "\n")).alias("pos", "text"))
@@ -60,19 +59,54 @@ def skip_preamble(spark: SparkSession, path: str, n: int = PREAMBLE_LINES) -> Da
     return read_downloaded_files(spark, path).where(F.col("line_no") > n)
 
 
+def read_gauge_csv(spark: SparkSession, path: str, skip: int = 0) -> DataFrame:
+    """Headerless gauge CSV files under ``path``, read by position with the fixed schema.
+
+    Returns ``path, date_txt, water_level, cond_at_25_degc, water_temp_degc``.
+    With ``skip = 0`` (files landed without their preamble) Spark's CSV reader
+    does the work: a field that is not a number is NULL on its own, missing
+    fields are NULL, extra fields are dropped and CRLF line ends are handled.
+    With ``skip > 0`` the first ``skip`` physical lines of each file are
+    dropped first (``skip_preamble``) and the same rules apply line by line.
+    """
+    if skip == 0:
+        rows = (
+            spark.read.schema(GAUGE_CSV_SCHEMA)
+            .option("header", False)
+            .option("recursiveFileLookup", True)
+            .option("pathGlobFilter", "*.csv")
+            .csv(path)
+        )
+        return rows.select(F.col("_metadata.file_path").alias("path"), *rows.columns)
+    lines = skip_preamble(spark, path, skip).where(is_data_line("text"))
+    return lines.select("path", *gauge_fields("text"))
+
+
+def tag_readings(df: DataFrame, place: str | None = None) -> DataFrame:
+    """Raw readings from parsed fields: the reading date, the station, ``date_txt`` dropped.
+
+    The station is ``place`` when given, else the folder holding each file.
+    """
+    station = F.lit(place) if place is not None else F.nullif(F.regexp_extract("path", r"([^/]+)/[^/]+$", 1), F.lit(""))
+    return df.select(*raw_reading_columns("date_txt", station))
+
+
+def union_stations(frames) -> DataFrame:
+    """All stations' readings as one frame (``UNION ALL`` by column name)."""
+    frames = list(frames)
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def read_landed_gauge_files(spark: SparkSession, root: str) -> DataFrame:
     """Raw readings from landed files ``<root>/<slug>/<stem>.csv`` (no preamble).
 
-    The station is the folder holding the file. The fixed schema is applied
-    by position through the shared line parser.
+    One scan reads every station's files; the station is the folder holding
+    the file.
     """
-    lines = (
-        spark.read.option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
-        .text(root)
-        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("text"))
-    )
-    return parse_landed_lines(lines)
+    return tag_readings(read_gauge_csv(spark, root))
 
 
 def parse_landed_lines(lines: DataFrame) -> DataFrame:
@@ -105,6 +139,9 @@ __all__ = [
     "parse_gauge_lines",
     "parse_landed_lines",
     "read_downloaded_files",
+    "read_gauge_csv",
     "read_landed_gauge_files",
     "skip_preamble",
+    "tag_readings",
+    "union_stations",
 ]

@@ -121,3 +121,23 @@ def test_parse_dirty_lines(spark):
     assert rows[3]["date"] is None and rows[4]["date"] is None and rows[4]["water_level"] == 2.0
     assert rows[5]["water_level"] != rows[5]["water_level"] and rows[5]["water_temp_degc"] == 2.0
     assert rows[6]["date"] is None and rows[6]["water_level"] is None
+
+
+def test_csv_reader_equals_line_parser(spark, sf_small, tmp_path):
+    import pandas as pd
+
+    from gaugeflow.sources.gauge import read_landed_gauge_files, skip_preamble, read_gauge_csv, tag_readings
+
+    lines = pd.read_parquet(f"{sf_small}/gauge_lines.parquet").sort_values(["path", "line_no"])
+    raw_dir, landed_dir = tmp_path / "raw", tmp_path / "landed"
+    for path, group in lines.groupby("path"):
+        slug, name = path.split("/")[1], path.split("/")[2]
+        for base, rows in ((raw_dir, group), (landed_dir, group[group["line_no"] > 4])):
+            (base / slug).mkdir(parents=True, exist_ok=True)
+            (base / slug / name).write_text("".join(t + "\n" for t in rows["text"]), newline="")
+    want = parse_gauge_lines(spark.read.parquet(f"{sf_small}/gauge_lines.parquet"))
+    from_landed = read_landed_gauge_files(spark, str(landed_dir))
+    from_raw = tag_readings(read_gauge_csv(spark, str(raw_dir), skip=4))
+    for got in (from_landed, from_raw):
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert skip_preamble(spark, str(raw_dir)).where("line_no <= 4").count() == 0
