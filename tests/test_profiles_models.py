@@ -6,7 +6,6 @@ import datetime as dt
 import math
 
 import numpy as np
-import pytest
 from compare import assert_same_rows, duckdb_rows
 from pyspark.sql import functions as F
 
