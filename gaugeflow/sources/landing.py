@@ -49,6 +49,7 @@ def fetch_manifest(
 
     def fetch(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
         import os
+        import urllib.parse
         import urllib.request
         import uuid
 
@@ -59,8 +60,14 @@ def fetch_manifest(
             for rec in batch.itertuples(index=False):
                 status, n_lines, error = "landed", None, None
                 try:
-                    with urllib.request.urlopen(rec.url, timeout=wait) as resp:
-                        body = resp.read()
+                    if rec.url.startswith("file:"):
+                        # A query has no meaning for a local file: open the path alone.
+                        local = urllib.request.url2pathname(urllib.parse.urlparse(rec.url).path)
+                        with open(local, "rb") as handle:
+                            body = handle.read()
+                    else:
+                        with urllib.request.urlopen(rec.url, timeout=wait) as resp:
+                            body = resp.read()
                     kept = body.splitlines(keepends=True)[skip:]
                     target = rec.target_path
                     filesystem, path = pafs.FileSystem.from_uri(target if "://" in target else os.path.abspath(target))
