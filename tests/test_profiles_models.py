@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import numpy as np
+import pytest
 from compare import assert_same_rows, duckdb_rows
 from pyspark.sql import functions as F
 
@@ -104,3 +105,36 @@ def test_station_level_models_and_grid(spark, sf_mid):
     grid = basin_jobs.run_config_grid(spark, sf_mid).collect()
     assert grid and {r["lambda"] for r in grid} == {0.1, 1.0, 10.0}
     assert all(r["n_fit"] > 0 for r in grid)
+
+
+def _ridge_numpy(x, y, lam):
+    design = np.hstack([np.ones((len(y), 1)), x])
+    penalty = lam * np.diag([0.0] + [1.0] * x.shape[1])
+    return np.linalg.solve(design.T @ design + penalty, design.T @ y)
+
+
+def test_station_level_models_equal_numpy(spark, sf_mid):
+    rows = gauge_jobs.two_week_daily_mean(spark, sf_mid).collect()
+    got = {(r["place"], r["lambda"]): r for r in gauge_jobs.station_level_models(spark, sf_mid).collect()}
+    lags = [f"water_level_{k}" for k in range(1, 15)]
+    split = dt.date(2020, 1, 1)
+    for place in {r["place"] for r in rows}:
+        fit = [r for r in rows if r["place"] == place and r["date"] < split]
+        test = [r for r in rows if r["place"] == place and r["date"] >= split]
+        if len(fit) < 15:
+            assert not any(k[0] == place for k in got)
+            continue
+        x = np.array([[r[c] for c in lags] for r in fit])
+        y = np.array([r["water_level"] for r in fit])
+        for lam in (0.1, 1.0, 10.0):
+            coef = _ridge_numpy(x, y, lam)
+            g = got[(place, lam)]
+            assert g["n_fit"] == len(fit) and g["n_test"] == len(test)
+            assert np.allclose(g["coef"], coef, rtol=1e-6, atol=1e-8)
+            if test:
+                xt = np.array([[r[c] for c in lags] for r in test])
+                yt = np.array([r["water_level"] for r in test])
+                rmse = float(np.sqrt(np.mean((coef[0] + xt @ coef[1:] - yt) ** 2)))
+                assert g["rmse_test"] == pytest.approx(rmse, rel=1e-6)
+            else:
+                assert g["rmse_test"] is None

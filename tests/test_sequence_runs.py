@@ -64,3 +64,27 @@ def test_run_store_replaces(spark, sf_small):
     assert back.exceptAll(results).count() == 0 and results.exceptAll(back).count() == 0
     save_runs(runs, results.limit(0), "t_store")
     assert spark.table("t_store.run_result_rows").count() == 0
+
+
+def test_fit_beats_mean_on_training_samples(spark, sf_mid, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    from gaugeflow.operators.sequence_model import feature_names
+
+    root = str(tmp_path / "law")
+    cfg = RunConfig(run_id="t_law", seq_length=90)
+    rows = model_jobs.fit_sequence_model(spark, sf_mid, cfg, root=root).collect()
+    assert all(r["qobs_sim"] >= 0 for r in rows)
+    series = basin_jobs.basin_series(spark, sf_mid)
+    scaler = scaler_values(fit_scaler(series, (*cfg.inputs, cfg.target)))
+    train = sample_features(series, scaler, cfg.inputs, cfg.target, cfg.seq_length, cfg.periods).where(
+        (F.col("period") == "train") & F.col("target_z").isNotNull() & ~F.isnan("target_z")
+    )
+    model = PipelineModel.load(f"{root}/runs/t_law/model")
+    scored = model.transform(train).select("target_z", "prediction_z")
+    mean = train.agg(F.avg("target_z")).first()[0]
+    mse_model, mse_mean = scored.agg(
+        F.avg((F.col("prediction_z") - F.col("target_z")) ** 2), F.avg((F.lit(mean) - F.col("target_z")) ** 2)
+    ).first()
+    assert len(feature_names(cfg.inputs, cfg.seq_length)) == 4 * len(cfg.inputs)
+    assert mse_model <= mse_mean
