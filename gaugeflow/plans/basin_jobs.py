@@ -7,6 +7,7 @@ Functions named after a published result take ``(spark, data_dir)`` where
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,6 +137,9 @@ def training_samples(
     """
     config = config or RunConfig(seq_length=30)
     series = basin_series(spark, data_dir)
+    if write:
+        # Read twice (scaler, then sequences); kept for the length of the job.
+        series = series.persist(StorageLevel.MEMORY_AND_DISK)
     scaler_df = fit_scaler(series, (*config.inputs, config.target), config.periods)
     scaler = scaler_values(scaler_df)
     samples = scaled_samples(series, scaler, config).select(
@@ -143,9 +147,12 @@ def training_samples(
     )
     if not write:
         return samples
-    run_dir = f"{shared_root(spark, root)}/runs/{config.run_id}"
-    scaler_df.write.mode("overwrite").parquet(f"{run_dir}/scaler")
-    replace_table(samples, schema, "training_samples", partition_by=["period"], cluster_by=["basin", "date"], root=root)
+    try:
+        run_dir = f"{shared_root(spark, root)}/runs/{config.run_id}"
+        scaler_df.write.mode("overwrite").parquet(f"{run_dir}/scaler")
+        replace_table(samples, schema, "training_samples", partition_by=["period"], cluster_by=["basin", "date"], root=root)
+    finally:
+        series.unpersist()
     return scan_table(spark, schema, "training_samples", ["basin", "date", "period", "inputs", "target"])
 
 

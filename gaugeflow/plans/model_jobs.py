@@ -129,7 +129,7 @@ def _listed_basins(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def fit_sequence_model(
-    spark: SparkSession, data_dir: str, config=None, root: str | None = None, basins=None
+    spark: SparkSession, data_dir: str, config=None, root: str | None = None, basins=None, schema: str = MODEL_SCHEMA
 ) -> DataFrame:
     """Fit one regression across all basins' training samples, store it as a
     run with its scaler, and predict the test samples that have an observation.
@@ -146,7 +146,10 @@ def fit_sequence_model(
     series = basin_jobs.basin_series(spark, data_dir)
     scaler_df = fit_scaler(series, (*config.inputs, config.target), config.periods)
     scaler = scaler_values(scaler_df)
-    samples = sample_features(series, scaler, config.inputs, config.target, config.seq_length, config.periods)
+    features = sample_features(series, scaler, config.inputs, config.target, config.seq_length, config.periods)
+    # Store the features once: the fit (several passes) and the predictions read the table.
+    replace_table(features, schema, f"{config.run_id}_samples", partition_by=["period"], root=root)
+    samples = spark.table(f"{schema}.{config.run_id}_samples")
     names = feature_names(config.inputs, config.seq_length)
     model = fit_regression(samples.where(F.col("period") == "train"), names, config.ridge)
     run_dir = f"{shared_root(spark, root)}/runs/{config.run_id}"
