@@ -95,10 +95,16 @@ def series_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_periods(basin_series(spark, data_dir))
 
 
-def training_scaler(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:
-    """Centre and scale of every input and the target over training rows."""
-    config = config or RunConfig()
-    return fit_scaler(basin_series(spark, data_dir), (*config.inputs, config.target), config.periods)
+def training_scaler(
+    spark: SparkSession, data_dir: str, config: RunConfig | None = None, root: str | None = None
+) -> DataFrame:
+    """Centre and scale of every input and the target over training rows,
+    stored with the run (``<root>/runs/<run_id>/scaler``) and read back."""
+    config = config or RunConfig(run_id="scaler")
+    scaler = fit_scaler(basin_series(spark, data_dir), (*config.inputs, config.target), config.periods)
+    path = f"{shared_root(spark, root)}/runs/{config.run_id}/scaler"
+    scaler.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("variable", "n", "center", "scale")
 
 
 def standardized_series(spark: SparkSession, data_dir: str, config: RunConfig | None = None) -> DataFrame:

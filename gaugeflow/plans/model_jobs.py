@@ -66,14 +66,18 @@ def forecast(
     start: dt.date,
     days: int = 14,
     schema: str = MODEL_SCHEMA,
-    table: str = "river_predictions",
+    table: str | None = None,
     root: str | None = None,
+    place: str | None = None,
 ) -> DataFrame:
-    """Score ``days`` days from ``start`` with a stored date-only model; replace ``table``.
+    """Score ``days`` days from ``start`` with a stored date-only model; replace the predictions table.
 
-    The model is loaded once; rows are scored once, by the write, and the
-    stored table is what comes back.
+    The table is ``table``, else ``<station>_river_predictions`` for ``place``,
+    else ``river_predictions``. The model is loaded once; rows are scored
+    once, by the write, and the stored table is what comes back.
     """
+    if table is None:
+        table = f"{re.sub(r'[^a-z0-9_]', '_', place.lower())}_river_predictions" if place else "river_predictions"
     model = load_model(model_path)
     scored = score_model(forecast_calendar(spark, start, days), model)
     replace_table(scored.select("date", "predictions"), schema, table, root=root)
@@ -92,7 +96,7 @@ def forecast_fourteen_days(
     lines = date_models(spark, data_dir, schema, root)
     place = place or busiest_station(gauge_jobs.silver_levels(spark, data_dir))
     path = store_station_model(spark, lines, place, root)
-    return forecast(spark, path, start, 14, schema, root=root)
+    return forecast(spark, path, start, 14, schema, root=root, place=place)
 
 
 def forecast_all_stations(
