@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +27,6 @@ INT_SETTINGS = {
     "hidden_size": DEFAULT_HIDDEN_SIZE,
     "validate_every": DEFAULT_VALIDATE_EVERY,
 }
-PERIOD_SETTINGS = {"train": "train", "validation": "validation", "test": "test"}
 
 
 def resolve_run_config(runs: DataFrame) -> DataFrame:
@@ -96,7 +93,3 @@ def pair_obs_sim(results: DataFrame, flow: DataFrame, period: str = "test") -> D
     return sims.join(flow.select("basin", "date", "qobs"), ["basin", "date"], "left").select(
         "run_id", "basin", "date", F.col("qobs").alias("qobs_obs"), F.col("sim").alias("qobs_sim")
     )
-
-
-def default_period_bounds() -> dict[str, tuple[dt.date, dt.date]]:
-    return dict(DEFAULT_PERIODS)

@@ -19,7 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.util import col_of
 
 BUCKET = "_bucket"
 HOME = "_home"
@@ -103,12 +102,3 @@ def calendar_lags(
     complete = F.col(HOME) & (F.datediff(F.col(date_col), F.col("_window_start")) == n)
     ordered = [lag_name(v, k) for v in value_cols for k in range(1, n + 1)]
     return lagged.where(complete).select(*keys, date_col, *value_cols, *ordered)
-
-
-def home_rows(df: DataFrame) -> DataFrame:
-    """Keep the rows that belong to their bucket and drop the helper columns."""
-    return df.where(F.col(HOME)).drop(HOME, BUCKET)
-
-
-def col_list(cols) -> list[Column]:
-    return [col_of(c) for c in cols]

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.workspace import ensure_schema
+from gaugeflow.workspace import cut_lineage, ensure_schema
 
 
 def qualified(schema: str, name: str) -> str:
@@ -155,10 +155,10 @@ def merge_by_key(
     row of its key or is inserted; repeats of a key within the batch store once.
 
     Only the partitions the batch touches are rewritten. The merged rows of
-    those partitions are first written to a staging table (a lineage cut that
-    never reads and writes one table in the same job), then swapped in with a
-    dynamic partition overwrite; replaying a batch after a stop anywhere
-    gives the same table.
+    those partitions are first checkpointed (a lineage cut, so the table is
+    never read and written by the same job), then swapped in with a dynamic
+    partition overwrite; replaying a batch after a stop anywhere gives the
+    same table.
     """
     spark = batch.sparkSession
     ensure_schema(spark, schema, root)
@@ -169,8 +169,6 @@ def merge_by_key(
     columns = stored.columns
     touched = fresh.select(partition_by).distinct()
     kept = stored.join(touched, partition_by, "left_semi").join(fresh.select(*keys), list(keys), "left_anti")
-    merged = kept.select(*columns).unionByName(fresh.select(*columns))
-    staging = f"{name}__merge_staging"
-    replace_table(merged, schema, staging, root=root)
-    overwrite_partitions(spark.table(qualified(schema, staging)), schema, name, [partition_by], cluster_by=list(keys))
+    merged = cut_lineage(kept.select(*columns).unionByName(fresh.select(*columns)))
+    overwrite_partitions(merged, schema, name, [partition_by], cluster_by=list(keys))
     return qualified(schema, name)

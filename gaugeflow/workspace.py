@@ -16,7 +16,6 @@ A job restarted on another machine therefore finds everything it wrote.
 from __future__ import annotations
 
 import re
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,12 +28,6 @@ def shared_root(spark: SparkSession, root: str | None = None) -> str:
     return warehouse.rstrip("/") + "/gaugeflow"
 
 
-def job_folder(spark: SparkSession, name: str, root: str | None = None) -> str:
-    """A fresh folder under the shared root for one run of one job."""
-    safe = re.sub(r"[^A-Za-z0-9_.-]", "_", name)
-    return f"{shared_root(spark, root)}/{safe}-{uuid.uuid4().hex[:12]}"
-
-
 def ensure_schema(spark: SparkSession, schema: str, root: str | None = None) -> str:
     """Create ``schema`` in the session catalog if missing; return its name.
 
@@ -50,19 +43,19 @@ def ensure_schema(spark: SparkSession, schema: str, root: str | None = None) ->
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder; fails when the session names none."""
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not configured:
-        raise ValueError("set spark.checkpoint.dir on the session to a shared folder")
-    return configured.rstrip("/")
+    """The session's checkpoint folder (``spark.checkpoint.dir``); when the
+    session names none, a ``checkpoints`` folder beside the warehouse's
+    tables, which is shared storage too."""
+    configured = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    return (configured or shared_root(spark) + "/checkpoints").rstrip("/")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably in the checkpoint folder and return it.
 
-    Used where a plan would otherwise be recomputed by several actions or
-    grow too deep; the data lands on shared storage, so a lost executor does
-    not lose it.
+    Used where a plan must stop depending on its sources -- a merge that
+    rewrites the table it read, a micro-batch whose state it replaces. The
+    data lands on shared storage, so a lost executor does not lose it.
     """
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
