@@ -126,3 +126,18 @@ def fetch_urls(urls: DataFrame, landing_root: str, timeout_s: float = 600.0) ->
             yield pd.DataFrame(out, columns=["url", "path", "status", "bytes", "error"]).astype({"bytes": "Int64"})
 
     return rows.repartition(F.col("url")).mapInPandas(fetch, "url string, path string, status string, bytes long, error string")
+
+
+def landing_inventory(spark, root: str) -> DataFrame:
+    """``folder, files, bytes`` of everything landed under ``root``, by top-level folder.
+
+    Reads the binary-file listing with only ``path`` and ``length`` selected,
+    so no file contents are read. The listing skips empty files and names
+    starting with ``_`` or ``.``, as Spark's file sources do.
+    """
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root).select("path", "length")
+    base = root.rstrip("/").split("://")[-1].lstrip("/")
+    rest = F.regexp_extract("path", "^(?:[a-z]+:)?/*" + base.replace(".", r"\.") + r"/(.*)$", 1)
+    return listing.groupBy(F.substring_index(rest, "/", 1).alias("folder")).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("length").cast("long").alias("bytes")
+    )

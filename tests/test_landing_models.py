@@ -165,3 +165,14 @@ def test_land_archives_from_file_urls(spark, tmp_path):
     urls = spark.createDataFrame([(f"file://{src}/data.zip",)], "url string")
     got = landing_jobs.land_archives_from_urls(spark, urls, str(tmp_path / "landing"), schema="t_arch_urls")
     assert [r["member"] for r in got.collect()] == [f"{arch.DATASET_ROOT}basin_metadata/gauge_information.txt"]
+
+
+def test_landing_inventory_by_folder(spark, tmp_path):
+    from gaugeflow.sources.landing import landing_inventory
+
+    for folder, sizes in {"alpha": [3, 5], "beta": [7]}.items():
+        (tmp_path / "land" / folder / "deep").mkdir(parents=True)
+        for i, n in enumerate(sizes):
+            (tmp_path / "land" / folder / "deep" / f"f{i}.txt").write_bytes(b"x" * n)
+    got = {r["folder"]: (r["files"], r["bytes"]) for r in landing_inventory(spark, str(tmp_path / "land")).collect()}
+    assert got == {"alpha": (2, 8), "beta": (1, 7)}
