@@ -17,7 +17,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     """Mark a stored dimension table for broadcast only after counting it.
 
     Meant for plain table scans (basins, run lists), whose count is cheap.
-    Dimension tables are small today but not by contract; above ``max_rows``
+    Dimension tables are small today but nothing bounds them; above ``max_rows``
     the side is left to a shuffled join (with adaptive skew handling). Tables
     derived by an aggregation are joined without a hint instead: adaptive
     execution measures them when their stage finishes and broadcasts them
