@@ -124,8 +124,7 @@ def refresh_gauge_tables(
     build_water_level_silver(spark, schema, root)
     build_two_week_table(spark, schema, root)
     report = split_station_features(spark, schema)
-    if isinstance(source, DataFrame):
-        record_landed_files(source, schema, root)
+    record_landed_files(source, schema, root, spark)
     return report
 
 
@@ -294,15 +293,38 @@ def file_fingerprints(lines: DataFrame) -> DataFrame:
     ).withColumn("place", landed_place("path"))
 
 
-def record_landed_files(lines: DataFrame, schema: str = GAUGE_SCHEMA, root: str | None = None) -> None:
+def listing_fingerprints(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Fingerprints of landed files from the file listing alone (size and
+    modification time), without reading any file's contents."""
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*.csv")
+        .load(landing_root)
+        .select("path", "length", "modificationTime")
+    )
+    return listing.select(
+        "path",
+        F.col("length").alias("n_lines"),
+        F.unix_micros("modificationTime").alias("h1"),
+        F.lit(0).cast("long").alias("h2"),
+        F.nullif(F.regexp_extract("path", r"([^/]+)/[^/]+$", 1), F.lit("")).alias("place"),
+    )
+
+
+def _fingerprints(spark: SparkSession, source) -> DataFrame:
+    return file_fingerprints(source) if isinstance(source, DataFrame) else listing_fingerprints(spark, source)
+
+
+def record_landed_files(source, schema: str = GAUGE_SCHEMA, root: str | None = None, spark: SparkSession | None = None) -> None:
     """Remember which files the stored gauge tables were built from."""
-    replace_table(file_fingerprints(lines), schema, FILES_TABLE, root=root)
+    spark = spark or source.sparkSession
+    replace_table(_fingerprints(spark, source), schema, FILES_TABLE, root=root)
 
 
-def changed_places(lines: DataFrame, schema: str = GAUGE_SCHEMA) -> DataFrame:
+def changed_places(spark: SparkSession, source, schema: str = GAUGE_SCHEMA) -> DataFrame:
     """Stations with a file that was added, removed or altered since the last refresh."""
-    spark = lines.sparkSession
-    new = file_fingerprints(lines).alias("n")
+    new = _fingerprints(spark, source).alias("n")
     old = spark.table(qualified(schema, FILES_TABLE)).alias("o")
     both = new.join(old, F.col("n.path") == F.col("o.path"), "full")
     differs = (
@@ -315,35 +337,57 @@ def changed_places(lines: DataFrame, schema: str = GAUGE_SCHEMA) -> DataFrame:
     return both.where(differs).select(F.coalesce("n.place", "o.place").alias("place")).distinct()
 
 
-def refresh_changed_stations(lines: DataFrame, schema: str = GAUGE_SCHEMA, root: str | None = None) -> DataFrame:
+def refresh_changed_stations(source, schema: str = GAUGE_SCHEMA, root: str | None = None, spark: SparkSession | None = None) -> DataFrame:
     """Reload only stations whose landed files changed.
 
-    Their raw, silver and two-week partitions are rebuilt from their own
-    lines (lags never cross stations) and swapped in with dynamic partition
-    overwrites; other stations' partitions are not touched. The file list is
-    recorded last, so a refresh stopped part-way finds the same changes
-    again, and a refresh with nothing changed does nothing. Returns the
-    two-week table.
+    ``source`` is a ``(path, line_no, text)`` lines table (changes found by
+    hashing lines) or a landing root (changes found from the file listing,
+    and only the changed stations' folders are read). Their raw, silver and
+    two-week partitions are rebuilt from their own rows (lags never cross
+    stations) and swapped in with dynamic partition overwrites; other
+    stations' partitions are not touched, and reads are pruned to the
+    changed stations' partitions. The file list is recorded last, so a
+    refresh stopped part-way finds the same changes again, and a refresh
+    with nothing changed does nothing. Returns the two-week table.
     """
-    from gaugeflow.operators.joins import broadcast_listed
+    from gaugeflow.sources.gauge import read_gauge_csv, tag_readings
     from gaugeflow.sources.tables import empty_partitions, overwrite_partitions
 
-    spark = lines.sparkSession
+    spark = spark or source.sparkSession
     if not spark.catalog.tableExists(qualified(schema, FILES_TABLE)):
-        refresh_gauge_tables(spark, lines, schema, root)
+        refresh_gauge_tables(spark, source, schema, root)
+        if not isinstance(source, DataFrame):
+            record_landed_files(source, schema, root, spark)
         return scan_table(spark, schema, TWO_WEEK_TABLE, TWO_WEEK_COLUMNS)
-    changed = [r["place"] for r in changed_places(lines, schema).collect()]
+    changed = [r["place"] for r in changed_places(spark, source, schema).collect()]
     if changed:
-        todo = broadcast_listed(spark.createDataFrame([(p,) for p in changed], "place string"), len(changed))
-        raw = parse_gauge_lines(lines).join(todo, "place", "left_semi")
+        mine = F.col("place").isin([p for p in changed if p is not None])
+        if isinstance(source, DataFrame):
+            raw = parse_gauge_lines(source).where(mine)
+        else:
+            folders = [f"{source.rstrip('/')}/{p}" for p in changed if p is not None]
+            present = [f for f in folders if _folder_exists(spark, f)]
+            raw = tag_readings(read_gauge_csv(spark, present)) if present else spark.createDataFrame([], RAW_SCHEMA)
         overwrite_partitions(raw, schema, RAW_TABLE, ["place"], ["date"])
-        silver = clean_levels(scan_table(spark, schema, RAW_TABLE, RAW_COLUMNS).join(todo, "place", "left_semi"))
+        silver = clean_levels(scan_table(spark, schema, RAW_TABLE, RAW_COLUMNS).where(mine))
         overwrite_partitions(silver, schema, SILVER_TABLE, ["place"], ["date"])
-        fresh = lag_features(scan_table(spark, schema, SILVER_TABLE, SILVER_COLUMNS).join(todo, "place", "left_semi"))
+        fresh = lag_features(scan_table(spark, schema, SILVER_TABLE, SILVER_COLUMNS).where(mine))
         overwrite_partitions(fresh, schema, TWO_WEEK_TABLE, ["place"], ["date"])
         # A changed station left without rows in a table must not keep its old partition.
         for name, rows in ((RAW_TABLE, raw), (SILVER_TABLE, silver), (TWO_WEEK_TABLE, fresh)):
             kept = {r["place"] for r in rows.select("place").distinct().collect()}
             empty_partitions(spark, schema, name, "place", sorted(p for p in changed if p is not None and p not in kept))
-    record_landed_files(lines, schema, root)
+    record_landed_files(source, schema, root, spark)
     return scan_table(spark, schema, TWO_WEEK_TABLE, TWO_WEEK_COLUMNS)
+
+
+RAW_SCHEMA = "water_level float, cond_at_25_degc float, water_temp_degc float, date date, place string"
+
+
+def _folder_exists(spark: SparkSession, folder: str) -> bool:
+    from pyarrow import fs as pafs
+
+    if "://" not in folder:
+        folder = "file://" + (folder[len("file:"):] if folder.startswith("file:") else folder)
+    filesystem, path = pafs.FileSystem.from_uri(folder)
+    return filesystem.get_file_info(path).type == pafs.FileType.Directory

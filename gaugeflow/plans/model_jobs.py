@@ -178,8 +178,10 @@ def evaluate_run(
     from gaugeflow.sources.runstore import load_run_folder
 
     config, scaler, model, basins = load_run_folder(spark, run_dir)
-    listed = spark.createDataFrame([(b,) for b in basins], "basin string")
-    series = basin_jobs.basin_series(spark, data_dir).join(F.broadcast(listed), "basin", "left_semi")
+    from gaugeflow.operators.joins import broadcast_listed
+
+    listed = broadcast_listed(spark.createDataFrame([(b,) for b in basins], "basin string"), len(basins))
+    series = basin_jobs.basin_series(spark, data_dir).join(listed, "basin", "left_semi")
     samples = sample_features(series, scaler, config.inputs, config.target, config.seq_length, config.periods)
     scored = predict_mm(model, samples.where(F.col("period") == period), scaler, config.target)
     out = scored.select("basin", "date", F.col(config.target).alias("qobs_obs"), F.col("prediction").alias("qobs_sim"))

@@ -59,8 +59,9 @@ def skip_preamble(spark: SparkSession, path: str, n: int = PREAMBLE_LINES) -> Da
     return read_downloaded_files(spark, path).where(F.col("line_no") > n)
 
 
-def read_gauge_csv(spark: SparkSession, path: str, skip: int = 0) -> DataFrame:
-    """Headerless gauge CSV files under ``path``, read by position with the fixed schema.
+def read_gauge_csv(spark: SparkSession, path, skip: int = 0) -> DataFrame:
+    """Headerless gauge CSV files under ``path`` (a folder or a list of folders),
+    read by position with the fixed schema.
 
     Returns ``path, date_txt, water_level, cond_at_25_degc, water_temp_degc``.
     With ``skip = 0`` (files landed without their preamble) Spark's CSV reader

@@ -167,8 +167,9 @@ def merge_by_key(
         replace_table(fresh.limit(0), schema, name, partition_by=[partition_by], root=root)
     stored = spark.table(qualified(schema, name))
     columns = stored.columns
-    touched = fresh.select(partition_by).distinct()
-    kept = stored.join(touched, partition_by, "left_semi").join(fresh.select(*keys), list(keys), "left_anti")
+    # The partitions a batch touches are few; as literals they prune the scan statically.
+    touched = [r[0] for r in fresh.select(partition_by).distinct().collect()]
+    kept = stored.where(F.col(partition_by).isin(touched)).join(fresh.select(*keys), list(keys), "left_anti")
     merged = cut_lineage(kept.select(*columns).unionByName(fresh.select(*columns)))
     overwrite_partitions(merged, schema, name, [partition_by], cluster_by=list(keys))
     return qualified(schema, name)

@@ -71,3 +71,25 @@ def test_rerun_after_partial_write(spark):
     assert sorted(gauge_jobs.table_row_counts(spark, "t_stop").collect()) != clean
     gauge_jobs.refresh_gauge_tables(spark, lines, "t_stop")
     assert sorted(gauge_jobs.table_row_counts(spark, "t_stop").collect()) == clean
+
+
+def _land(folder, files):
+    for path, days in files.items():
+        slug, name = path.split("/")[1], path.split("/")[2]
+        (folder / slug).mkdir(parents=True, exist_ok=True)
+        start = dt.date(2020, 1, 1)
+        body = "".join(f"09:00 {(start + dt.timedelta(days=d)).strftime('%d/%m/%Y')},{d}.5,1,2\n" for d in days)
+        (folder / slug / name).write_text(body)
+
+
+def test_incremental_refresh_from_landing_folder(spark, tmp_path):
+    landing = tmp_path / "landing"
+    _land(landing, {"landing/a/1.csv": list(range(40)), "landing/b/3.csv": list(range(10, 35)), "landing/c/4.csv": list(range(18))})
+    gauge_jobs.refresh_gauge_tables(spark, str(landing), "t_incr_files")
+    untouched = spark.table("t_incr_files.water_level_two_week_silver").where("place = 'b'").inputFiles()
+    _land(landing, {"landing/a/2.csv": [3, 5, 70], "landing/c/4.csv": list(range(25))})
+    again = gauge_jobs.refresh_changed_stations(str(landing), "t_incr_files", spark=spark)
+    gauge_jobs.refresh_gauge_tables(spark, str(landing), "t_full_files")
+    want = spark.table("t_full_files.water_level_two_week_silver").select(*again.columns)
+    assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0 and want.count() > 0
+    assert spark.table("t_incr_files.water_level_two_week_silver").where("place = 'b'").inputFiles() == untouched
