@@ -40,8 +40,12 @@ def level_percentiles(levels: DataFrame, percentiles: Sequence[float] = LEVEL_PE
     )
 
 
-def station_day_counts(levels: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``place, days``: approximate distinct days with a level per station."""
+def station_day_counts(levels: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """``place, days``: approximate distinct days with a level per station.
+
+    HyperLogLog++ at a relative standard error of 0.5 %: 2 % is four
+    standard errors, and each station's sketch stays a few tens of kilobytes.
+    """
     usable = levels.where(F.col("place").isNotNull() & F.col("date").isNotNull())
     return usable.groupBy("place").agg(F.approx_count_distinct("date", rsd).cast("long").alias("days"))
 
