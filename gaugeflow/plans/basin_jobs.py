@@ -233,7 +233,10 @@ def run_config_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     from gaugeflow.operators.ridge import fit_ridge, score_ridge
     from gaugeflow.operators.series import SERIES_INPUTS, filter_period
 
-    feats = weekly_mean_features(basin_series(spark, data_dir)).where(is_number("qobs"))
+    from gaugeflow.workspace import cut_lineage
+
+    # Read by the fit and by the scoring: computed once.
+    feats = cut_lineage(weekly_mean_features(basin_series(spark, data_dir)).where(is_number("qobs")))
     names = [f"{c}_mean7" for c in SERIES_INPUTS]
     models = fit_ridge(filter_period(feats, "train"), ["basin"], names, "qobs", GRID_PENALTIES)
     scores = score_ridge(filter_period(feats, "test"), models, ["basin"], names, "qobs")

@@ -216,9 +216,12 @@ def levels_as_of(spark: SparkSession, data_dir: str, first=None, last=None) -> D
 
     from gaugeflow.operators.joins import lookup_as_of
 
+    from gaugeflow.workspace import cut_lineage
+
     first = first or dt.date(1995, 1, 1)
     last = last or dt.date(2027, 1, 1)
-    features = two_week_daily_mean(spark, data_dir)
+    # Read by both the requests and the lookup: computed once.
+    features = cut_lineage(two_week_daily_mean(spark, data_dir))
     months = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH"))
     requests = features.select("place").distinct().select("place", F.explode(months).alias("as_of"))
     values = lag_column_names()
@@ -261,8 +264,11 @@ def station_level_models(spark: SparkSession, data_dir: str, split=None, min_fit
 
     from gaugeflow.operators.ridge import fit_ridge, score_ridge
 
+    from gaugeflow.workspace import cut_lineage
+
     split = split or dt.date(2020, 1, 1)
-    rows = two_week_daily_mean(spark, data_dir)
+    # Read by the fit and by the scoring: computed once.
+    rows = cut_lineage(two_week_daily_mean(spark, data_dir))
     features = [f"water_level_{k}" for k in range(1, 15)]
     cut = F.lit(split).cast("date")
     models = fit_ridge(rows.where(F.col("date") < cut), ["place"], features, "water_level", LEVEL_MODEL_PENALTIES)
