@@ -205,10 +205,12 @@ def train_basin_model(spark: SparkSession, data_dir: str, config=None, schema: s
     one distributed aggregation over the stored training features, and the
     driver applies an Adam step to the weight vector (feature count plus
     one numbers) at the learning rate the schedule gives for that epoch.
-    Weights are checkpointed every epoch; every ``validate_every`` epochs
+    Every epoch writes a checkpoint -- weights, optimiser moments and the
+    epoch's scores -- so a run whose driver stops resumes after its last
+    complete epoch instead of starting over. Every ``validate_every`` epochs
     the median NSE over the run's validation basins is computed. Returns
     one row per epoch: ``run_id, epoch, learning_rate, train_mse,
-    validation_nse``.
+    validation_nse``, read from the checkpoints.
     """
     import numpy as np
 
@@ -220,59 +222,85 @@ def train_basin_model(spark: SparkSession, data_dir: str, config=None, schema: s
     from gaugeflow.sources.runstore import save_run_folder
 
     config = config or RunConfig(run_id="sequence_training", epochs=12)
-    series = basin_jobs.basin_series(spark, data_dir)
-    scaler_df = fit_scaler(series, (*config.inputs, config.target), config.periods)
-    scaler = scaler_values(scaler_df)
+    run_dir = f"{shared_root(spark, root)}/runs/{config.run_id}"
+    checkpoints = f"{run_dir}/checkpoints"
+    samples_table = f"{schema}.{config.run_id}_samples"
     names = feature_names(config.inputs, config.seq_length)
-    samples = sample_features(series, scaler, config.inputs, config.target, config.seq_length, config.periods)
-    usable = samples.where(is_number("target_z"))
-    # Store the features once: every epoch reads this table instead of recomputing the windows.
-    replace_table(usable, schema, f"{config.run_id}_samples", partition_by=["period"], root=root)
-    stored = spark.table(f"{schema}.{config.run_id}_samples")
-    train = stored.where(F.col("period") == "train")
     listed = _listed_basins(spark, data_dir)
+    done = _last_checkpoint(spark, checkpoints)
+    if done is None or not spark.catalog.tableExists(samples_table):
+        series = basin_jobs.basin_series(spark, data_dir)
+        scaler_df = fit_scaler(series, (*config.inputs, config.target), config.periods)
+        scaler = scaler_values(scaler_df)
+        samples = sample_features(series, scaler, config.inputs, config.target, config.seq_length, config.periods)
+        # Store the features once: every epoch reads this table instead of recomputing the windows.
+        replace_table(samples.where(is_number("target_z")), schema, f"{config.run_id}_samples", partition_by=["period"], root=root)
+        save_run_folder(spark, run_dir, config, scaler_df, None, listed)
+        done = None
+    stored = spark.table(samples_table)
+    train = stored.where(F.col("period") == "train")
     chosen_runs = spark.createDataFrame([(config.run_id, str(config.seed), listed)], "run_id string, seed string, basin_list array<string>")
     val_basins = [r["basin"] for r in sample_basins(chosen_runs, 1).collect()]
     validation = stored.where((F.col("period") == "validation") & F.col("basin").isin(val_basins))
-    run_dir = f"{shared_root(spark, root)}/runs/{config.run_id}"
-    save_run_folder(spark, run_dir, config, scaler_df, None, listed)
 
     k = len(names)
-    w = np.zeros(k + 1)
-    m, v = np.zeros(k + 1), np.zeros(k + 1)
+    if done is None:
+        first, w, m, v = 1, np.zeros(k + 1), np.zeros(k + 1), np.zeros(k + 1)
+    else:
+        first = done["epoch"] + 1
+        w, m, v = (np.array(done[c], dtype=float) for c in ("weights", "m", "v"))
     beta1, beta2, eps = 0.9, 0.999, 1e-8
-    history = []
-    for epoch in range(1, config.epochs + 1):
-        lr = config.lr_at(epoch - 1)
-        pred = F.lit(float(w[0]))
+
+    def prediction(weights):
+        p = F.lit(float(weights[0]))
         for i, c in enumerate(names):
-            pred = pred + F.lit(float(w[i + 1])) * F.col(c)
-        resid = pred - F.col("target_z")
+            p = p + F.lit(float(weights[i + 1])) * F.col(c)
+        return p
+
+    for epoch in range(first, config.epochs + 1):
+        lr = config.lr_at(epoch - 1)
+        resid = prediction(w) - F.col("target_z")
         sums = train.agg(
-            F.avg(resid * resid).alias("mse"), F.avg(resid).alias("g0"), *[F.avg(resid * F.col(c)).alias(f"g{i + 1}") for i, c in enumerate(names)]
+            F.avg(resid * resid).alias("mse"), F.avg(resid).alias("g0"),
+            *[F.avg(resid * F.col(c)).alias(f"g{i + 1}") for i, c in enumerate(names)],
         ).collect()[0]
-        grad = 2.0 * np.array([sums[f"g{i}"] for i in range(k + 1)], dtype=float)
+        grad = 2.0 * np.array([sums[f"g{i}"] or 0.0 for i in range(k + 1)], dtype=float)
         m = beta1 * m + (1 - beta1) * grad
         v = beta2 * v + (1 - beta2) * grad * grad
         w = w - lr * (m / (1 - beta1**epoch)) / (np.sqrt(v / (1 - beta2**epoch)) + eps)
-        spark.createDataFrame([(epoch, [float(x) for x in w])], "epoch int, weights array<double>").write.mode(
-            "overwrite"
-        ).parquet(f"{run_dir}/checkpoints/epoch={epoch:03d}")
         nse = None
         if epoch % config.validate_every == 0 and val_basins:
-            p = F.lit(float(w[0]))
-            for i, c in enumerate(names):
-                p = p + F.lit(float(w[i + 1])) * F.col(c)
-            err = validation.select("basin", (p - F.col("target_z")).alias("e"), "target_z")
+            err = validation.select("basin", (prediction(w) - F.col("target_z")).alias("e"), "target_z")
             per_basin = err.groupBy("basin").agg(
                 (F.lit(1.0) - F.try_divide(F.avg(F.col("e") * F.col("e")), F.var_pop("target_z"))).alias("nse")
             )
-            row = per_basin.agg(F.median("nse").alias("m")).collect()[0]
-            nse = row["m"]
-        history.append((config.run_id, epoch, float(lr), float(sums["mse"]) if sums["mse"] is not None else None, nse))
-    return spark.createDataFrame(
-        history, "run_id string, epoch int, learning_rate double, train_mse double, validation_nse double"
+            nse = per_basin.agg(F.median("nse").alias("m")).collect()[0]["m"]
+        row = (config.run_id, epoch, float(lr), sums["mse"], nse, [float(x) for x in w], [float(x) for x in m], [float(x) for x in v])
+        spark.createDataFrame([row], CHECKPOINT_SCHEMA).write.mode("overwrite").parquet(f"{checkpoints}/epoch_{epoch:04d}")
+    history = spark.read.schema(CHECKPOINT_SCHEMA).option("recursiveFileLookup", True).parquet(checkpoints)
+    return history.where(F.col("epoch") <= config.epochs).select("run_id", "epoch", "learning_rate", "train_mse", "validation_nse")
+
+
+# One row per completed epoch: scores, weights and the optimiser's two moment vectors.
+CHECKPOINT_SCHEMA = (
+    "run_id string, epoch int, learning_rate double, train_mse double, validation_nse double, "
+    "weights array<double>, m array<double>, v array<double>"
+)
+
+
+def _last_checkpoint(spark: SparkSession, checkpoints: str):
+    """The newest complete epoch checkpoint of a run, or None."""
+    from pyarrow import fs as pafs
+
+    target = checkpoints if "://" in checkpoints else "file://" + (checkpoints[5:] if checkpoints.startswith("file:") else checkpoints)
+    filesystem, path = pafs.FileSystem.from_uri(target)
+    if filesystem.get_file_info(path).type != pafs.FileType.Directory:
+        return None
+    rows = (
+        spark.read.schema(CHECKPOINT_SCHEMA).option("recursiveFileLookup", True).parquet(checkpoints)
+        .orderBy(F.col("epoch").desc()).limit(1).collect()
     )
+    return rows[0] if rows else None
 
 
 def save_all_runs(spark: SparkSession, data_dir: str, schema: str = "run_store", root: str | None = None) -> DataFrame:

@@ -88,3 +88,18 @@ def test_fit_beats_mean_on_training_samples(spark, sf_mid, tmp_path):
     ).first()
     assert len(feature_names(cfg.inputs, cfg.seq_length)) == 4 * len(cfg.inputs)
     assert mse_model <= mse_mean
+
+
+def test_training_resumes_after_last_checkpoint(spark, sf_mid, tmp_path):
+    root = str(tmp_path / "resume")
+    short = RunConfig(run_id="t_resume", seq_length=30, epochs=4, validate_every=2)
+    first = {r["epoch"]: r for r in model_jobs.train_basin_model(spark, sf_mid, short, schema="t_resume", root=root).collect()}
+    longer = RunConfig(run_id="t_resume", seq_length=30, epochs=6, validate_every=2)
+    resumed = {r["epoch"]: r for r in model_jobs.train_basin_model(spark, sf_mid, longer, schema="t_resume", root=root).collect()}
+    assert sorted(resumed) == list(range(1, 7))
+    assert all(resumed[e]["train_mse"] == first[e]["train_mse"] for e in range(1, 5))
+    # The same six epochs from scratch give the same scores as the resumed run.
+    fresh = RunConfig(run_id="t_fresh", seq_length=30, epochs=6, validate_every=2)
+    again = {r["epoch"]: r for r in model_jobs.train_basin_model(spark, sf_mid, fresh, schema="t_resume", root=root).collect()}
+    for e in range(1, 7):
+        assert abs(again[e]["train_mse"] - resumed[e]["train_mse"]) <= 1e-9 * max(1.0, abs(again[e]["train_mse"]))
