@@ -117,8 +117,9 @@ def refresh_gauge_tables(
 ) -> DataFrame:
     """Run the four steps in order; returns the per-station feature report.
 
-    When the source is a lines table, the files it held are recorded so that
-    a later incremental refresh can tell which stations changed.
+    The files the tables were built from are recorded (line hashes for a
+    lines table, the file listing for a landing folder) so that a later
+    incremental refresh can tell which stations changed.
     """
     load_raw_river_data(spark, source, schema, root)
     build_water_level_silver(spark, schema, root)
@@ -362,8 +363,6 @@ def refresh_changed_stations(source, schema: str = GAUGE_SCHEMA, root: str | Non
     spark = spark or source.sparkSession
     if not spark.catalog.tableExists(qualified(schema, FILES_TABLE)):
         refresh_gauge_tables(spark, source, schema, root)
-        if not isinstance(source, DataFrame):
-            record_landed_files(source, schema, root, spark)
         return scan_table(spark, schema, TWO_WEEK_TABLE, TWO_WEEK_COLUMNS)
     changed = [r["place"] for r in changed_places(spark, source, schema).collect()]
     if changed:
