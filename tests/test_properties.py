@@ -90,3 +90,28 @@ def test_plans_have_no_join_and_no_python(spark):
     )
     merged_plan = _plan(merge_forcings(forc))
     assert "Python" not in merged_plan and "Join" not in merged_plan
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(
+    feats=st.dictionaries(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 120)), st.integers(0, 9), max_size=40),
+    reqs=st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 130)), max_size=25, unique=True),
+    bucket=st.sampled_from([7, 30, 366]),
+)
+def test_lookup_as_of_equals_brute_force(spark, feats, reqs, bucket):
+    from gaugeflow.operators.joins import lookup_as_of
+
+    f = spark.createDataFrame(
+        [(p, START + dt.timedelta(days=d), float(v)) for (p, d), v in feats.items()], "place string, fdate date, v double"
+    )
+    r = spark.createDataFrame([(p, START + dt.timedelta(days=d)) for p, d in reqs], "place string, as_of date")
+    got = {
+        (row["place"], (row["as_of"] - START).days): (None if row["fdate"] is None else (row["fdate"] - START).days, row["v"])
+        for row in lookup_as_of(r, f, ["place"], "as_of", "fdate", ["v"], bucket).collect()
+    }
+    want = {}
+    for p, d in reqs:
+        earlier = [fd for (fp, fd) in feats if fp == p and fd <= d]
+        best = max(earlier) if earlier else None
+        want[(p, d)] = (best, None if best is None else float(feats[(p, best)]))
+    assert got == want
