@@ -9,6 +9,7 @@ import itertools
 import contextlib
 from collections import Counter
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -115,3 +116,61 @@ def test_lookup_as_of_equals_brute_force(spark, feats, reqs, bucket):
         best = max(earlier) if earlier else None
         want[(p, d)] = (best, None if best is None else float(feats[(p, best)]))
     assert got == want
+
+
+def _fdc_numpy(o, s):
+    """Flow-duration biases straight from sorted arrays."""
+    import math
+
+    import numpy as np
+
+    n = len(o)
+    od, sd = np.sort(o)[::-1], np.sort(s)[::-1]
+
+    def q(a, p_num, p_den):
+        return a[math.ceil(p_num * n / p_den) - 1]
+
+    def ln(x):
+        return math.log(max(x, 1e-6))
+
+    k_hi = math.ceil(2 * n / 100)
+    hi_o, hi_s = od[:k_hi].sum(), sd[:k_hi].sum()
+    fhv = None if hi_o == 0 else 100 * (hi_s - hi_o) / hi_o
+    m_o = ln(q(od, 1, 5)) - ln(q(od, 7, 10))
+    m_s = ln(q(sd, 1, 5)) - ln(q(sd, 7, 10))
+    fms = None if m_o == 0 else 100 * (m_s - m_o) / m_o
+    k_lo = math.ceil(3 * n / 10)
+    lo_o, lo_s = od[n - k_lo:], sd[n - k_lo:]
+    v_o = sum(ln(x) for x in lo_o) - k_lo * ln(od.min())
+    v_s = sum(ln(x) for x in lo_s) - k_lo * ln(sd.min())
+    flv = None if v_o == 0 else -100 * (v_s - v_o) / v_o
+    return fhv, fms, flv
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(
+    o=st.lists(st.sampled_from([0.0, 0.5, 1.0, 2.0, 3.5, 7.0, 12.0]), min_size=2, max_size=150),
+    shift=st.floats(-1.0, 3.0),
+)
+def test_scores_equal_numpy(spark, o, shift):
+    import numpy as np
+
+    from gaugeflow.operators.metrics import flow_duration_scores
+
+    s = [max(0.0, x * 1.1 + shift) for x in o]
+    rows = [("r", "b", START + dt.timedelta(days=i), a, b) for i, (a, b) in enumerate(zip(o, s, strict=True))]
+    pairs = spark.createDataFrame(rows, "run_id string, basin string, date date, o double, s double")
+    m = moment_scores(pairs).collect()[0]
+    oa, sa = np.array(o), np.array(s)
+    assert m["mse"] == pytest.approx(float(np.mean((sa - oa) ** 2)), rel=1e-9, abs=1e-12)
+    var = float(np.var(oa))
+    if var == 0:
+        assert m["nse"] is None
+    else:
+        assert m["nse"] == pytest.approx(1 - float(np.mean((sa - oa) ** 2)) / var, rel=1e-9, abs=1e-9)
+    f = flow_duration_scores(pairs).collect()[0]
+    for got, want in zip((f["fhv"], f["fms"], f["flv"]), _fdc_numpy(oa, sa), strict=True):
+        if want is None:
+            assert got is None
+        else:
+            assert got == pytest.approx(want, rel=1e-9, abs=1e-9)
