@@ -174,3 +174,38 @@ def test_scores_equal_numpy(spark, o, shift):
             assert got is None
         else:
             assert got == pytest.approx(want, rel=1e-9, abs=1e-9)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(
+    rows=st.lists(
+        st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 45), st.sampled_from([1.0, 2.0, 4.0, float("nan")])),
+        max_size=120,
+    )
+)
+def test_daily_mean_lags_equal_brute_force(spark, rows):
+    import math
+
+    from gaugeflow.operators.daily import daily_level_summary
+    from gaugeflow.operators.lags import daily_mean_lags
+
+    df = spark.createDataFrame(
+        [(p, START + dt.timedelta(days=d), v) for p, d, v in rows], "place string, date date, water_level float"
+    )
+    got = {
+        (r["place"], (r["date"] - START).days): tuple(r[c] for c in ["water_level"] + [f"water_level_{k}" for k in range(1, 15)])
+        for r in daily_mean_lags(daily_level_summary(df), bucket_days=10).collect()
+    }
+    means = {}
+    for p, d, v in rows:
+        means.setdefault((p, d), []).append(v)
+    means = {k: sum(x for x in vs if not math.isnan(x)) / len([x for x in vs if not math.isnan(x)])
+             for k, vs in means.items() if any(not math.isnan(x) for x in vs)}
+    want = {
+        (p, d): tuple(means[(p, d - k)] for k in range(15))
+        for (p, d) in means
+        if all((p, d - k) in means for k in range(15))
+    }
+    assert got.keys() == want.keys()
+    for key, vals in want.items():
+        assert got[key] == pytest.approx(vals)
