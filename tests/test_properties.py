@@ -209,3 +209,34 @@ def test_daily_mean_lags_equal_brute_force(spark, rows):
     assert got.keys() == want.keys()
     for key, vals in want.items():
         assert got[key] == pytest.approx(vals)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(
+    rows=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(0, 30), st.integers(0, 2).map(float)), max_size=70),
+    batches=st.integers(1, 4),
+    seed=st.integers(0, 1000),
+)
+def test_incremental_lag_rows_add_up_to_batch_table(spark, rows, batches, seed):
+    import random
+
+    from gaugeflow.streaming.gauge_stream import new_lag_rows
+
+    order = list(rows)
+    random.Random(seed).shuffle(order)
+    parts = [order[i::batches] for i in range(batches)]
+    schema = "place string, date date, water_level float"
+
+    def frame(rs):
+        return spark.createDataFrame([(p, START + dt.timedelta(days=d), v) for p, d, v in rs], schema)
+
+    seen, emitted = [], Counter()
+    for part in parts:
+        for r in new_lag_rows(frame(part), frame(seen)).collect():
+            emitted[(r["place"], r["date"], *[r[c] for c in ["water_level"] + [f"water_level_{k}" for k in range(1, 15)]])] += 1
+        seen += part
+    whole = Counter(
+        (r["place"], r["date"], *[r[c] for c in ["water_level"] + [f"water_level_{k}" for k in range(1, 15)]])
+        for r in lag_features(frame(rows)).collect()
+    )
+    assert emitted == whole
