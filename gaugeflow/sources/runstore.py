@@ -27,9 +27,14 @@ def save_run_folder(
     scaler: DataFrame,
     model: PipelineModel | None = None,
     basins: Sequence[str] = (),
+    extra: dict[str, str] | None = None,
 ) -> str:
-    """Write one run's configuration, scaler and model under ``run_dir``."""
-    params = config.as_params()
+    """Write one run's configuration, scaler and model under ``run_dir``.
+
+    ``extra`` settings (for example the data a run was fitted on) are kept
+    with the configuration.
+    """
+    params = {**config.as_params(), **(extra or {})}
     row = [(config.run_id, params, list(basins))]
     spark.createDataFrame(row, "run_id string, params map<string,string>, basin_list array<string>").write.mode(
         "overwrite"
@@ -40,6 +45,15 @@ def save_run_folder(
     return run_dir
 
 
+def stored_run_params(spark: SparkSession, run_dir: str) -> dict[str, str] | None:
+    """The settings stored with a run, or None when no run is stored there."""
+    try:
+        rows = spark.read.parquet(f"{run_dir}/config").select("params").collect()
+    except Exception:  # no run stored under this folder yet
+        return None
+    return dict(rows[0]["params"]) if rows else None
+
+
 def load_run_folder(spark: SparkSession, run_dir: str) -> tuple[RunConfig, dict, PipelineModel | None, list[str]]:
     """Configuration, scaler values, model and basin list of a stored run."""
     (row,) = spark.read.parquet(f"{run_dir}/config").collect()

@@ -103,3 +103,15 @@ def test_training_resumes_after_last_checkpoint(spark, sf_mid, tmp_path):
     again = {r["epoch"]: r for r in model_jobs.train_basin_model(spark, sf_mid, fresh, schema="t_resume", root=root).collect()}
     for e in range(1, 7):
         assert abs(again[e]["train_mse"] - resumed[e]["train_mse"]) <= 1e-9 * max(1.0, abs(again[e]["train_mse"]))
+
+
+def test_training_does_not_resume_other_data(spark, sf_small, sf_mid, tmp_path):
+    root = str(tmp_path / "other")
+    cfg = RunConfig(run_id="t_other", seq_length=7, epochs=2, validate_every=2)
+    small = {r["epoch"]: r["train_mse"] for r in model_jobs.train_basin_model(spark, sf_small, cfg, schema="t_other", root=root).collect()}
+    mid = {r["epoch"]: r["train_mse"] for r in model_jobs.train_basin_model(spark, sf_mid, cfg, schema="t_other", root=root).collect()}
+    fresh = {r["epoch"]: r["train_mse"] for r in model_jobs.train_basin_model(
+        spark, sf_mid, RunConfig(run_id="t_other_fresh", seq_length=7, epochs=2, validate_every=2), schema="t_other", root=root
+    ).collect()}
+    assert sorted(mid) == [1, 2] and mid != small
+    assert all(abs(mid[e] - fresh[e]) <= 1e-9 * max(1.0, abs(fresh[e])) for e in (1, 2))
