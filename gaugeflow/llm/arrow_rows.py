@@ -12,16 +12,21 @@ import pyarrow.compute as pc
 SLICE_BYTES = 4 << 20
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: int, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that column ``column`` holds about ``size`` bytes of text in each."""
+def sliced(batch: pa.RecordBatch, lengths: np.ndarray, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch so that the ``lengths`` of the rows in each piece sum to about ``size``."""
+    steps = np.cumsum(lengths) // size
+    start = 0
+    for end in [*(np.flatnonzero(np.diff(steps)) + 1), batch.num_rows]:
+        if end > start:
+            yield batch.slice(start, end - start)
+        start = end
+
+
+def text_slices(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that column ``column`` holds a bounded amount of text in each."""
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0)
-        steps = np.cumsum(lengths.to_numpy(zero_copy_only=False)) // size
-        start = 0
-        for end in [*(np.flatnonzero(np.diff(steps)) + 1), batch.num_rows]:
-            if end > start:
-                yield batch.slice(start, end - start)
-            start = end
+        yield from sliced(batch, lengths.to_numpy(zero_copy_only=False))
 
 
 def whole_groups(

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from gaugeflow.llm.arrow_rows import record_batch, text_slices
 from gaugeflow.llm.components import connected_components
 from gaugeflow.llm.group_links import linked_in_groups
+from gaugeflow.llm.substring_hashes import SubstringHashes, mixed
 from gaugeflow.workspace import cut_lineage
 
 #: Edits that near-identical lines may differ by.
@@ -30,22 +31,9 @@ MAX_EDITS = 2
 #: Lines shorter than this, in characters, are structure or chance and always stay.
 MIN_CHARS = 20
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _LENGTH_BITS = 31
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """Spread the bits of 64-bit values."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def _powers(base: np.uint64, n: int) -> np.ndarray:
-    return np.concatenate(([np.uint64(1)], np.cumprod(np.full(n, base))))
-
-
 class _Lines:
     """The lines of some texts as one array of code points, with hashes of any substring."""
 
@@ -58,16 +46,10 @@ class _Lines:
         counts = [(t or "").count("\n") + 1 for t in texts]
         self.text = np.repeat(np.arange(len(texts)), counts)
         self.number = np.arange(len(self.end)) - np.repeat(np.cumsum(counts) - counts, counts)
-        power = _powers(_BASE, len(codes))
-        self._inverse = _powers(_BASE_INVERSE, len(codes))
-        self._sum = np.concatenate(([np.uint64(0)], np.cumsum(_mixed(codes + np.uint64(1)) * power[:-1])))
-        parity = np.left_shift(np.uint64(1), _mixed(codes) & np.uint64(31))
+        self.hashed = SubstringHashes(codes)
+        parity = np.left_shift(np.uint64(1), mixed(codes) & np.uint64(31))
         self.parity = np.bitwise_xor.reduceat(parity, self.start) if len(self.start) else parity[:0]
 
-    def hashed(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Hashes of the substrings from ``start`` to ``end``, wherever they lie."""
-        return _mixed((self._sum[end] - self._sum[start]) * self._inverse[start])
-
 
 def _segment(length: np.ndarray, parts: int, i: int) -> tuple[np.ndarray, np.ndarray]:
     """First character and size of segment ``i`` of lines of ``length``, cut into even ``parts``."""
@@ -118,7 +100,7 @@ def segment_keys(docs: DataFrame, text: str, max_edits: int = MAX_EDITS, min_cha
                         fits = (first + move >= 0) & (first + move + size <= length) & (target >= max(min_chars, parts))
                         a, b = a[fits], (a + size)[fits]
                         place = target[fits].astype(np.uint64) * np.uint64(parts) + np.uint64(i)
-                        key = _mixed(lines.hashed(a, b) + _mixed(place))
+                        key = mixed(lines.hashed(a, b) + mixed(place))
                         yield record_batch(schema, key.view(np.int64), ids[at][fits].view(np.int64), mark[fits].view(np.int64))
 
     rows = docs.select(F.col(text).cast("string").alias("text"))
