@@ -184,11 +184,11 @@ def within_edits(a: str, b: str, max_edits: int) -> bool:
     return bool(reached[max_edits] >> (len(b) - len(a) + max_edits) & 1)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, text: str, max_edits: int, min_chars: int) -> DataFrame:
-    """``a, b, near`` for distinct pairs of line hashes, from the lines' own text."""
-    schema = pa.schema([("line", pa.int64()), ("content", pa.string())])
+def _contents(docs: DataFrame, text: str, min_chars: int) -> DataFrame:
+    """``id, content`` of every line of at least ``min_chars``; a line that repeats comes once or more."""
+    schema = pa.schema([("id", pa.int64()), ("content", pa.string())])
 
-    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 0):
             texts = batch.column(0).to_pylist()
             lines = _Lines(texts)
@@ -197,20 +197,34 @@ def _verified(pairs: DataFrame, docs: DataFrame, text: str, max_edits: int, min_
             keep = lines.length[at] >= min_chars
             yield record_batch(schema, ids[keep].view(np.int64), [split[i] for i in at[keep]])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("near", pa.bool_())])
-        for batch in batches:
-            left, right = batch.column(2).to_pylist(), batch.column(3).to_pylist()
-            near = [within_edits(x, y, max_edits) for x, y in zip(left, right, strict=True)]
-            yield record_batch(out, batch.column(0), batch.column(1), near)
+    return docs.select(F.col(text).cast("string").alias("text")).mapInArrow(run, "id long, content string")
+
 
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    lines = docs.select(F.col(text).cast("string").alias("text")).mapInArrow(contents, "line long, content string")
-    lines = cut_lineage(lines.join(asked, "line", "left_semi").groupBy("line").agg(F.first("content").alias("content")))
-    pairs = pairs.join(lines.select(F.col("line").alias("a"), F.col("content").alias("x")), "a")
-    pairs = pairs.join(lines.select(F.col("line").alias("b"), F.col("content").alias("y")), "b")
-    return cut_lineage(pairs.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long, near boolean"))
+def _verified(max_edits: int):
+    """Link the lines of each candidate tree that are near copies; every line hangs on one other at most."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+        for batch in batches:
+            links: list[tuple[int, int]] = []
+            for lines in batch.column(0):
+                rows = lines.values
+                ids = rows.field(0).to_numpy()
+                marks = rows.field(1).to_numpy()
+                texts = rows.field(2).to_pylist()
+                left = np.arange(len(ids))
+                while len(left) > 1:
+                    reach, left = [left[0]], left[1:]
+                    while reach and len(left):
+                        at = reach.pop()
+                        near = _may_match(marks[left], marks[at], max_edits)
+                        near[near] = [within_edits(texts[at], texts[i], max_edits) for i in left[near]]
+                        reach.extend(left[near])
+                        links.extend((ids[i], ids[at]) for i in left[near])
+                        left = left[~near]
+            yield record_batch(schema, [a for a, _ in links], [b for _, b in links])
+
+    return run
 
 
 def near_line_components(
@@ -218,30 +232,15 @@ def near_line_components(
 ) -> DataFrame:
     """``line, component``: hashes of different lines that a chain of near copies joins."""
     trees = linked_in_groups(segment_keys(docs, text, max_edits, min_chars), _candidate_trees(max_edits))
-    branches = trees.where("id != parent").select(F.col("id").alias("a"), F.col("parent").alias("b"))
-    checked = _verified(branches, docs, text, max_edits, min_chars)
-    links = checked.where("near").select("a", "b")
-    joined = cut_lineage(connected_components(links, "a", "b"))
-    # A branch that fails the check may have hidden a link between other lines of its tree: those are compared in full.
-    failed = checked.where("not near").select("a", "b")
-    ends = trees.where("id != parent").select("key", "tree", F.least("id", "parent").alias("a"), F.greatest("id", "parent").alias("b"))
-    doubtful = ends.join(failed, ["a", "b"], "left_semi").select("key", "tree").distinct()
-    members = trees.join(doubtful, ["key", "tree"], "left_semi").join(joined.withColumnRenamed("node", "id"), "id", "left")
-    members = members.select("key", "tree", "id", "mark", F.coalesce("component", "id").alias("component"))
-    size = (1 << _LENGTH_BITS) - 1
-    x, y = members.alias("x"), members.alias("y")
-    pairs = x.join(
-        y,
-        (F.col("x.key") == F.col("y.key"))
-        & (F.col("x.tree") == F.col("y.tree"))
-        & (F.col("x.id") < F.col("y.id"))
-        & (F.col("x.component") != F.col("y.component"))
-        & (F.abs(F.col("x.mark").bitwiseAND(size) - F.col("y.mark").bitwiseAND(size)) <= max_edits)
-        & (F.bit_count(F.shiftrightunsigned(F.col("x.mark").bitwiseXOR(F.col("y.mark")), _LENGTH_BITS)) <= 2 * max_edits),
-    ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-    rest = pairs.distinct().join(failed, ["a", "b"], "left_anti")
-    more = _verified(rest, docs, text, max_edits, min_chars).where("near").select("a", "b")
-    return connected_components(links.unionByName(more), "a", "b").withColumnRenamed("node", "line")
+    # Similar lines share several keys, which mostly give the same tree: it is verified once.
+    digest = [F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("lines")]
+    single = trees.groupBy("key", "tree").agg(*digest).groupBy("tree", "n", "lines").agg(F.min("key").alias("key"))
+    members = cut_lineage(trees.join(single, ["key", "tree"], "left_semi").select("key", "tree", "id", "mark"))
+    texts = _contents(docs, text, min_chars).join(members.select("id").distinct(), "id", "left_semi")
+    texts = texts.groupBy("id").agg(F.first("content").alias("content"))
+    grouped = members.join(texts, "id").groupBy("key", "tree").agg(F.collect_list(F.struct("id", "mark", "content")).alias("lines"))
+    links = grouped.select("lines").mapInArrow(_verified(max_edits), "a long, b long")
+    return connected_components(links, "a", "b").withColumnRenamed("node", "line")
 
 
 def repeated_lines(
@@ -252,7 +251,7 @@ def repeated_lines(
     Of every set of equal or nearly equal lines the first stays, by document
     key (null first) and line number.
     """
-    lines = line_ids(docs, key, text, min_chars)
+    lines = cut_lineage(line_ids(docs, key, text, min_chars))  # read by the counts and by the result
     near = near_line_components(docs, text, max_edits, min_chars)
     place = F.struct("doc", "line_no")
     seen = cut_lineage(lines.groupBy("line").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")))
