@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from gaugeflow.llm.arrow_rows import record_batch, text_slices
 from gaugeflow.llm.components import connected_components
 from gaugeflow.llm.group_links import linked_in_groups
-from gaugeflow.llm.substring_hashes import SubstringHashes, mixed
+from gaugeflow.llm.substring_hashes import SubstringHashes, mixed, shared_end, shared_start
 from gaugeflow.workspace import cut_lineage
 
 #: Edits that near-identical lines may differ by.
@@ -152,16 +152,10 @@ def within_edits(a: str, b: str, max_edits: int) -> bool:
     """
     if abs(len(a) - len(b)) > max_edits:
         return False
-    low, high = 0, min(len(a), len(b))
-    while low < high:  # the longest shared prefix, by halving
-        half = (low + high + 1) // 2
-        low, high = (half, high) if a[low:half] == b[low:half] else (low, half - 1)
-    a, b = a[low:], b[low:]
-    low, high = 0, min(len(a), len(b))
-    while low < high:
-        half = (low + high + 1) // 2
-        low, high = (half, high) if a[len(a) - half : len(a) - low] == b[len(b) - half : len(b) - low] else (low, half - 1)
-    a, b = a[: len(a) - low], b[: len(b) - low]
+    start = shared_start(a, b)
+    a, b = a[start:], b[start:]
+    end = shared_end(a, b)
+    a, b = a[: len(a) - end], b[: len(b) - end]
     # reached[e] has bit k set if e edits turn the first i characters of a into the first i + k - max_edits of b.
     width = (1 << (2 * max_edits + 1)) - 1
     reached = [((1 << (e + 1)) - 1) << max_edits for e in range(max_edits + 1)]

@@ -9,7 +9,9 @@ hashes of the set, which estimate that overlap.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Mapping
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -17,66 +19,88 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from gaugeflow.llm.substring_hashes import SubstringHashes
+from gaugeflow.llm.substring_hashes import SubstringHashes, shared_start
 
 #: Phrase hashes kept per document; the likeness of large documents errs by about 0.04.
 SIGNATURE_SIZE = 128
 
 
-def phrase_ends(data: bytes) -> list[int]:
-    """Where the phrases of an LZ78 parse end; a repeated last phrase ends with the data."""
-    longer: dict[int, int] = {}  # 256 * phrase + next byte: the phrase it makes
-    get, phrase, made, ends = longer.get, 0, 0, []
-    for at, byte in enumerate(data):
-        edge = phrase + byte
-        phrase = get(edge)
-        if phrase is None:
-            made += 256
-            longer[edge] = made
-            phrase = 0
-            ends.append(at + 1)
-    if phrase:
-        ends.append(len(data))
-    return ends
-
-
-def phrase_signature(text: str | None, size: int = SIGNATURE_SIZE) -> np.ndarray:
-    """The ``size`` smallest 32-bit hashes of a text's phrases, ascending; none for an empty text."""
-    data = (text or "").encode("utf-8", "surrogatepass")
-    if not data:
-        return np.zeros(0, np.uint32)
-    ends = np.array(phrase_ends(data))
-    hashes = SubstringHashes(np.frombuffer(data, np.uint8))(np.concatenate(([0], ends[:-1])), ends)
-    return np.unique((hashes >> np.uint64(32)).astype(np.uint32))[:size]
+class PhraseParse:
+    """The LZ78 parse of some bytes: ``ends`` tells where each phrase stops.
+
+    ``like`` is the parse of a similar text: the phrases of what both have in
+    common at their start are taken over. A repeated last phrase ends with the
+    data.
+    """
+
+    def __init__(self, data: bytes, like: PhraseParse | None = None):
+        self.data = data
+        taken = bisect_right(like.ends, shared_start(data, like.data)) if like else 0
+        if taken and taken == len(like.ends) > len(like.longer):  # a repeated phrase made no entry
+            taken -= 1
+        self.ends = like.ends[:taken] if taken else []
+        # 256 * phrase + next byte: the phrase that it makes, itself times 256; in order of their making.
+        self.longer: dict[int, int] = dict(islice(like.longer.items(), taken)) if taken else {}
+        longer, add, get = self.longer, self.ends.append, self.longer.get
+        start = self.ends[-1] if taken else 0
+        phrase, made = 0, 256 * taken
+        for at, byte in enumerate(data[start:] if start else data, start + 1):
+            edge = phrase + byte
+            phrase = get(edge)
+            if phrase is None:
+                made += 256
+                longer[edge] = made
+                phrase = 0
+                add(at)
+        if phrase:
+            add(len(data))
+
+    def signature(self, size: int = SIGNATURE_SIZE) -> np.ndarray:
+        """The ``size`` smallest 32-bit hashes of the phrases, ascending; none for no data."""
+        if not self.data:
+            return np.zeros(0, np.uint32)
+        cuts = np.array([0, *self.ends])
+        hashes = SubstringHashes(np.frombuffer(self.data, np.uint8))(cuts[:-1], cuts[1:])
+        hashes = np.sort((hashes >> np.uint64(32)).astype(np.uint32))
+        return hashes[np.concatenate(([True], hashes[1:] != hashes[:-1]))][:size]
 
 
 def signature_likeness(a: np.ndarray, b: np.ndarray, size: int = SIGNATURE_SIZE) -> float:
     """The estimated share of phrases that two documents have in common, of all they have; 1 for two empty ones."""
-    least = np.union1d(a, b)[:size]
-    return float(np.isin(least, np.intersect1d(a, b)).mean()) if len(least) else 1.0
+    both = np.sort(np.concatenate((a, b)))
+    if not len(both):
+        return 1.0
+    again = both[1:] == both[:-1]
+    known = np.arange(1, len(both)) - np.cumsum(again)  # different hashes before each entry but the first
+    least = min(size, int(known[-1] if len(known) else 0) + 1)
+    return float(np.count_nonzero(again & (known < least))) / least
 
 
 def add_fingerprints(df: DataFrame, texts: Mapping[str, str], size: int = SIGNATURE_SIZE) -> DataFrame:
     """Replace text columns by their fingerprints: ``texts`` maps each text column to its fingerprint's name.
 
     A fingerprint is the signature in hexadecimal, eight digits a hash. A text
-    that a task has just seen, in any of the columns, is not parsed again. Null
-    counts as empty.
+    that a task has just seen, in any of the columns, is not parsed again, and
+    a text that begins like the row's first one continues that one's parse.
+    Null counts as empty.
     """
     kept = [c for c in df.columns if c not in texts and c not in texts.values()]
 
     @F.pandas_udf(", ".join(f"f{i} string" for i in range(len(texts))))
     def parse(*columns: pd.Series) -> pd.DataFrame:
-        seen: dict[str, str] = {}
+        seen: dict[str, tuple[PhraseParse, str]] = {}
         found: list[list[str]] = [[] for _ in columns]
         for row in zip(*columns, strict=True):
+            first = None
             for text, out in zip(row, found, strict=True):
                 text = text or ""
                 if text not in seen:
-                    if len(seen) > 64:
+                    if len(seen) > 8:
                         seen.clear()
-                    seen[text] = phrase_signature(text, size).astype(">u4").tobytes().hex()
-                out.append(seen[text])
+                    parse = PhraseParse(text.encode("utf-8", "surrogatepass"), first)
+                    seen[text] = parse, parse.signature(size).astype(">u4").tobytes().hex()
+                first = first or seen[text][0]
+                out.append(seen[text][1])
         return pd.DataFrame({f"f{i}": x for i, x in enumerate(found)})
 
     rows = df.select(*kept, parse(*[F.col(c).cast("string") for c in texts]).alias("__found"))
