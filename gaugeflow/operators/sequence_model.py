@@ -57,14 +57,18 @@ def sample_features(
     spans = sorted({min(d, seq_length) for d in TRAILING_DAYS})
     z = {c: (F.col(c) - F.lit(scaler[c][0]).cast("double")) / F.lit(scaler[c][1]) for c in (*inputs, target)}
     rows = series.where(F.col("basin").isNotNull() & F.col("date").isNotNull()).select(
-        "basin", "date", *inputs, target, *[z[c].alias(f"_z_{c}") for c in inputs], z[target].alias("target_z"),
+        "basin", "date", *inputs, target, *[F.when(is_number(c), z[c]).alias(f"_z_{c}") for c in inputs], z[target].alias("target_z"),
     )
     # The halo reaches seq_length days back so the running sums before each window exist.
     tagged = with_halo_buckets(rows, "date", seq_length, bucket_days).repartition("basin", BUCKET)
     flagged = with_validity(tagged, inputs, target, seq_length, require_target=False)
     w = Window.partitionBy("basin", BUCKET).orderBy("date")
     running = flagged.select(
-        "*", *[F.sum(f"_z_{c}").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(f"_s_{c}") for c in inputs]
+        "*",
+        *[
+            F.coalesce(F.sum(f"_z_{c}").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)), F.lit(0.0)).alias(f"_s_{c}")
+            for c in inputs
+        ],
     )
     # Valid samples cover consecutive complete days, so k rows back is k days back.
     means = [

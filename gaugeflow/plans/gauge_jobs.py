@@ -27,7 +27,7 @@ from gaugeflow.operators.lags import daily_mean_lags, lag_column_names, lag_feat
 from gaugeflow.operators.quality import gauge_file_report
 from gaugeflow.sources.gauge import RAW_COLUMNS, clean_levels, parse_gauge_lines, read_landed_gauge_files
 from gaugeflow.sources.tables import qualified, read_source, replace_table, scan_table
-from gaugeflow.workspace import ensure_schema
+from gaugeflow.workspace import cut_lineage, ensure_schema
 
 GAUGE_SCHEMA = "rivers"
 RAW_TABLE = "raw_river_data"
@@ -79,6 +79,15 @@ def build_two_week_table(spark: SparkSession, schema: str = GAUGE_SCHEMA, root:
     return scan_table(spark, schema, TWO_WEEK_TABLE, TWO_WEEK_COLUMNS)
 
 
+def require_distinct_names(places: DataFrame) -> DataFrame:
+    """``place, table_name`` of the given stations; fails if two of them share a feature table's name."""
+    names = places.where(F.col("place").isNotNull()).select("place", feature_table_name("place").alias("table_name"))
+    clash = names.groupBy("table_name").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") > 1).limit(1).collect()
+    if clash:
+        raise ValueError(f"two stations map to feature table {clash[0]['table_name']!r}")
+    return names
+
+
 def split_station_features(spark: SparkSession, schema: str = GAUGE_SCHEMA) -> DataFrame:
     """Give every station with a level its own feature set.
 
@@ -90,12 +99,7 @@ def split_station_features(spark: SparkSession, schema: str = GAUGE_SCHEMA) -> D
     """
     silver = scan_table(spark, schema, SILVER_TABLE, SILVER_COLUMNS)
     two_week = scan_table(spark, schema, TWO_WEEK_TABLE, TWO_WEEK_COLUMNS)
-    places = silver.where(F.col("place").isNotNull()).select("place").distinct()
-    names = places.select("place", feature_table_name("place").alias("table_name"))
-    clashes = names.groupBy("table_name").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") > 1)
-    clash = clashes.limit(1).collect()
-    if clash:
-        raise ValueError(f"two stations map to feature table {clash[0]['table_name']!r}")
+    names = require_distinct_names(silver.select("place").distinct())
     counts = two_week.groupBy("place").agg(F.count(F.lit(1)).alias("n_rows"))
     report = names.join(counts, "place", "left").select(
         "place", "table_name", F.coalesce("n_rows", F.lit(0).cast("long")).alias("n_rows")
@@ -121,11 +125,15 @@ def refresh_gauge_tables(
     lines table, the file listing for a landing folder) so that a later
     incremental refresh can tell which stations changed.
     """
+    # Listed first: a file that lands during the refresh counts as new the next time.
+    listing = cut_lineage(_fingerprints(spark, source))
+    raw = parse_gauge_lines(source) if isinstance(source, DataFrame) else read_landed_gauge_files(spark, source)
+    require_distinct_names(clean_levels(raw).select("place").distinct())
     load_raw_river_data(spark, source, schema, root)
     build_water_level_silver(spark, schema, root)
     build_two_week_table(spark, schema, root)
     report = split_station_features(spark, schema)
-    record_landed_files(source, schema, root, spark)
+    replace_table(listing, schema, FILES_TABLE, root=root)
     return report
 
 
@@ -217,8 +225,6 @@ def levels_as_of(spark: SparkSession, data_dir: str, first=None, last=None) -> D
 
     from gaugeflow.operators.joins import lookup_as_of
 
-    from gaugeflow.workspace import cut_lineage
-
     first = first or dt.date(1995, 1, 1)
     last = last or dt.date(2027, 1, 1)
     # Read by both the requests and the lookup: computed once.
@@ -265,8 +271,6 @@ def station_level_models(spark: SparkSession, data_dir: str, split=None, min_fit
 
     from gaugeflow.operators.ridge import fit_ridge, score_ridge
 
-    from gaugeflow.workspace import cut_lineage
-
     split = split or dt.date(2020, 1, 1)
     # Read by the fit and by the scoring: computed once.
     rows = cut_lineage(two_week_daily_mean(spark, data_dir))
@@ -323,15 +327,10 @@ def _fingerprints(spark: SparkSession, source) -> DataFrame:
     return file_fingerprints(source) if isinstance(source, DataFrame) else listing_fingerprints(spark, source)
 
 
-def record_landed_files(source, schema: str = GAUGE_SCHEMA, root: str | None = None, spark: SparkSession | None = None) -> None:
-    """Remember which files the stored gauge tables were built from."""
-    spark = spark or source.sparkSession
-    replace_table(_fingerprints(spark, source), schema, FILES_TABLE, root=root)
-
-
-def changed_places(spark: SparkSession, source, schema: str = GAUGE_SCHEMA) -> DataFrame:
-    """Stations with a file that was added, removed or altered since the last refresh."""
-    new = _fingerprints(spark, source).alias("n")
+def changed_places(listing: DataFrame, schema: str = GAUGE_SCHEMA) -> DataFrame:
+    """Stations with a file in ``listing`` that was added, removed or altered since the
+    last refresh; NULL for files without a station."""
+    spark, new = listing.sparkSession, listing.alias("n")
     old = spark.table(qualified(schema, FILES_TABLE)).alias("o")
     both = new.join(old, F.col("n.path") == F.col("o.path"), "full")
     differs = (
@@ -349,7 +348,7 @@ def refresh_changed_stations(source, schema: str = GAUGE_SCHEMA, root: str | Non
 
     ``source`` is a ``(path, line_no, text)`` lines table (changes found by
     hashing lines) or a landing root (changes found from the file listing,
-    and only the changed stations' folders are read). Their raw, silver and
+    and only the changed stations' files are read). Their raw, silver and
     two-week partitions are rebuilt from their own rows (lags never cross
     stations) and swapped in with dynamic partition overwrites; other
     stations' partitions are not touched, and reads are pruned to the
@@ -364,35 +363,30 @@ def refresh_changed_stations(source, schema: str = GAUGE_SCHEMA, root: str | Non
     if not spark.catalog.tableExists(qualified(schema, FILES_TABLE)):
         refresh_gauge_tables(spark, source, schema, root)
         return scan_table(spark, schema, TWO_WEEK_TABLE, TWO_WEEK_COLUMNS)
-    changed = [r["place"] for r in changed_places(spark, source, schema).collect()]
+    listing = cut_lineage(_fingerprints(spark, source))  # what is loaded below is what is recorded
+    changed = [r["place"] for r in changed_places(listing, schema).collect()]
     if changed:
         mine = F.col("place").isin([p for p in changed if p is not None])
+        if None in changed:
+            mine = mine | F.col("place").isNull()
         if isinstance(source, DataFrame):
             raw = parse_gauge_lines(source).where(mine)
         else:
-            folders = [f"{source.rstrip('/')}/{p}" for p in changed if p is not None]
-            present = [f for f in folders if _folder_exists(spark, f)]
-            raw = tag_readings(read_gauge_csv(spark, present)) if present else spark.createDataFrame([], RAW_SCHEMA)
+            files = [r["path"] for r in listing.where(mine).select("path").collect()]
+            raw = tag_readings(read_gauge_csv(spark, files)) if files else spark.createDataFrame([], RAW_SCHEMA)
+        # Each step is computed once, for its table and for the stations it still has rows of.
+        raw = cut_lineage(raw)
         overwrite_partitions(raw, schema, RAW_TABLE, ["place"], ["date"])
-        silver = clean_levels(scan_table(spark, schema, RAW_TABLE, RAW_COLUMNS).where(mine))
+        silver = cut_lineage(clean_levels(raw))
         overwrite_partitions(silver, schema, SILVER_TABLE, ["place"], ["date"])
-        fresh = lag_features(scan_table(spark, schema, SILVER_TABLE, SILVER_COLUMNS).where(mine))
+        fresh = cut_lineage(lag_features(silver))
         overwrite_partitions(fresh, schema, TWO_WEEK_TABLE, ["place"], ["date"])
         # A changed station left without rows in a table must not keep its old partition.
         for name, rows in ((RAW_TABLE, raw), (SILVER_TABLE, silver), (TWO_WEEK_TABLE, fresh)):
             kept = {r["place"] for r in rows.select("place").distinct().collect()}
             empty_partitions(spark, schema, name, "place", sorted(p for p in changed if p is not None and p not in kept))
-    record_landed_files(source, schema, root, spark)
+    replace_table(listing, schema, FILES_TABLE, root=root)
     return scan_table(spark, schema, TWO_WEEK_TABLE, TWO_WEEK_COLUMNS)
 
 
 RAW_SCHEMA = "water_level float, cond_at_25_degc float, water_temp_degc float, date date, place string"
-
-
-def _folder_exists(spark: SparkSession, folder: str) -> bool:
-    from pyarrow import fs as pafs
-
-    if "://" not in folder:
-        folder = "file://" + (folder[len("file:"):] if folder.startswith("file:") else folder)
-    filesystem, path = pafs.FileSystem.from_uri(folder)
-    return filesystem.get_file_info(path).type == pafs.FileType.Directory

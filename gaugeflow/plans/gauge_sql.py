@@ -24,15 +24,17 @@ SELECT place, date, water_level FROM ({RAW_RIVER_DATA_SQL}) raw WHERE water_leve
 """
 
 # Fourteen chained inner self-joins, one per earlier calendar day.
-TWO_WEEK_TABLE_SQL = (
-    f"WITH s AS ({WATER_LEVEL_SILVER_SQL})\n"
-    "SELECT r0.place, r0.date, r0.water_level, "
-    + ", ".join(f"r{k}.water_level AS water_level_{k}" for k in range(1, 15))
-    + "\nFROM s r0\n"
-    + "\n".join(
-        f"JOIN s r{k} ON r0.place = r{k}.place AND r0.date = r{k}.date + {k}" for k in range(1, 15)
-    )
+# Each day's levels as a list, the lists of 15 days in a row, and one level picked from each.
+TWO_WEEK_TABLE_SQL = f"""
+WITH days AS (SELECT place, date, list(water_level) AS levels FROM ({WATER_LEVEL_SILVER_SQL}) s GROUP BY place, date),
+fortnights AS (
+  SELECT ending.place, ending.date, list(day.levels ORDER BY day.date DESC) AS back
+  FROM days ending JOIN days day ON day.place = ending.place AND day.date BETWEEN ending.date - 14 AND ending.date
+  GROUP BY ending.place, ending.date HAVING COUNT(*) = 15
 )
+SELECT place, date, pick0.level AS water_level, {", ".join(f"pick{k}.level AS water_level_{k}" for k in range(1, 15))}
+FROM fortnights, {", ".join(f"unnest(back[{k + 1}]) pick{k}(level)" for k in range(15))}
+"""
 
 DAILY_LEVEL_SUMMARY_SQL = f"""
 SELECT place, date, COUNT(*) AS n,
@@ -45,15 +47,16 @@ WHERE place IS NOT NULL AND date IS NOT NULL
 GROUP BY place, date
 """
 
-TWO_WEEK_TABLE_DAILY_MEAN_SQL = (
-    f"WITH d AS (SELECT place, date, mean_level FROM ({DAILY_LEVEL_SUMMARY_SQL}) x WHERE mean_level IS NOT NULL)\n"
-    "SELECT d0.place, d0.date, d0.mean_level AS water_level, "
-    + ", ".join(f"d{k}.mean_level AS water_level_{k}" for k in range(1, 15))
-    + "\nFROM d d0\n"
-    + "\n".join(
-        f"JOIN d d{k} ON d0.place = d{k}.place AND d0.date = d{k}.date + {k}" for k in range(1, 15)
-    )
+TWO_WEEK_TABLE_DAILY_MEAN_SQL = f"""
+WITH days AS (SELECT place, date, mean_level FROM ({DAILY_LEVEL_SUMMARY_SQL}) x WHERE mean_level IS NOT NULL),
+fortnights AS (
+  SELECT ending.place, ending.date, list(day.mean_level ORDER BY day.date DESC) AS back
+  FROM days ending JOIN days day ON day.place = ending.place AND day.date BETWEEN ending.date - 14 AND ending.date
+  GROUP BY ending.place, ending.date HAVING COUNT(*) = 15
 )
+SELECT place, date, back[1] AS water_level, {", ".join(f"back[{k + 1}] AS water_level_{k}" for k in range(1, 15))}
+FROM fortnights
+"""
 
 OFFSET_JOIN_ONE_DAY_SQL = f"""
 WITH s AS ({WATER_LEVEL_SILVER_SQL})

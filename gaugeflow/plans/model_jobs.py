@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import hashlib
 import uuid
 from collections.abc import Mapping
 
@@ -222,24 +223,27 @@ def train_basin_model(spark: SparkSession, data_dir: str, config=None, schema: s
     from gaugeflow.plans.config import RunConfig
     from gaugeflow.sources.runstore import save_run_folder, stored_run_params
 
-    config = config or RunConfig(run_id="sequence_training", epochs=12)
+    config = config or RunConfig(run_id="sequence_training")
     run_dir = f"{shared_root(spark, root)}/runs/{config.run_id}"
     samples_table = f"{schema}.{config.run_id}_samples"
     names = feature_names(config.inputs, config.seq_length)
     listed = _listed_basins(spark, data_dir)
-    # Resume only a run on the same data, from its own generation of checkpoints.
+    # Resume only a run with the same settings and the same data; more epochs continue it.
+    series = basin_jobs.basin_series(spark, data_dir)
+    content = series.agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64(*series.columns)).alias("digest")).first()
+    settings = repr(sorted((k, str(v)) for k, v in vars(config).items() if k != "epochs"))
+    basis = hashlib.sha256(f"{settings} {listed} {content['n']} {content['digest']}".encode()).hexdigest()
     stored_params = stored_run_params(spark, run_dir) or {}
-    generation = stored_params.get("generation") if stored_params.get("source") == data_dir else None
+    generation = stored_params.get("generation") if stored_params.get("basis") == basis else None
     done = _last_checkpoint(spark, f"{run_dir}/checkpoints/{generation}") if generation else None
     if done is None or not spark.catalog.tableExists(samples_table):
         generation = uuid.uuid4().hex
-        series = basin_jobs.basin_series(spark, data_dir)
         scaler_df = fit_scaler(series, (*config.inputs, config.target), config.periods)
         scaler = scaler_values(scaler_df)
         samples = sample_features(series, scaler, config.inputs, config.target, config.seq_length, config.periods)
         # Store the features once: every epoch reads this table instead of recomputing the windows.
         replace_table(samples.where(is_number("target_z")), schema, f"{config.run_id}_samples", partition_by=["period"], root=root)
-        save_run_folder(spark, run_dir, config, scaler_df, None, listed, {"source": data_dir, "generation": generation})
+        save_run_folder(spark, run_dir, config, scaler_df, None, listed, {"basis": basis, "generation": generation})
         done = None
     checkpoints = f"{run_dir}/checkpoints/{generation}"
     stored = spark.table(samples_table)

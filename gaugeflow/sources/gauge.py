@@ -59,8 +59,13 @@ def skip_preamble(spark: SparkSession, path: str, n: int = PREAMBLE_LINES) -> Da
     return read_downloaded_files(spark, path).where(F.col("line_no") > n)
 
 
+def file_path_column() -> F.Column:
+    """The path of the file a row was read from, as it is on disk: Spark reports it URL-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def read_gauge_csv(spark: SparkSession, path, skip: int = 0) -> DataFrame:
-    """Headerless gauge CSV files under ``path`` (a folder or a list of folders),
+    """Headerless gauge CSV files under ``path`` (a folder, or a list of folders or files),
     read by position with the fixed schema.
 
     Returns ``path, date_txt, water_level, cond_at_25_degc, water_temp_degc``.
@@ -78,7 +83,7 @@ def read_gauge_csv(spark: SparkSession, path, skip: int = 0) -> DataFrame:
             .option("pathGlobFilter", "*.csv")
             .csv(path)
         )
-        return rows.select(F.col("_metadata.file_path").alias("path"), *rows.columns)
+        return rows.select(file_path_column().alias("path"), *rows.columns)
     lines = skip_preamble(spark, path, skip).where(is_data_line("text"))
     return lines.select("path", *gauge_fields("text"))
 

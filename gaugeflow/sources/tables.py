@@ -1,19 +1,22 @@
 """Catalog tables: create a schema, replace, append and scan tables.
 
-Tables are Parquet tables in a schema of the session catalog. Writes use
-Spark's own overwrite and append modes, so a task lost half-way is retried
-by Spark and only committed output becomes visible. A replaced table is the
-same whether the job ran once or was stopped and run again.
+Tables are Parquet tables in a schema of the session catalog. A table is
+replaced by writing all of its rows to a new folder under the shared root and
+then pointing the name there. Whatever stops a write leaves the old table as
+it was, nothing stands in the way of the next run, and two sessions that share
+a warehouse never write to one folder. Folders of earlier versions stay until
+the storage's own retention removes them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.workspace import cut_lineage, ensure_schema
+from gaugeflow.workspace import cut_lineage, ensure_schema, shared_root
 
 
 def qualified(schema: str, name: str) -> str:
@@ -48,13 +51,22 @@ def replace_table(
     writer = writer_df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(qualified(schema, name))
-    return qualified(schema, name)
+    table = qualified(schema, name)
+    folder = f"{shared_root(spark, root)}/tables/{schema}/{name}/{uuid.uuid4().hex}"
+    writer.save(folder)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")  # only the name: the rows lie in folders of their own
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in writer_df.schema.fields)
+    parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE {table} ({fields}) USING parquet{parts} LOCATION '{folder}'")
+    if partition_by:
+        spark.catalog.recoverPartitions(table)
+    return table
 
 
 def append_table(df: DataFrame, schema: str, name: str, root: str | None = None) -> str:
     """Append ``df`` to ``schema.name``, creating it on first use; duplicates are kept."""
-    ensure_schema(df.sparkSession, schema, root)
+    if not table_exists(df.sparkSession, schema, name):
+        return replace_table(df, schema, name, root=root)
     df.write.mode("append").format("parquet").saveAsTable(qualified(schema, name))
     return qualified(schema, name)
 

@@ -6,8 +6,9 @@ across micro-batches and restarts (the seen keys live in the checkpointed
 state store; a large deployment should use the RocksDB state store). The
 deduplicated rows feed a streaming aggregation of additive sums per run,
 basin and time step; each micro-batch's updated groups are merged by key
-into a table, so replaying a batch leaves the table unchanged. Scores are
-read off that table: the groups at each run's largest time step give
+into a table, so replaying a batch leaves the table unchanged. Means and variances
+are kept as such, not as sums of squares, so large steady flows lose no
+digits. Scores are read off that table: the groups at each run's largest time step give
 ``n``, MSE and NSE exactly as the batch metrics define them.
 """
 
@@ -20,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gaugeflow.functions.util import is_number
 from gaugeflow.operators.metrics import RESULT_KEY
 from gaugeflow.sources.tables import merge_by_key, qualified
+from gaugeflow.streaming.gauge_stream import ANY_AGE
 
 RESULTS_SCHEMA = (
     "run_id string, epoch int, period string, basin string, freq string, date date, "
@@ -37,11 +39,8 @@ def result_sums(results: DataFrame, period: str = "test") -> DataFrame:
     return rows.groupBy("run_id", "basin", "time_step").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count(o).alias("n"),
-        F.sum(o).alias("sum_o"),
-        F.sum(o * o).alias("sum_o2"),
-        F.sum(e * e).alias("sse"),
-        F.min(o).alias("min_o"),
-        F.max(o).alias("max_o"),
+        F.var_pop(o).alias("variance"),
+        F.avg(e * e).alias("mse"),
     )
 
 
@@ -49,20 +48,15 @@ def scores_from_sums(sums: DataFrame) -> DataFrame:
     """``run_id, basin, n, mse, nse`` at each run's largest time step (basins with pairs)."""
     last = sums.where(F.col("n_rows") > 0).groupBy("run_id").agg(F.max("time_step").alias("_last"))
     at_last = sums.join(last, "run_id").where((F.col("time_step") == F.col("_last")) & (F.col("n") > 0))
-    n = F.col("n").cast("double")
-    mean = F.col("sum_o") / n
-    var = F.when(F.col("min_o") == F.col("max_o"), F.lit(0.0)).otherwise(F.col("sum_o2") / n - mean * mean)
-    mse = F.col("sse") / n
-    return at_last.select(
-        "run_id", "basin", F.col("n").cast("long"), mse.alias("mse"), (F.lit(1.0) - F.try_divide(mse, var)).alias("nse")
-    )
+    nse = F.lit(1.0) - F.try_divide("mse", "variance")
+    return at_last.select("run_id", "basin", F.col("n").cast("long"), "mse", nse.alias("nse"))
 
 
 def start_run_metrics(
     spark: SparkSession, source: str, checkpoint: str, schema: str = "runs_stream", available_now: bool = True
 ) -> StreamingQuery:
     """Stream result files under ``source`` into per-group sums in ``schema``."""
-    results = spark.readStream.schema(RESULTS_SCHEMA).option("recursiveFileLookup", True).parquet(source)
+    results = spark.readStream.schema(RESULTS_SCHEMA).option("recursiveFileLookup", True).option("maxFileAge", ANY_AGE).parquet(source)
     sums = result_sums(results)
 
     def merge(batch: DataFrame, batch_id: int) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from gaugeflow.plans import gauge_jobs
@@ -93,3 +94,65 @@ def test_incremental_refresh_from_landing_folder(spark, tmp_path):
     want = spark.table("t_full_files.water_level_two_week_silver").select(*again.columns)
     assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0 and want.count() > 0
     assert spark.table("t_incr_files.water_level_two_week_silver").where("place = 'b'").inputFiles() == untouched
+
+
+def test_replace_after_a_stopped_first_write(spark):
+    from pathlib import Path
+
+    # A write that stopped before its first commit leaves files where a managed table would go.
+    folder = Path(spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")) / "t_first.db" / "m" / "_temporary" / "0"
+    folder.mkdir(parents=True)
+    replace_table(spark.range(3), "t_first", "m")
+    assert spark.table("t_first.m").count() == 3
+
+
+def test_stopped_overwrite_keeps_the_old_rows(spark):
+    replace_table(spark.range(5).withColumn("p", F.col("id") % 2), "t_keep", "m", partition_by=["p"])
+    broken = spark.range(9).select(F.when(F.col("id") > 7, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        replace_table(broken.withColumn("p", F.col("id") % 2), "t_keep", "m", partition_by=["p"])
+    assert sorted(r["id"] for r in spark.table("t_keep.m").collect()) == [0, 1, 2, 3, 4]
+
+
+def test_sessions_with_one_warehouse_do_not_meet(spark):
+    from gaugeflow.sources.tables import append_table
+
+    replace_table(spark.range(2), "t_shared", "m")
+    mine = spark.table("t_shared.m").inputFiles()
+    spark.sql("DROP TABLE t_shared.m")  # another session's catalog does not know the name
+    append_table(spark.range(3), "t_shared", "m")
+    append_table(spark.range(3), "t_shared", "m")
+    assert spark.table("t_shared.m").count() == 6
+    assert not set(mine) & set(spark.table("t_shared.m").inputFiles())
+
+
+def test_file_that_lands_during_a_refresh_is_loaded_next_time(spark, tmp_path, monkeypatch):
+    def land(station, name, level):
+        folder = tmp_path / "landing" / station
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("".join(f"09:00 {d:02d}/01/2020,{level},1,2\n" for d in range(1, 20)))
+
+    land("a", "1.csv", 1.5)
+    root = str(tmp_path / "landing")
+    gauge_jobs.refresh_gauge_tables(spark, root, "t_mid")
+    land("b c+d", "2.csv", 3.5)
+    land("", "without_station.csv", 2.5)
+    build = gauge_jobs.lag_features
+
+    def slow(silver):
+        land("late", "3.csv", 4.5)
+        return build(silver)
+
+    monkeypatch.setattr(gauge_jobs, "lag_features", slow)
+    gauge_jobs.refresh_changed_stations(root, "t_mid", spark=spark)
+    monkeypatch.undo()
+    got = gauge_jobs.refresh_changed_stations(root, "t_mid", spark=spark)
+    want = {"a": 5, "landing": 5, "b c+d": 5, "late": 5}
+    assert {r["place"]: r["count"] for r in got.groupBy("place").count().collect()} == want
+
+
+def test_stations_with_one_feature_name_stop_the_refresh_before_any_write(spark):
+    lines = _lines(spark, {"landing/a-b/1.csv": [1, 2], "landing/a.b/2.csv": [1, 2]})
+    with pytest.raises(ValueError, match="two stations"):
+        gauge_jobs.refresh_gauge_tables(spark, lines, "t_clash")
+    assert not spark.catalog.databaseExists("t_clash") or not spark.catalog.listTables("t_clash")
