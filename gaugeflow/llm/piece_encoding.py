@@ -127,7 +127,7 @@ class PieceModel:
                 split.append([words[0], *[w[1:] for w in words[1:]]])
             else:
                 split.append(text.split(" "))
-        self._learn({w for words in split for w in words})
+        self._learn(set().union(*split))
         ids, ends = [], []
         for words, (text, source) in zip(split, normal, strict=True):
             row = np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
@@ -185,7 +185,7 @@ def decode_pieces(encoded: DataFrame, model: bytes, ids: str = "ids", decoded: s
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 rows = batch.slice(at, 256)
-                texts = [decode(x.values.to_pylist()) if x.is_valid else None for x in rows.column(place)]
+                texts = [decode(x.values.to_numpy().tolist()) if x.is_valid else None for x in rows.column(place)]
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], names=[*rows.schema.names, decoded])
 
     return encoded.mapInArrow(run, schema)
