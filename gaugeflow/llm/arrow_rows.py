@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text handled at once inside a task, in bytes: bounds the working arrays of long documents.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def sliced(batch: pa.RecordBatch, lengths: np.ndarray, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

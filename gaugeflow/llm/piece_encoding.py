@@ -26,7 +26,7 @@ from gaugeflow.llm.arrow_rows import record_batch, text_slices
 
 _SPACE = "▁"  # how pieces write a space
 #: Words a task remembers.
-_WORDS = 400_000
+_WORDS = 200_000
 #: A word with the spaces before it; the last one also takes those behind it.
 _WORD = re.compile(r" *[^ ]+(?: +\Z)?")
 
