@@ -100,3 +100,46 @@ def score_ridge(rows: DataFrame, models: DataFrame, keys: Sequence[str], feature
         *keys, "lambda", "n_test", F.sqrt("_mse").alias("rmse"),
         (F.lit(1.0) - F.try_divide(F.col("_mse"), F.col("_var"))).alias("nse"),
     )
+
+
+def fit_ridge_without_own(
+    rows: DataFrame, groups: DataFrame, key: str, features: Sequence[str], target: str, penalty: float
+) -> DataFrame:
+    """``key, n_fit, coef`` for every group of ``groups``: the model of all rows but the group's own.
+
+    Sums over a group are taken from the sums over everything, so ``rows``
+    is aggregated once, not once per group. Values are centred on their
+    overall means first, which keeps the differences exact enough. ``coef``
+    is NULL where no other group has rows.
+    """
+    names = [*features, target]
+    k = len(features)
+    centre = rows.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in names]).first()  # one number a column
+    means = [float(centre[c] or 0.0) for c in names]
+    x = [F.col(c).cast("double") - F.lit(m) for c, m in zip(names, means, strict=True)]
+    sums = {"n": F.count(F.lit(1)).cast("double")}
+    sums |= {f"s_{i}": F.sum(x[i]) for i in range(k + 1)}
+    sums |= {f"p_{i}_{j}": F.sum(x[i] * x[j]) for i in range(k + 1) for j in range(i, k + 1)}
+    own = rows.groupBy(key).agg(*[v.alias(c) for c, v in sums.items()])
+    whole = own.agg(*[F.coalesce(F.sum(c), F.lit(0.0)).alias(f"all_{c}") for c in sums])
+    others = groups.join(own, key, "left").join(F.broadcast(whole))  # one row
+    others = others.select(key, *[(F.col(f"all_{c}") - F.coalesce(c, F.lit(0.0))).alias(c) for c in sums])
+
+    def solve(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
+        import numpy as np
+
+        for batch in batches:
+            out = []
+            for rec in batch.to_dict("records"):
+                n, coef = round(rec["n"]), None
+                if n:
+                    s = np.array([rec[f"s_{i}"] for i in range(k + 1)])
+                    p = np.array([[rec[f"p_{min(i, j)}_{max(i, j)}"] for j in range(k + 1)] for i in range(k + 1)])
+                    p -= np.outer(s, s) / n
+                    b = np.linalg.solve(p[:k, :k] + penalty * np.eye(k), p[:k, k])
+                    mean = np.array(means) + s / n
+                    coef = [float(mean[k] - mean[:k] @ b), *b.tolist()]
+                out.append((rec[key], n, coef))
+            yield pd.DataFrame(out, columns=[key, "n_fit", "coef"])
+
+    return others.mapInPandas(solve, f"`{key}` {others.schema[key].dataType.simpleString()}, n_fit long, coef array<double>")

@@ -106,8 +106,9 @@ def build_sequences(
     tagged = _windowed(series, seq_length, bucket_days)
     xs = list(value_inputs) if value_inputs is not None else list(inputs)
     y = value_target or target
-    day = F.struct(F.col("date").alias("d"), F.array(*[F.col(c).cast("double") for c in xs]).alias("x"))
-    tday = F.struct(F.col("date").alias("d"), F.col(y).cast("double").alias("y"))
+    # The windows run by date over one row a day, so their lists are in order.
+    day = F.array(*[F.col(c).cast("double") for c in xs])
+    tday = F.struct(F.col(y).cast("double").alias("y"))  # a list leaves out bare NULLs
     hist = F.collect_list(day).over(day_range_window(["basin"], "date", seq_length - 1))
     last = F.collect_list(tday).over(day_range_window(["basin"], "date", predict_last_n - 1))
     flagged = with_validity(tagged, inputs, target, seq_length, require_target)
@@ -117,8 +118,8 @@ def build_sequences(
         "basin",
         "date",
         period_label("date", periods).alias("period"),
-        F.transform(F.array_sort("_hist"), lambda s: s["x"]).alias("inputs"),
-        F.transform(F.array_sort("_last"), lambda s: s["y"]).alias("targets"),
+        F.col("_hist").alias("inputs"),
+        F.transform("_last", lambda s: s["y"]).alias("targets"),
     )
 
 

@@ -24,7 +24,7 @@ from gaugeflow.operators.series import (
 from gaugeflow.plans.config import RunConfig
 from gaugeflow.sources import basins as basin_sources
 from gaugeflow.sources.tables import read_source, replace_table, scan_table
-from gaugeflow.workspace import shared_root
+from gaugeflow.workspace import cut_lineage, shared_root
 
 BASIN_SCHEMA = "basins"
 
@@ -75,7 +75,9 @@ def stored_basin_series(
     spark: SparkSession, data_dir: str, schema: str = BASIN_SCHEMA, root: str | None = None
 ) -> DataFrame:
     """Build the series and store it as ``basin_series`` partitioned by basin."""
-    replace_table(basin_series(spark, data_dir), schema, "basin_series", partition_by=["basin"], cluster_by=["date"], root=root)
+    # One task writes a decade of a basin: few files a folder, however many tasks there are.
+    series = basin_series(spark, data_dir).repartition("basin", F.floor(F.year("date") / 10))
+    replace_table(series, schema, "basin_series", partition_by=["basin"], cluster_by=["date"], root=root)
     return scan_table(spark, schema, "basin_series", SERIES_COLUMNS)
 
 
@@ -180,7 +182,10 @@ def scaled_samples(series: DataFrame, scaler, config: RunConfig, require_target:
 
 def training_batches(spark: SparkSession, data_dir: str, shards: int = 4, seed: int = 42, batch_size: int = 256) -> DataFrame:
     """Training samples placed in repeatable shards and mini-batches."""
-    samples = training_samples(spark, data_dir, write=False).where(F.col("period") == "train")
+    config = RunConfig(seq_length=30)
+    days = valid_samples(basin_series(spark, data_dir), config.inputs, config.target, config.seq_length, periods=config.periods)
+    # Read by the counts and by the numbering: computed once.
+    samples = cut_lineage(days.where(F.col("period") == "train").select("basin", "date"))
     return assign_batches(samples, shards, seed, batch_size)
 
 
@@ -233,8 +238,6 @@ def run_config_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     from gaugeflow.operators.ridge import fit_ridge, score_ridge
     from gaugeflow.operators.series import SERIES_INPUTS, filter_period
 
-    from gaugeflow.workspace import cut_lineage
-
     # Read by the fit and by the scoring: computed once.
     feats = cut_lineage(weekly_mean_features(basin_series(spark, data_dir)).where(is_number("qobs")))
     names = [f"{c}_mean7" for c in SERIES_INPUTS]
@@ -245,3 +248,31 @@ def run_config_grid(spark: SparkSession, data_dir: str) -> DataFrame:
         "basin", "lambda", "n_fit", F.coalesce("n_test", F.lit(0).cast("long")).alias("n_test"),
         F.col("nse").alias("nse_test"),
     )
+
+
+def unseen_basin_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NSE of one shared weather-to-discharge model in basins that it never saw.
+
+    For every basin, a ridge regression of discharge on weekly-mean weather is
+    fitted on the training days of all other basins and predicts the basin's
+    own test days, negative flows clipped to 0. Returns ``basin, n_fit,
+    n_test, nse_test`` for each basin of the series.
+    """
+    from gaugeflow.functions.util import is_number
+    from gaugeflow.operators.ridge import fit_ridge_without_own, ridge_prediction
+    from gaugeflow.operators.series import SERIES_INPUTS, filter_period
+
+    series = basin_series(spark, data_dir)
+    # Read by the fit and by the scoring: computed once.
+    days = cut_lineage(weekly_mean_features(series).where(is_number("qobs")))
+    names = [f"{c}_mean7" for c in SERIES_INPUTS]
+    basins = series.select("basin").distinct()
+    models = fit_ridge_without_own(filter_period(days, "train"), basins, "basin", names, "qobs", 1.0)
+    tested = filter_period(days, "test").join(models, "basin")
+    error = F.greatest(ridge_prediction(F.col("coef"), names), F.lit(0.0)) - F.col("qobs")
+    scores = tested.groupBy("basin").agg(
+        F.count(F.lit(1)).alias("n_test"),
+        (F.lit(1.0) - F.try_divide(F.avg(error * error), F.var_pop("qobs"))).alias("nse_test"),
+    )
+    out = models.join(scores, "basin", "left")
+    return out.select("basin", "n_fit", F.coalesce("n_test", F.lit(0).cast("long")).alias("n_test"), "nse_test")

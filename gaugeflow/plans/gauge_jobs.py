@@ -26,6 +26,7 @@ from gaugeflow.operators.daily import daily_level_summary
 from gaugeflow.operators.lags import daily_mean_lags, lag_column_names, lag_features, offset_join
 from gaugeflow.operators.quality import gauge_file_report
 from gaugeflow.sources.gauge import RAW_COLUMNS, clean_levels, parse_gauge_lines, read_landed_gauge_files
+from gaugeflow.sources.landing import fetch_manifest
 from gaugeflow.sources.tables import qualified, read_source, replace_table, scan_table
 from gaugeflow.workspace import cut_lineage, ensure_schema
 
@@ -137,6 +138,20 @@ def refresh_gauge_tables(
     return report
 
 
+def refresh_from_manifest(
+    manifest: DataFrame, landing_root: str, schema: str = GAUGE_SCHEMA, root: str | None = None
+) -> DataFrame:
+    """Fetch every station file of ``site_id, place, url``, land it and rebuild all gauge tables from what landed.
+
+    The outcome of each fetch is stored as ``gauge_fetch_report``; failed ones
+    do not stop the others. Returns the two-week table.
+    """
+    spark = manifest.sparkSession
+    replace_table(fetch_manifest(manifest, landing_root), schema, "gauge_fetch_report", root=root)
+    refresh_gauge_tables(spark, landing_root, schema, root)
+    return scan_table(spark, schema, TWO_WEEK_TABLE, TWO_WEEK_COLUMNS)
+
+
 def table_row_counts(spark: SparkSession, schema: str = GAUGE_SCHEMA) -> DataFrame:
     """``table_name, place, n_rows`` of the three stored gauge tables."""
     parts = []

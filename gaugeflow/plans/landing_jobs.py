@@ -18,9 +18,9 @@ from gaugeflow.sources.tables import read_source, replace_table, scan_table
 LANDING_SCHEMA = "landing"
 
 
-def archive_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every member of every delivered archive."""
-    return arch.expand_archives(read_source(spark, data_dir, "archives"))
+def archive_members(spark: SparkSession, data_dir: str, contents: bool = True) -> DataFrame:
+    """Every member of every delivered archive, with or without its contents."""
+    return arch.expand_archives(read_source(spark, data_dir, "archives"), contents=contents)
 
 
 def publish_archives(
@@ -75,12 +75,12 @@ def published_members(spark: SparkSession, data_dir: str, schema: str = LANDING_
 
 def landed_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and bytes landed from the archives, per top-level folder."""
-    return arch.file_inventory(archive_members(spark, data_dir))
+    return arch.file_inventory(archive_members(spark, data_dir, contents=False))
 
 
 def forcing_files(spark: SparkSession, data_dir: str, product: str = "daymet") -> DataFrame:
     """The first ten landed paths, in path order, that mention a forcing product."""
-    return arch.find_files(archive_members(spark, data_dir), product, 10)
+    return arch.find_files(archive_members(spark, data_dir, contents=False), product, 10)
 
 
 def archive_forcings(spark: SparkSession, data_dir: str) -> DataFrame:

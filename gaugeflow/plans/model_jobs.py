@@ -16,6 +16,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.operators.lags import daily_mean_lags, lag_column_names
+from gaugeflow.operators.level_forecast import fit_lag_models, forecast_errors, forecast_rows
 from gaugeflow.operators.models import (
     date_line_model,
     fit_date_lines,
@@ -28,7 +30,7 @@ from gaugeflow.operators.models import (
 )
 from gaugeflow.plans import basin_jobs, gauge_jobs
 from gaugeflow.sources.tables import replace_table, scan_table
-from gaugeflow.workspace import shared_root
+from gaugeflow.workspace import cut_lineage, shared_root
 
 MODEL_SCHEMA = "models"
 FORECAST_START = dt.date(2027, 1, 1)
@@ -111,6 +113,36 @@ def forecast_all_stations(
     return scan_table(spark, schema, "station_predictions", ["place", "date", "predictions"])
 
 
+def forecast_levels_from_history(
+    spark: SparkSession, data_dir: str, issued: str = "2026-12-31", schema: str = MODEL_SCHEMA, root: str | None = None
+) -> DataFrame:
+    """The next fourteen daily levels of every station, from a model of its own lag table.
+
+    Only days up to ``issued`` (year-month-day text) count. The models are
+    stored as ``level_models`` and the forecasts as ``level_predictions``.
+    """
+    last = F.lit(dt.datetime.strptime(issued, "%Y-%m-%d").date())
+    # Read by the fit and for each station's latest row: computed once.
+    lags = cut_lineage(gauge_jobs.two_week_daily_mean(spark, data_dir).where(F.col("date") <= last))
+    replace_table(fit_lag_models(lags), schema, "level_models", root=root)
+    latest = lags.groupBy("place").agg(F.max(F.struct("date", *lag_column_names())).alias("row")).select("place", "row.*")
+    ahead = forecast_rows(latest, scan_table(spark, schema, "level_models"))
+    columns = ["place", "from_date", "horizon", "date", "predictions"]
+    replace_table(ahead.select(*columns), schema, "level_predictions", root=root)
+    return scan_table(spark, schema, "level_predictions", columns)
+
+
+def backtest_level_forecast(spark: SparkSession, data_dir: str, split: dt.date = dt.date(2020, 1, 1)) -> DataFrame:
+    """Errors of the fourteen-day level forecast by station and horizon.
+
+    Models are fitted on days before ``split``; every later day issues a forecast.
+    """
+    daily = cut_lineage(gauge_jobs.daily_levels(spark, data_dir))
+    lags = cut_lineage(daily_mean_lags(daily))
+    models = fit_lag_models(lags.where(F.col("date") < F.lit(split)))
+    return forecast_errors(forecast_rows(lags.where(F.col("date") >= F.lit(split)), models), daily)
+
+
 def score_series_with_linear_model(
     spark: SparkSession, data_dir: str, coefficients: Mapping[str, float], intercept: float, root: str | None = None
 ) -> DataFrame:
@@ -302,7 +334,7 @@ def _last_checkpoint(spark: SparkSession, checkpoints: str):
     from pyarrow import fs as pafs
 
     target = checkpoints if "://" in checkpoints else "file://" + (checkpoints[5:] if checkpoints.startswith("file:") else checkpoints)
-    filesystem, path = pafs.FileSystem.from_uri(target)
+    filesystem, path = pafs.FileSystem.from_uri(target.replace("s3a://", "s3://", 1))
     if filesystem.get_file_info(path).type != pafs.FileType.Directory:
         return None
     rows = (

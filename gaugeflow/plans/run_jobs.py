@@ -18,6 +18,7 @@ from gaugeflow.operators.samples import sample_basins
 from gaugeflow.operators.series import filter_period
 from gaugeflow.plans import basin_jobs
 from gaugeflow.sources.tables import read_source, replace_table, scan_table
+from gaugeflow.workspace import cut_lineage
 
 RUN_SCHEMA = "runs"
 SHOWCASE_BASIN = "00000017"
@@ -64,7 +65,8 @@ def peak_timing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_metrics(spark: SparkSession, data_dir: str, schema: str = RUN_SCHEMA, root: str | None = None) -> DataFrame:
     """Every score as long rows, stored as ``run_metrics`` partitioned by run."""
-    long = metrics.all_metrics(test_pairs(spark, data_dir))
+    # A run has twelve rows a basin: one task writes them as one file.
+    long = metrics.all_metrics(test_pairs(spark, data_dir)).repartition("run_id")
     replace_table(long, schema, "run_metrics", partition_by=["run_id"], cluster_by=["basin"], root=root)
     return scan_table(spark, schema, "run_metrics", ["run_id", "basin", "metric", "value"])
 
@@ -125,3 +127,8 @@ def validation_basins(spark: SparkSession, data_dir: str, n: int = 1) -> DataFra
     """``n`` validation basins per run, chosen repeatably from the run's seed."""
     r = runs(spark, data_dir).select("run_id", "basin_list", F.col("params")["seed"].alias("seed"))
     return sample_basins(r, n)
+
+
+def ensemble_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-period skill of the mean of all runs' simulations, beside that of single runs."""
+    return metrics.ensemble_scores(cut_lineage(test_pairs(spark, data_dir)))  # read once for runs, once for days

@@ -179,3 +179,12 @@ RUN_SETTINGS_SQL = (
     )
     + " AS valid FROM runs"
 )
+
+ENSEMBLE_SKILL_SQL = f"""
+WITH days AS (SELECT basin, date, AVG(s) AS s, MAX(o) AS o FROM ({TEST_PAIRS_SQL}) p GROUP BY basin, date),
+     single AS (SELECT basin, COUNT(*) AS n_runs, median(nse) AS median_nse_single, MAX(nse) AS best_nse_single
+                FROM ({MOMENT_SCORES_SQL}) m GROUP BY basin)
+SELECT basin, n_runs, n_days, nse_ensemble, median_nse_single, best_nse_single
+FROM single JOIN (SELECT basin, COUNT(*) AS n_days, 1 - AVG((s - o) * (s - o)) / NULLIF(var_pop(o), 0) AS nse_ensemble
+                  FROM days GROUP BY basin) e USING (basin)
+"""

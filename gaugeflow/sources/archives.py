@@ -34,11 +34,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").option("recursiveFileLookup", True).load(path)
 
 
-def expand_archives(archives: DataFrame, members_per_batch: int = MEMBERS_PER_BATCH) -> DataFrame:
+def expand_archives(archives: DataFrame, members_per_batch: int = MEMBERS_PER_BATCH, contents: bool = True) -> DataFrame:
     """One row per member of every zip: ``archive, member, size, is_dir, content``.
 
     ``size`` is the uncompressed length. Archives are spread one per task
-    before unpacking.
+    before unpacking. Without ``contents`` only the archives' directories
+    are read, nothing is decompressed and ``content`` is NULL.
     """
     per_batch = int(members_per_batch)
 
@@ -58,7 +59,7 @@ def expand_archives(archives: DataFrame, members_per_batch: int = MEMBERS_PER_BA
                                 "member": info.filename,
                                 "size": int(info.file_size),
                                 "is_dir": is_dir,
-                                "content": b"" if is_dir else zf.read(info),
+                                "content": (b"" if is_dir else zf.read(info)) if contents else None,
                             }
                         )
                         if len(rows) >= per_batch:
@@ -235,7 +236,7 @@ def expand_archive_files(spark: SparkSession, path: str, partitions: int | None
         for batch in batches:
             rows = []
             for archive in batch["path"]:
-                filesystem, inner = pafs.FileSystem.from_uri(archive)
+                filesystem, inner = pafs.FileSystem.from_uri(archive.replace("s3a://", "s3://", 1))
                 with filesystem.open_input_file(inner) as handle, zipfile.ZipFile(handle) as zf:
                     for i, info in enumerate(zf.infolist()):
                         rows.append((archive, info.filename, int(info.file_size), info.is_dir(), i))
@@ -252,7 +253,7 @@ def expand_archive_files(spark: SparkSession, path: str, partitions: int | None
                 rows = []
                 for archive, member, size, is_dir, idx in batch.itertuples(index=False, name=None):
                     if archive not in opened:
-                        filesystem, inner = pafs.FileSystem.from_uri(archive)
+                        filesystem, inner = pafs.FileSystem.from_uri(archive.replace("s3a://", "s3://", 1))
                         handle = filesystem.open_input_file(inner)
                         opened[archive] = (handle, zipfile.ZipFile(handle))
                     zf = opened[archive][1]

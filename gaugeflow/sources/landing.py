@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.text import landing_path, place_slug
@@ -70,7 +70,7 @@ def fetch_manifest(
                             body = resp.read()
                     kept = body.splitlines(keepends=True)[skip:]
                     target = rec.target_path
-                    filesystem, path = pafs.FileSystem.from_uri(target if "://" in target else os.path.abspath(target))
+                    filesystem, path = pafs.FileSystem.from_uri(target.replace("s3a://", "s3://", 1) if "://" in target else os.path.abspath(target))
                     folder = path.rsplit("/", 1)[0]
                     filesystem.create_dir(folder, recursive=True)
                     temp = f"{folder}/.{uuid.uuid4().hex}.part"
@@ -112,7 +112,7 @@ def fetch_urls(urls: DataFrame, landing_root: str, timeout_s: float = 600.0) ->
             for url, target in zip(batch["url"], batch["path"], strict=True):
                 status, size, error = "landed", None, None
                 try:
-                    filesystem, path = pafs.FileSystem.from_uri(target if "://" in target else os.path.abspath(target))
+                    filesystem, path = pafs.FileSystem.from_uri(target.replace("s3a://", "s3://", 1) if "://" in target else os.path.abspath(target))
                     folder = path.rsplit("/", 1)[0]
                     filesystem.create_dir(folder, recursive=True)
                     temp = f"{folder}/.{uuid.uuid4().hex}.part"
@@ -128,16 +128,36 @@ def fetch_urls(urls: DataFrame, landing_root: str, timeout_s: float = 600.0) ->
     return rows.repartition(F.col("url")).mapInPandas(fetch, "url string, path string, status string, bytes long, error string")
 
 
-def landing_inventory(spark, root: str) -> DataFrame:
-    """``folder, files, bytes`` of everything landed under ``root``, by top-level folder.
+def landing_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """``place, files, bytes`` of every station folder directly under ``root`` that holds a file.
 
-    Reads the binary-file listing with only ``path`` and ``length`` selected,
-    so no file contents are read. The listing skips empty files and names
-    starting with ``_`` or ``.``, as Spark's file sources do.
+    Taken from the file listing alone: every file counts, at any depth, empty
+    and hidden ones included. The folders are listed in tasks, side by side.
     """
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root).select("path", "length")
-    base = root.rstrip("/").split("://")[-1].lstrip("/")
-    rest = F.regexp_extract("path", "^(?:[a-z]+:)?/*" + base.replace(".", r"\.") + r"/(.*)$", 1)
-    return listing.groupBy(F.substring_index(rest, "/", 1).alias("folder")).agg(
-        F.count(F.lit(1)).alias("files"), F.sum("length").cast("long").alias("bytes")
-    )
+
+    def opened(folder: str):
+        import os
+
+        from pyarrow import fs as pafs
+
+        folder = folder.removeprefix("file:") if not folder.startswith("file://") else folder
+        return pafs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1) if "://" in folder else os.path.abspath(folder))
+
+    def count(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
+        from pyarrow import fs as pafs
+
+        filesystem, base = opened(root)
+        for batch in batches:
+            rows = []
+            for place in batch["place"]:
+                found = filesystem.get_file_info(pafs.FileSelector(f"{base}/{place}", recursive=True))
+                sizes = [f.size for f in found if f.type == pafs.FileType.File]
+                if sizes:
+                    rows.append((place, len(sizes), sum(sizes)))
+            yield pd.DataFrame(rows, columns=["place", "files", "bytes"])
+
+    from pyarrow import fs as pafs
+
+    filesystem, base = opened(root)
+    folders = [(f.base_name,) for f in filesystem.get_file_info(pafs.FileSelector(base)) if f.type == pafs.FileType.Directory]
+    return spark.createDataFrame(folders, "place string").mapInPandas(count, "place string, files long, bytes long")

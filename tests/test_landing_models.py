@@ -174,5 +174,5 @@ def test_landing_inventory_by_folder(spark, tmp_path):
         (tmp_path / "land" / folder / "deep").mkdir(parents=True)
         for i, n in enumerate(sizes):
             (tmp_path / "land" / folder / "deep" / f"f{i}.txt").write_bytes(b"x" * n)
-    got = {r["folder"]: (r["files"], r["bytes"]) for r in landing_inventory(spark, str(tmp_path / "land")).collect()}
+    got = {r["place"]: (r["files"], r["bytes"]) for r in landing_inventory(spark, str(tmp_path / "land")).collect()}
     assert got == {"alpha": (2, 8), "beta": (1, 7)}
