@@ -37,9 +37,15 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    first = near_duplicate_documents(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of every near-duplicate group.
+
+    Rows that share an id, or have none, stay once for each different text.
+    """
+    found = near_duplicate_documents(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    first = found.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n"))
+    kept = docs.select(F.struct(*docs.columns).alias("row")).join(first, F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+    repeated = kept.where("n > 1").select("row.*").dropDuplicates(["doc_id", "text"])
+    return kept.where("n = 1").select("row.*").unionByName(repeated)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
