@@ -15,6 +15,7 @@ from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -86,14 +87,15 @@ def add_fingerprints(df: DataFrame, texts: Mapping[str, str], size: int = SIGNAT
     """
     kept = [c for c in df.columns if c not in texts and c not in texts.values()]
 
-    @F.pandas_udf(", ".join(f"f{i} string" for i in range(len(texts))))
-    def parse(*columns: pd.Series) -> pd.DataFrame:
+    # Arrow hands out the texts one by one: long batches are never held as Python strings.
+    @F.arrow_udf(", ".join(f"f{i} string" for i in range(len(texts))))
+    def parse(*columns: pa.Array) -> pa.Array:
         seen: dict[str, tuple[PhraseParse, str]] = {}
         found: list[list[str]] = [[] for _ in columns]
         for row in zip(*columns, strict=True):
             first = None
             for text, out in zip(row, found, strict=True):
-                text = text or ""
+                text = text.as_py() or ""
                 if text not in seen:
                     if len(seen) > 8:
                         seen.clear()
@@ -101,7 +103,7 @@ def add_fingerprints(df: DataFrame, texts: Mapping[str, str], size: int = SIGNAT
                     seen[text] = parse, parse.signature(size).astype(">u4").tobytes().hex()
                 first = first or seen[text][0]
                 out.append(seen[text][1])
-        return pd.DataFrame({f"f{i}": x for i, x in enumerate(found)})
+        return pa.StructArray.from_arrays([pa.array(x, pa.string()) for x in found], [f"f{i}" for i in range(len(found))])
 
     rows = df.select(*kept, parse(*[F.col(c).cast("string") for c in texts]).alias("__found"))
     return rows.select(*kept, *[F.col(f"__found.f{i}").alias(name) for i, name in enumerate(texts.values())])
