@@ -14,11 +14,9 @@ from collections.abc import Mapping
 from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from gaugeflow.llm.substring_hashes import SubstringHashes, shared_start
 
@@ -109,11 +107,13 @@ def add_fingerprints(df: DataFrame, texts: Mapping[str, str], size: int = SIGNAT
     return rows.select(*kept, *[F.col(f"__found.f{i}").alias(name) for i, name in enumerate(texts.values())])
 
 
-@F.pandas_udf(DoubleType())
-def fingerprint_likeness(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Likeness, 0 to 1, of two fingerprint columns."""
+def fingerprint_likeness(a: str | Column, b: str | Column, size: int = SIGNATURE_SIZE) -> Column:
+    """Likeness, 0 to 1, of two fingerprint columns: ``signature_likeness`` as a column; null counts as empty."""
 
-    def hashes(x: str) -> np.ndarray:
-        return np.frombuffer(bytes.fromhex(x or ""), ">u4")
+    def hashes(x: str | Column) -> Column:
+        return F.regexp_extract_all(F.coalesce(x, F.lit("")), F.lit(".{8}"), F.lit(0))
 
-    return pd.Series([signature_likeness(hashes(x), hashes(y)) for x, y in zip(a, b, strict=True)], dtype="float64")
+    # Eight digits each: hashes sort as text like their values.
+    least = F.slice(F.array_sort(F.array_union(hashes(a), hashes(b))), 1, size)
+    shared = F.array_intersect(F.array_intersect(least, hashes(a)), hashes(b))
+    return F.coalesce(F.try_divide(F.size(shared).cast("double"), F.size(least)), F.lit(1.0))
