@@ -1,7 +1,9 @@
 """Remove lines that repeat, exactly or nearly, across documents.
 
-Two lines are near copies when at most ``max_edits`` single-character edits
-turn one into the other. The join that finds them splits every line into
+Equal lines of any length meet by their hash; only blank lines, which shape a
+text, may repeat. Near copies are searched among longer lines: two are near
+copies when at most ``max_edits`` single-character edits turn one into the
+other. The join that finds them splits every line into
 ``max_edits + 1`` segments: an edit touches one segment at most, so a near
 copy still holds one of them unchanged, at a position that both lengths
 bound. Each line is therefore indexed by its segments and probes the indexes
@@ -28,10 +30,12 @@ from gaugeflow.workspace import cut_lineage
 
 #: Edits that near-identical lines may differ by.
 MAX_EDITS = 2
-#: Lines shorter than this, in characters, are structure or chance and always stay.
+#: Lines shorter than this, in characters, repeat only what they equal: few edits turn one short line into another.
 MIN_CHARS = 20
 
 _LENGTH_BITS = 31
+#: Whether a code point is white space; the last entry stands for all higher ones.
+_IS_SPACE = np.array([chr(c).isspace() for c in range(0x3002)])
 
 
 class _Lines:
@@ -46,10 +50,15 @@ class _Lines:
         counts = [(t or "").count("\n") + 1 for t in texts]
         self.text = np.repeat(np.arange(len(texts)), counts)
         self.number = np.arange(len(self.end)) - np.repeat(np.cumsum(counts) - counts, counts)
+        self.codes = codes
         self.hashed = SubstringHashes(codes)
         parity = np.left_shift(np.uint64(1), mixed(codes) & np.uint64(31))
         self.parity = np.bitwise_xor.reduceat(parity, self.start) if len(self.start) else parity[:0]
 
+    def blank(self) -> np.ndarray:
+        """Whether each line is empty or only white space, which the line break behind it is too."""
+        return np.logical_and.reduceat(_IS_SPACE[np.minimum(self.codes, len(_IS_SPACE) - 1)], self.start)
+
 
 def _segment(length: np.ndarray, parts: int, i: int) -> tuple[np.ndarray, np.ndarray]:
     """First character and size of segment ``i`` of lines of ``length``, cut into even ``parts``."""
@@ -58,14 +67,14 @@ def _segment(length: np.ndarray, parts: int, i: int) -> tuple[np.ndarray, np.nda
     return i * short + from_longer, short + (i >= parts - longer)
 
 
-def line_ids(docs: DataFrame, key: str, text: str, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``doc, line_no, line`` of every line of at least ``min_chars``: its document, number and hash."""
+def line_ids(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``doc, line_no, line`` of every line that is not blank: its document, number and hash."""
     schema = pa.schema([("doc", pa.int64()), ("line_no", pa.int32()), ("line", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 1):
             lines = _Lines(batch.column(1).to_pylist())
-            kept = lines.length >= min_chars
+            kept = ~lines.blank()
             docs_of = batch.column(0).take(pa.array(lines.text[kept]))
             ids = lines.hashed(lines.start, lines.end)[kept].view(np.int64)
             yield record_batch(schema, docs_of, lines.number[kept].astype(np.int32), ids)
@@ -243,9 +252,10 @@ def repeated_lines(
     """``doc, line_nos``: the lines of each document that repeat an earlier one.
 
     Of every set of equal or nearly equal lines the first stays, by document
-    key (null first) and line number.
+    key (null first) and line number. Lines under ``min_chars`` must be equal;
+    blank ones never count.
     """
-    lines = cut_lineage(line_ids(docs, key, text, min_chars))  # read by the counts and by the result
+    lines = cut_lineage(line_ids(docs, key, text))  # read by the counts and by the result
     near = near_line_components(docs, text, max_edits, min_chars)
     place = F.struct("doc", "line_no")
     seen = cut_lineage(lines.groupBy("line").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")))
@@ -264,7 +274,7 @@ def drop_repeated_lines(
     """``docs`` with every line removed that repeats an earlier one, exactly or nearly.
 
     All rows and columns stay, in their types; a document that only repeats
-    others keeps an empty text, null texts stay null. Lines are cut at ``\\n``.
+    others keeps at most blank lines, null texts stay null. Lines are cut at ``\\n``.
     Rows that share a key are treated alike.
     """
     late = repeated_lines(docs, key, text, max_edits, min_chars)

@@ -162,11 +162,18 @@ def test_only_later_copies_of_lines_go(spark):
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string, line_nos int, row string")
     got = {r["line_nos"]: r["text"] for r in drop_repeated_lines(docs).collect()}
-    assert got == {1: "short\nonly here, and long enough to stay", 2: "first", 3: "short", 4: None, 5: "", 6: line}
+    assert got == {1: "short\nonly here, and long enough to stay", 2: "first", 3: "", 4: None, 5: "", 6: line}
     assert drop_repeated_lines(docs).columns == docs.columns
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_go_when_equal_and_blank_lines_stay(spark):
+    text = "Title\n\n a\n \t\u3000\nThe end\n"
+    rows = [(1, text), (2, text), (3, "Title.\n\na\nThe end\nTitle"), (4, "日\n日\n\ue000\n\ue000")]
+    got = dict(drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == {1: text, 2: "\n \t\u3000\n", 3: "Title.\n\na", 4: "日\n\ue000"}
+
+
 def test_shards_follow_weights_and_grow_by_taking(spark):
     rows = spark.range(4000).select(F.col("id").alias("k"), F.lit(9).alias("shard"))
     both = rows.select(rendezvous_shard("k", [1, 2, 0, 1]).alias("old"), rendezvous_shard("k", [1, 2, 0, 1, 1]).alias("new")).collect()
