@@ -15,6 +15,7 @@ distance.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +27,7 @@ from gaugeflow.llm.arrow_rows import record_batch, text_slices
 from gaugeflow.llm.components import connected_components
 from gaugeflow.llm.group_links import linked_in_groups
 from gaugeflow.llm.substring_hashes import SubstringHashes, mixed, shared_end, shared_start
-from gaugeflow.workspace import cut_lineage
+from gaugeflow.workspace import checkpoint_folder, cut_lineage
 
 #: Edits that near-identical lines may differ by.
 MAX_EDITS = 2
@@ -67,20 +68,36 @@ def _segment(length: np.ndarray, parts: int, i: int) -> tuple[np.ndarray, np.nda
     return i * short + from_longer, short + (i >= parts - longer)
 
 
-def line_ids(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``doc, line_no, line`` of every line that is not blank: its document, number and hash."""
-    schema = pa.schema([("doc", pa.int64()), ("line_no", pa.int32()), ("line", pa.int64())])
+def numbered_rows(docs: DataFrame, key: str) -> DataFrame:
+    """``row_no, row``: every row of ``docs`` under a number of its own.
+
+    Keys that name one row each are the numbers. Otherwise the rows are
+    numbered and stored in the checkpoint folder, so that all later reads see
+    the same numbers; as compressed Parquet, since whole texts are kept.
+    """
+    spark, row = docs.sparkSession, F.struct(*[F.col(c) for c in docs.columns]).alias("row")
+    number = F.col(key).cast("long")
+    if docs.agg(F.count(F.lit(1)) == F.count_distinct(number)).first()[0]:
+        return docs.select(number.alias("row_no"), row)
+    path = f"{checkpoint_folder(spark)}/rows-{uuid.uuid4().hex}"
+    rows = docs.select(F.monotonically_increasing_id().alias("row_no"), row)
+    rows.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def line_ids(rows: DataFrame) -> DataFrame:
+    """``doc, row_no, line_no, line`` of every line that is not blank, from ``doc, row_no, text``: its place and hash."""
+    schema = pa.schema([("doc", pa.int64()), ("row_no", pa.int64()), ("line_no", pa.int32()), ("line", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, 1):
-            lines = _Lines(batch.column(1).to_pylist())
+        for batch in text_slices(batches, 2):
+            lines = _Lines(batch.column(2).to_pylist())
             kept = ~lines.blank()
-            docs_of = batch.column(0).take(pa.array(lines.text[kept]))
+            row = pa.array(lines.text[kept])
             ids = lines.hashed(lines.start, lines.end)[kept].view(np.int64)
-            yield record_batch(schema, docs_of, lines.number[kept].astype(np.int32), ids)
+            yield record_batch(schema, batch.column(0).take(row), batch.column(1).take(row), lines.number[kept].astype(np.int32), ids)
 
-    rows = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("string").alias("text"))
-    return rows.mapInArrow(run, "doc long, line_no int, line long")
+    return rows.select("doc", "row_no", "text").mapInArrow(run, "doc long, row_no long, line_no int, line long")
 
 
 def segment_keys(docs: DataFrame, text: str, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -246,26 +263,23 @@ def near_line_components(
     return connected_components(links, "a", "b").withColumnRenamed("node", "line")
 
 
-def repeated_lines(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS
-) -> DataFrame:
-    """``doc, line_nos``: the lines of each document that repeat an earlier one.
+def repeated_lines(rows: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+    """``row_no, line_nos``: the lines of each row of ``doc, row_no, text`` that repeat an earlier one.
 
     Of every set of equal or nearly equal lines the first stays, by document
-    key (null first) and line number. Lines under ``min_chars`` must be equal;
-    blank ones never count.
+    key (null first), row and line number. Lines under ``min_chars`` must be
+    equal; blank ones never count.
     """
-    lines = cut_lineage(line_ids(docs, key, text))  # read by the counts and by the result
-    near = near_line_components(docs, text, max_edits, min_chars)
-    place = F.struct("doc", "line_no")
-    seen = cut_lineage(lines.groupBy("line").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")))
-    grouped = near.join(seen, "line").select("line", "component", "first")
-    heads = grouped.groupBy("component").agg(F.min("first").alias("head"))
-    near_heads = grouped.join(heads, "component").select("line", "head")
-    copied = seen.join(near_heads, "line", "left").where((F.col("n") > 1) | F.col("head").isNotNull())
-    copied = copied.select("line", F.coalesce("head", "first").alias("head"))
+    lines = cut_lineage(line_ids(rows))  # read by the counts and by the result
+    near = near_line_components(rows, "text", max_edits, min_chars)
+    place = F.struct("doc", "row_no", "line_no")
+    seen = lines.groupBy("line").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).join(near, "line", "left")
+    seen = seen.where((F.col("n") > 1) | F.col("component").isNotNull())
+    seen = cut_lineage(seen.select("line", F.coalesce("component", "line").alias("component"), "first"))
+    heads = seen.groupBy("component").agg(F.min("first").alias("head"))
+    copied = seen.join(heads, "component").select("line", "head")
     late = lines.join(copied, "line").where(~F.col("head").eqNullSafe(place))
-    return late.groupBy("doc").agg(F.array_distinct(F.collect_list("line_no")).alias("line_nos"))
+    return late.groupBy("row_no").agg(F.collect_list("line_no").alias("line_nos"))
 
 
 def drop_repeated_lines(
@@ -275,11 +289,11 @@ def drop_repeated_lines(
 
     All rows and columns stay, in their types; a document that only repeats
     others keeps at most blank lines, null texts stay null. Lines are cut at ``\\n``.
-    Rows that share a key are treated alike.
+    Rows that share a key, or have none, are documents of their own.
     """
-    late = repeated_lines(docs, key, text, max_edits, min_chars)
-    row = docs.select(F.col(key).cast("long").alias("doc"), F.struct(*[F.col(c) for c in docs.columns]).alias("row"))
-    joined = row.join(late, row["doc"].eqNullSafe(late["doc"]), "left")
+    rows = numbered_rows(docs, key)
+    texts = rows.select(F.col(f"row.{key}").cast("long").alias("doc"), "row_no", F.col(f"row.{text}").cast("string").alias("text"))
+    joined = rows.join(repeated_lines(texts, max_edits, min_chars), "row_no", "left")
     lines = F.split(F.col(f"row.{text}"), "\n", -1)
     kept = F.filter(lines, lambda line, i: ~F.array_contains("line_nos", i))
     cleaned = F.when(F.col("line_nos").isNull(), F.col(f"row.{text}")).otherwise(F.array_join(kept, "\n"))

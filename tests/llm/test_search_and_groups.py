@@ -174,6 +174,14 @@ def test_short_lines_go_when_equal_and_blank_lines_stay(spark):
     assert got == {1: text, 2: "\n \t\u3000\n", 3: "Title.\n\na", 4: "日\n\ue000"}
 
 
+def test_lines_of_rows_that_share_an_id_or_have_none(spark):
+    rows = [(key, f"common\nonly {n} of {key}") for key in (None, 7) for n in "abc"] + [(8, "twice\nhere"), (8, "twice\nhere")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = [(r["doc_id"], line) for r in drop_repeated_lines(docs).collect() for line in r["text"].split("\n") if line]
+    want = [(None, "common"), *[(key, f"only {n} of {key}") for key in (None, 7) for n in "abc"], (8, "twice"), (8, "here")]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
 def test_shards_follow_weights_and_grow_by_taking(spark):
     rows = spark.range(4000).select(F.col("id").alias("k"), F.lit(9).alias("shard"))
     both = rows.select(rendezvous_shard("k", [1, 2, 0, 1]).alias("old"), rendezvous_shard("k", [1, 2, 0, 1, 1]).alias("new")).collect()
