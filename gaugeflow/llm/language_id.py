@@ -106,11 +106,11 @@ def fit_language_model(docs: DataFrame, text: str = "text", language: str = "lan
     """Fit on documents that have a language and a letter.
 
     Document frequencies come from all of them; the regression takes about
-    ``fit_rows`` per language, drawn by a hash of ``key``, a fifth of which
-    only sets the temperature.
+    ``fit_rows`` per language, drawn by a hash of ``key`` and text, a fifth of
+    which only sets the temperature. Rows equal in both are drawn once.
     """
     labelled = docs.select(
-        F.xxhash64(F.col(key).cast("string")).alias("draw"), F.col(language).cast("string").alias("language"), F.col(text).cast("string").alias("text")
+        F.xxhash64(F.col(key).cast("string"), F.col(text).cast("string")).alias("draw"), F.col(language).cast("string").alias("language"), F.col(text).cast("string").alias("text")
     ).where("language IS NOT NULL AND text IS NOT NULL")
     sizes = {r["language"]: r["count"] for r in labelled.groupBy("language").count().collect()}
     if not sizes:
@@ -132,7 +132,7 @@ def fit_language_model(docs: DataFrame, text: str = "text", language: str = "lan
     model = LanguageModel(sorted(sizes), (np.log((1 + counts[-1]) / (1 + counts[:-1])) + 1).astype(np.float32))
 
     part = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, fit_rows / n))])
-    drawn = labelled.where(F.pmod("draw", F.lit(1 << 30)) < F.element_at(part, F.col("language")) * (1 << 30))
+    drawn = labelled.where(F.pmod("draw", F.lit(1 << 30)) < F.element_at(part, F.col("language")) * (1 << 30)).dropDuplicates(["draw", "language"])
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("draw", pa.int64()), ("language", pa.string()), ("at", pa.binary()), ("x", pa.binary())])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
+from gaugeflow.llm import language_id
 from gaugeflow.llm.chat_format import format_conversations, read_conversations
 from gaugeflow.llm.language_id import fit_language_model, predict_language
 from gaugeflow.llm.phrase_fingerprint import PhraseParse, add_fingerprints, fingerprint_likeness, signature_likeness
@@ -152,6 +153,15 @@ def test_urls_by_longest_rule(spark):
     assert got == dict(enumerate(cases.values()))
 
 
+def test_language_sample_is_bounded_without_ids(spark, monkeypatch):
+    sizes, fit = [], language_id.fit_ftrl
+    monkeypatch.setattr(language_id, "fit_ftrl", lambda rows, *rest: sizes.append(len(rows)) or fit(rows, *rest))
+    texts = F.when(F.col("id") < 1000, F.concat(F.lit("text "), "id")).otherwise("the same")
+    docs = spark.range(2000).select(F.lit(None).cast("long").alias("doc_id"), texts.alias("text"), F.lit("en").alias("lang"))
+    fit_language_model(docs, fit_rows=100)
+    assert 0 < sizes[0] <= 100
+
+
 def test_languages_of_unseen_documents(spark, sf_mid):
     docs = spark.read.parquet(f"{sf_mid}/documents.parquet")
     fold = F.pmod("doc_id", F.lit(4)) == 0
