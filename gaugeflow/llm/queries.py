@@ -12,7 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.llm.collocations import mine_collocations
 from gaugeflow.llm.cover_tree_search import top_inner_products
+from gaugeflow.llm.embedding_dedup import near_duplicate_vectors
 from gaugeflow.llm.language_id import fit_language_model, predict_language
 from gaugeflow.llm.line_dedup import drop_repeated_lines
 from gaugeflow.llm.piece_encoding import decode_pieces, encode_pieces
@@ -104,3 +106,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
     model = fit_language_model(docs.where(~held_out))
     return predict_language(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
+
+
+def duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding, among those with its label."""
+    return near_duplicate_vectors(read_source(spark, data_dir, "embeddings"))
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return mine_collocations(read_source(spark, data_dir, "documents"))
