@@ -33,9 +33,9 @@ PIECE_ENDS = b".,;:!?\n\v\f\r"
 BLANKS = b" \t"
 #: Share of the documents that proposes phrases, and how often it must hold a phrase.
 SAMPLE_SHARE, SAMPLE_COUNT = 1 / 8, 2
-#: Size of the map of proposed phrases, as a power of two of bits: 16 MB.
-MAP_BITS = 27
-_SLICE = 8 << 20
+#: Size of the map of proposed phrases, as a power of two of bits: 8 MB.
+MAP_BITS = 26
+_SLICE = 3 << 20
 _HASHED = 1 << 18
 
 
@@ -141,6 +141,7 @@ def _counted(docs: DataFrame, max_words: int, proposed=None, before=None, everyt
                     for i in range(0, len(phrases), 1 << 16):
                         part = phrases.slice(i, 1 << 16).cast(pa.binary())
                         yield pa.RecordBatch.from_arrays([part, pa.array(counts[i : i + (1 << 16)], pa.int64())], ["phrase", "n"])
+                pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(run, "phrase binary, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
 
