@@ -27,7 +27,7 @@ from gaugeflow.operators.lags import daily_mean_lags, lag_column_names, lag_feat
 from gaugeflow.operators.quality import gauge_file_report
 from gaugeflow.sources.gauge import RAW_COLUMNS, clean_levels, parse_gauge_lines, read_landed_gauge_files
 from gaugeflow.sources.landing import fetch_manifest
-from gaugeflow.sources.tables import qualified, read_source, replace_table, scan_table
+from gaugeflow.sources.tables import qualified, read_source, replace_table, scan_table, table_exists
 from gaugeflow.workspace import cut_lineage, ensure_schema
 
 GAUGE_SCHEMA = "rivers"
@@ -375,7 +375,7 @@ def refresh_changed_stations(source, schema: str = GAUGE_SCHEMA, root: str | Non
     from gaugeflow.sources.tables import empty_partitions, overwrite_partitions
 
     spark = spark or source.sparkSession
-    if not spark.catalog.tableExists(qualified(schema, FILES_TABLE)):
+    if not table_exists(spark, schema, FILES_TABLE):
         refresh_gauge_tables(spark, source, schema, root)
         return scan_table(spark, schema, TWO_WEEK_TABLE, TWO_WEEK_COLUMNS)
     listing = cut_lineage(_fingerprints(spark, source))  # what is loaded below is what is recorded

@@ -1,15 +1,20 @@
 """Catalog tables: create a schema, replace, append and scan tables.
 
-Tables are Parquet tables in a schema of the session catalog. A table is
-replaced by writing all of its rows to a new folder under the shared root and
-then pointing the name there. Whatever stops a write leaves the old table as
-it was, nothing stands in the way of the next run, and two sessions that share
-a warehouse never write to one folder. Folders of earlier versions stay until
-the storage's own retention removes them.
+Tables are Parquet tables in a schema of the session catalog. A new version of
+a table is written to a folder of its own under the shared root and registered
+under a draft name, partitions included, before it takes the table's name. The
+old version steps aside under a second name until then, and whoever looks for
+the table after a stop between the two steps puts it back. So a stop at any
+point leaves the rows of one whole version, nothing stands in the way of the
+next run, and two sessions that share a warehouse never write to one folder.
+
+Files of earlier versions stay for readers that still use them;
+``remove_old_versions`` frees their storage.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -18,6 +23,11 @@ from pyspark.sql import functions as F
 
 from gaugeflow.workspace import cut_lineage, ensure_schema, shared_root
 
+#: Folders of table versions written by this process, and since when each one is of no use but to open readers.
+_written: dict[str, float] = {}
+#: The version that this process wrote last, by the folder of a table's versions.
+_current: dict[str, str] = {}
+
 
 def qualified(schema: str, name: str) -> str:
     return f"{schema}.{name}"
@@ -52,27 +62,92 @@ def replace_table(
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     table = qualified(schema, name)
-    folder = f"{shared_root(spark, root)}/tables/{schema}/{name}/{uuid.uuid4().hex}"
+    folder = f"{versions_folder(spark, schema, name, root)}/{uuid.uuid4().hex}"
+    _written[folder] = time.time()
     writer.save(folder)
-    spark.sql(f"DROP TABLE IF EXISTS {table}")  # only the name: the rows lie in folders of their own
+    draft, aside = f"{table}__draft_{folder[-12:]}", f"{table}__previous"
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in writer_df.schema.fields)
     parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {table} ({fields}) USING parquet{parts} LOCATION '{folder}'")
+    spark.sql(f"CREATE TABLE {draft} ({fields}) USING parquet{parts} LOCATION '{folder}'")
     if partition_by:
-        spark.catalog.recoverPartitions(table)
+        spark.catalog.recoverPartitions(draft)
+    # Only names move and go here: the rows lie in folders of their own.
+    if table_exists(spark, schema, name):
+        spark.sql(f"DROP TABLE IF EXISTS {aside}")
+        spark.sql(f"ALTER TABLE {table} RENAME TO {aside}")
+    spark.sql(f"ALTER TABLE {draft} RENAME TO {table}")
+    spark.sql(f"DROP TABLE IF EXISTS {aside}")
+    replaced = _current.get(folder[:-32])
+    if replaced in _written:
+        _written[replaced] = time.time()
+    _current[folder[:-32]] = folder
     return table
 
 
+def versions_folder(spark: SparkSession, schema: str, name: str, root: str | None = None) -> str:
+    """The folder that holds one folder for each version of a table."""
+    return f"{shared_root(spark, root)}/tables/{schema}/{name}"
+
+
+def _old_versions(spark: SparkSession, schema: str, name: str, root: str | None):
+    """The file system of a table's versions, and the folder of every version but the current one."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(versions_folder(spark, schema, name, root))
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    current = ""
+    if table_exists(spark, schema, name):
+        details = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(schema, name)}").where("col_name = 'Location'").collect()
+        current = details[0]["data_type"].rstrip("/").rsplit("/", 1)[-1]
+    found = files.listStatus(path) if files.exists(path) else []
+    return files, [f.getPath() for f in found if f.isDirectory() and f.getPath().getName() != current]
+
+
+def remove_old_versions(spark: SparkSession, schema: str, name: str, min_age_s: float = 7 * 86400, root: str | None = None) -> int:
+    """Delete the files of replaced and unfinished versions of a table; returns how many versions went.
+
+    A version goes once ``min_age_s`` seconds have passed since it was
+    replaced, or since its write began if it was never finished, so the age
+    must exceed the longest read and the longest write. Only versions that
+    this process wrote are deleted: what another one left may still be in its
+    use, and ``old_version_files`` tells how much that is.
+    """
+    files, old = _old_versions(spark, schema, name, root)
+    removed, base = 0, versions_folder(spark, schema, name, root)
+    for path in old:
+        folder = f"{base}/{path.getName()}"
+        if folder in _written and time.time() - _written[folder] >= min_age_s:
+            spark.sql(f"DROP TABLE IF EXISTS {qualified(schema, name)}__draft_{folder[-12:]}")
+            files.delete(path, True)
+            del _written[folder]
+            removed += 1
+    return removed
+
+
+def old_version_files(spark: SparkSession, schema: str, name: str, root: str | None = None) -> int:
+    """Number of data files that replaced and unfinished versions of a table still hold."""
+    files, old = _old_versions(spark, schema, name, root)
+    count = 0
+    for path in old:
+        listed = files.listFiles(path, True)
+        while listed.hasNext():
+            count += listed.next().getPath().getName().startswith("part-")
+    return count
+
+
 def append_table(df: DataFrame, schema: str, name: str, root: str | None = None) -> str:
-    """Append ``df`` to ``schema.name``, creating it on first use; duplicates are kept."""
+    """Append ``df`` to ``schema.name``, creating it on first use; duplicates are kept.
+
+    Columns are matched by name, and rows go to the table's own partitions.
+    """
     if not table_exists(df.sparkSession, schema, name):
         return replace_table(df, schema, name, root=root)
-    df.write.mode("append").format("parquet").saveAsTable(qualified(schema, name))
-    return qualified(schema, name)
+    table = qualified(schema, name)
+    df.select(*df.sparkSession.table(table).columns).write.insertInto(table)
+    return table
 
 
 def scan_table(spark: SparkSession, schema: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Read a named table; ``columns`` gives the order (partition columns come last on disk)."""
+    table_exists(spark, schema, name)
     df = spark.table(qualified(schema, name))
     return df.select(*columns) if columns else df
 
@@ -83,7 +158,14 @@ def list_tables(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, schema: str, name: str) -> bool:
-    return spark.catalog.tableExists(qualified(schema, name))
+    """Whether the table is there; one that a stopped replacement left aside is put back first."""
+    table = qualified(schema, name)
+    if spark.catalog.tableExists(table):
+        return True
+    if not spark.catalog.tableExists(f"{table}__previous"):
+        return False
+    spark.sql(f"ALTER TABLE {table}__previous RENAME TO {table}")
+    return True
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

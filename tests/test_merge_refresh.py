@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from gaugeflow.plans import gauge_jobs
-from gaugeflow.sources.tables import merge_by_key, replace_table
+from gaugeflow.sources.tables import merge_by_key, old_version_files, remove_old_versions, replace_table, scan_table, versions_folder
 
 
 def _batch(spark, rows):
@@ -97,8 +99,6 @@ def test_incremental_refresh_from_landing_folder(spark, tmp_path):
 
 
 def test_replace_after_a_stopped_first_write(spark):
-    from pathlib import Path
-
     # A write that stopped before its first commit leaves files where a managed table would go.
     folder = Path(spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")) / "t_first.db" / "m" / "_temporary" / "0"
     folder.mkdir(parents=True)
@@ -156,3 +156,49 @@ def test_stations_with_one_feature_name_stop_the_refresh_before_any_write(spark)
     with pytest.raises(ValueError, match="two stations"):
         gauge_jobs.refresh_gauge_tables(spark, lines, "t_clash")
     assert not spark.catalog.databaseExists("t_clash") or not spark.catalog.listTables("t_clash")
+
+
+@pytest.mark.parametrize("stopped_at", range(1, 7))
+def test_a_swap_stopped_at_any_step_leaves_whole_rows(spark, monkeypatch, stopped_at):
+    schema = f"t_swap_{stopped_at}"
+    rows = spark.range(6).withColumn("p", F.col("id") % 3)
+    replace_table(rows, schema, "m", partition_by=["p"])
+    steps, run = [], spark.sql
+
+    def stopping(text):
+        if text.startswith(("CREATE TABLE", "ALTER", "DROP")):
+            steps.append(text)
+            if len(steps) == stopped_at:
+                raise KeyboardInterrupt
+        return run(text)
+
+    monkeypatch.setattr(spark, "sql", stopping)
+    more = rows.unionByName(rows)
+    with contextlib.suppress(KeyboardInterrupt):
+        replace_table(more, schema, "m", partition_by=["p"])
+    monkeypatch.undo()
+    assert scan_table(spark, schema, "m").count() == (12 if stopped_at >= 5 else 6)
+    replace_table(more, schema, "m", partition_by=["p"])
+    assert scan_table(spark, schema, "m").count() == 12
+    remove_old_versions(spark, schema, "m", 0)
+    assert old_version_files(spark, schema, "m") == 0
+    assert [t.name for t in spark.catalog.listTables(schema)] == ["m"]
+    assert scan_table(spark, schema, "m").count() == 12
+
+
+def test_old_versions_go_after_their_age_and_only_if_written_here(spark):
+    replace_table(spark.range(3), "t_old", "m")
+    reader = scan_table(spark, "t_old", "m")
+    replace_table(spark.range(4), "t_old", "m")
+    broken = spark.range(9).select(F.when(F.col("id") > 7, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        replace_table(broken, "t_old", "m")
+    stranger = Path(versions_folder(spark, "t_old", "m").removeprefix("file:")) / "0123456789abcdef0123456789abcdef"
+    stranger.mkdir()
+    (stranger / "part-0.parquet").write_bytes(b"another process's")
+    assert remove_old_versions(spark, "t_old", "m", 3600) == 0
+    assert reader.count() == 3  # a reader of the replaced version is not cut off
+    assert remove_old_versions(spark, "t_old", "m", 0) == 2
+    assert remove_old_versions(spark, "t_old", "m", 0) == 0
+    assert old_version_files(spark, "t_old", "m") == 1 and stranger.exists()
+    assert scan_table(spark, "t_old", "m").count() == 4
