@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.util import is_number
 from gaugeflow.operators.series import DEFAULT_PERIODS, SERIES_INPUTS, TARGET, period_label
-from gaugeflow.operators.timewindow import BUCKET, HOME, day_range_window, with_halo_buckets
+from gaugeflow.operators.timewindow import BUCKET, HOME, with_halo_buckets
 
 
 def _check_lengths(seq_length: int, predict_last_n: int = 1) -> None:
@@ -101,26 +101,31 @@ def build_sequences(
     Validity is judged on ``inputs`` and ``target``; the arrays may instead
     carry other columns of the same rows (``value_inputs``, ``value_target``),
     such as standardized copies.
+
+    The days of a basin and time bucket are gathered once, and sequences are
+    slices of them, made for valid samples only.
     """
     _check_lengths(seq_length, predict_last_n)
-    tagged = _windowed(series, seq_length, bucket_days)
-    xs = list(value_inputs) if value_inputs is not None else list(inputs)
-    y = value_target or target
-    # The windows run by date over one row a day, so their lists are in order.
-    day = F.array(*[F.col(c).cast("double") for c in xs])
-    tday = F.struct(F.col(y).cast("double").alias("y"))  # a list leaves out bare NULLs
-    hist = F.collect_list(day).over(day_range_window(["basin"], "date", seq_length - 1))
-    last = F.collect_list(tday).over(day_range_window(["basin"], "date", predict_last_n - 1))
+    # A group's sequences are made together, so groups stay about a year long whatever the history.
+    tagged = _windowed(series, seq_length, bucket_days or max(366, seq_length))
     flagged = with_validity(tagged, inputs, target, seq_length, require_target)
-    windowed = flagged.select("basin", "date", HOME, "_ok", hist.alias("_hist"), last.alias("_last"))
-    valid = windowed.where(F.col(HOME) & F.col("_ok"))
-    return valid.select(
-        "basin",
+    xs = list(value_inputs) if value_inputs is not None else list(inputs)
+    day = F.struct(
         "date",
-        period_label("date", periods).alias("period"),
-        F.col("_hist").alias("inputs"),
-        F.transform("_last", lambda s: s["y"]).alias("targets"),
+        (F.col(HOME) & F.coalesce("_ok", F.lit(False))).alias("ends"),
+        F.array(*[F.col(c).cast("double") for c in xs]).alias("x"),
+        F.col(value_target or target).cast("double").alias("y"),
     )
+    groups = flagged.groupBy("basin", BUCKET).agg(F.array_sort(F.collect_list(day)).alias("days"))
+    ends = F.filter(F.sequence(F.lit(1), F.size("days")), lambda i: F.get("days", i - 1)["ends"])
+
+    def sample(i):
+        history = F.slice("days", i - (seq_length - 1), F.lit(seq_length))
+        last = F.slice("days", i - (predict_last_n - 1), F.lit(predict_last_n))
+        return F.struct(F.get("days", i - 1)["date"].alias("date"), history["x"].alias("inputs"), last["y"].alias("targets"))
+
+    samples = groups.where(F.exists("days", lambda d: d["ends"])).select("basin", F.inline(F.transform(ends, sample)))
+    return samples.select("basin", "date", period_label("date", periods).alias("period"), "inputs", "targets")
 
 
 def assign_batches(
