@@ -11,11 +11,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.functions.hydro import clip_at_zero
 from gaugeflow.operators.quality import forcing_quality
+from gaugeflow.operators.repair import fill_single_days
 from gaugeflow.operators.samples import assign_batches, build_sequences, valid_samples
 from gaugeflow.operators.scaling import fit_scaler, scaler_values, standardize
 from gaugeflow.operators.series import (
     SERIES_COLUMNS,
+    SERIES_INPUTS,
     attach_target,
     build_basin_series,
     record_coverage,
@@ -71,6 +74,13 @@ def basin_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_basin_series(weather_with_flow(spark, data_dir))
 
 
+def filled_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily series with single missing weather days filled; discharge is never filled."""
+    weather = merged_forcings(spark, data_dir).select("basin", "date", *SERIES_INPUTS)
+    filled = attach_target(fill_single_days(weather, SERIES_INPUTS), observed_flow(spark, data_dir))
+    return filled.select(*SERIES_COLUMNS, "n_filled")
+
+
 def stored_basin_series(
     spark: SparkSession, data_dir: str, schema: str = BASIN_SCHEMA, root: str | None = None
 ) -> DataFrame:
@@ -269,7 +279,7 @@ def unseen_basin_skill(spark: SparkSession, data_dir: str) -> DataFrame:
     basins = series.select("basin").distinct()
     models = fit_ridge_without_own(filter_period(days, "train"), basins, "basin", names, "qobs", 1.0)
     tested = filter_period(days, "test").join(models, "basin")
-    error = F.greatest(ridge_prediction(F.col("coef"), names), F.lit(0.0)) - F.col("qobs")
+    error = clip_at_zero(ridge_prediction(F.col("coef"), names)) - F.col("qobs")
     scores = tested.groupBy("basin").agg(
         F.count(F.lit(1)).alias("n_test"),
         (F.lit(1.0) - F.try_divide(F.avg(error * error), F.var_pop("qobs"))).alias("nse_test"),

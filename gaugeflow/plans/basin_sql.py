@@ -213,3 +213,25 @@ WHERE k = {seq_length} AND qobs IS NOT NULL AND NOT isnan(qobs)
 
 
 TRAINING_SAMPLES_SQL = training_samples_sql(30)
+
+_NUMBER = "CASE WHEN CAST({0} AS VARCHAR) <> 'nan' THEN {0} END"
+
+
+def _filled(column: str) -> str:
+    return f"COALESCE(own.{column}, (before.{column} + after.{column}) / 2)"
+
+
+# Every day with a row, or with one on both sides, beside its two neighbours.
+FILLED_SERIES_SQL = f"""
+WITH s AS (SELECT basin, date, {", ".join(f"{_NUMBER.format(c)} AS {c}" for c in SERIES_INPUTS)} FROM ({MERGE_FORCINGS_SQL}) m),
+days AS (
+  SELECT basin, date FROM s
+  UNION SELECT a.basin, a.date + 1 FROM s a JOIN s b ON a.basin = b.basin AND b.date = a.date + 2)
+SELECT days.basin, CAST(days.date AS DATE) AS date, {", ".join(f"{_filled(c)} AS {c}" for c in SERIES_INPUTS)}, q.qobs,
+       CAST({" + ".join(f"(own.{c} IS NULL AND {_filled(c)} IS NOT NULL)::INT" for c in SERIES_INPUTS)} AS INTEGER) AS n_filled
+FROM days
+LEFT JOIN s own ON own.basin = days.basin AND own.date = days.date
+LEFT JOIN s before ON before.basin = days.basin AND before.date = days.date - 1
+LEFT JOIN s after ON after.basin = days.basin AND after.date = days.date + 1
+LEFT JOIN ({STREAMFLOW_SQL}) q ON q.basin = days.basin AND q.date = days.date
+"""

@@ -23,11 +23,22 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.text import feature_table_name
 from gaugeflow.operators.daily import daily_level_summary
-from gaugeflow.operators.lags import daily_mean_lags, lag_column_names, lag_features, offset_join
+from gaugeflow.operators.lags import daily_mean_lags, distinct_places, lag_column_names, lag_features, offset_join
 from gaugeflow.operators.quality import gauge_file_report
+from gaugeflow.operators.repair import repair_levels
+from gaugeflow.operators import stations
 from gaugeflow.sources.gauge import RAW_COLUMNS, clean_levels, parse_gauge_lines, read_landed_gauge_files
 from gaugeflow.sources.landing import fetch_manifest
-from gaugeflow.sources.tables import qualified, read_source, replace_table, scan_table, table_exists
+from gaugeflow.sources.tables import (
+    old_version_files,
+    overwrite_partitions,
+    qualified,
+    read_source,
+    remove_old_versions,
+    replace_table,
+    scan_table,
+    table_exists,
+)
 from gaugeflow.workspace import cut_lineage, ensure_schema
 
 GAUGE_SCHEMA = "rivers"
@@ -100,21 +111,25 @@ def split_station_features(spark: SparkSession, schema: str = GAUGE_SCHEMA) -> D
     """
     silver = scan_table(spark, schema, SILVER_TABLE, SILVER_COLUMNS)
     two_week = scan_table(spark, schema, TWO_WEEK_TABLE, TWO_WEEK_COLUMNS)
-    names = require_distinct_names(silver.select("place").distinct())
+    names = require_distinct_names(distinct_places(silver))
     counts = two_week.groupBy("place").agg(F.count(F.lit(1)).alias("n_rows"))
     report = names.join(counts, "place", "left").select(
         "place", "table_name", F.coalesce("n_rows", F.lit(0).cast("long")).alias("n_rows")
     )
-    # One view per station: catalog metadata only, the rows stay in the
-    # place-partitioned table and each view reads just its partition.
-    source = qualified(schema, TWO_WEEK_TABLE)
+    create_feature_views(names, schema)
+    return report
+
+
+def create_feature_views(names: DataFrame, schema: str = GAUGE_SCHEMA) -> None:
+    """One view for each ``place, table_name``: catalog metadata only, the rows stay in the
+    place-partitioned table and each view reads just its partition."""
+    spark, source = names.sparkSession, qualified(schema, TWO_WEEK_TABLE)
     for row in names.toLocalIterator():
         place = row["place"].replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(
             f"CREATE OR REPLACE VIEW {schema}.`{row['table_name']}` AS "
             f"SELECT * FROM {source} WHERE place = '{place}'"
         )
-    return report
 
 
 def refresh_gauge_tables(
@@ -129,7 +144,7 @@ def refresh_gauge_tables(
     # Listed first: a file that lands during the refresh counts as new the next time.
     listing = cut_lineage(_fingerprints(spark, source))
     raw = parse_gauge_lines(source) if isinstance(source, DataFrame) else read_landed_gauge_files(spark, source)
-    require_distinct_names(clean_levels(raw).select("place").distinct())
+    require_distinct_names(distinct_places(clean_levels(raw)))
     load_raw_river_data(spark, source, schema, root)
     build_water_level_silver(spark, schema, root)
     build_two_week_table(spark, schema, root)
@@ -152,6 +167,52 @@ def refresh_from_manifest(
     return scan_table(spark, schema, TWO_WEEK_TABLE, TWO_WEEK_COLUMNS)
 
 
+def add_new_stations(source, schema: str = GAUGE_SCHEMA, root: str | None = None, spark: SparkSession | None = None) -> DataFrame:
+    """Add the stations of ``source`` that ``raw_river_data`` has no row of to all gauge tables.
+
+    ``source`` is a lines table or a landing root, as for the full load.
+    Stations already there keep exactly their rows. New ones get partitions of
+    their own, the raw table's last, so a job that was stopped finds the same
+    stations again and writes the same partitions, and a repeated job adds
+    nothing. Each new station gets its feature set. Returns the raw table.
+    """
+    spark = spark or source.sparkSession
+    raw = parse_gauge_lines(source) if isinstance(source, DataFrame) else read_landed_gauge_files(spark, source)
+    ensure_schema(spark, schema, root)
+    known = distinct_places(clean_levels(raw)).limit(0)
+    if table_exists(spark, schema, RAW_TABLE):
+        places = scan_table(spark, schema, RAW_TABLE, ["place"]).distinct()
+        raw = raw.join(places.withColumnRenamed("place", "known"), F.col("place").eqNullSafe(F.col("known")), "left_anti")
+    if table_exists(spark, schema, SILVER_TABLE):
+        known = distinct_places(scan_table(spark, schema, SILVER_TABLE, ["place"]))
+    # Each step is computed once, for its table and for the next one.
+    raw = cut_lineage(raw)
+    silver = cut_lineage(clean_levels(raw))
+    added = distinct_places(silver)
+    require_distinct_names(known.unionByName(added).distinct())
+    for rows, name in ((lag_features(silver), TWO_WEEK_TABLE), (silver, SILVER_TABLE), (raw, RAW_TABLE)):
+        if table_exists(spark, schema, name):
+            overwrite_partitions(rows, schema, name, ["place"], ["date"])
+        else:
+            replace_table(rows, schema, name, partition_by=["place"], cluster_by=["date"], root=root)
+    create_feature_views(require_distinct_names(added), schema)
+    return scan_table(spark, schema, RAW_TABLE, RAW_COLUMNS)
+
+
+def clean_gauge_storage(spark: SparkSession, min_age_s: float = 7 * 86400, schema: str = GAUGE_SCHEMA, root: str | None = None) -> DataFrame:
+    """Remove replaced and unfinished versions of the three gauge tables once they are older than ``min_age_s``.
+
+    Returns ``table_name, n_rows, old_files``: what each table holds, and how
+    many data files of other versions are left in its storage.
+    """
+    found = []
+    for name in (RAW_TABLE, SILVER_TABLE, TWO_WEEK_TABLE):
+        remove_old_versions(spark, schema, name, min_age_s, root)
+        left = F.lit(old_version_files(spark, schema, name, root)).cast("long").alias("old_files")
+        found.append(scan_table(spark, schema, name).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows", left))
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
 def table_row_counts(spark: SparkSession, schema: str = GAUGE_SCHEMA) -> DataFrame:
     """``table_name, place, n_rows`` of the three stored gauge tables."""
     parts = []
@@ -216,6 +277,22 @@ def two_week_daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_mean_lags(daily_levels(spark, data_dir))
 
 
+def trusted_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One level per station and day, corrections applied and differently written dates recovered."""
+    return repair_levels(gauge_lines(spark, data_dir))
+
+
+def station_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station of the manifest or the data, with the span and gaps of its levels."""
+    return stations.list_stations(read_source(spark, data_dir, "gauge_sites"), silver_levels(spark, data_dir))
+
+
+def features_by_name(spark: SparkSession, data_dir: str, first_day: str = "2020-1-1", last_day: str = "2026-12-31") -> DataFrame:
+    """Two-week rows of every station of the manifest, found by its name, between two dates."""
+    asked = read_source(spark, data_dir, "gauge_sites").select("site_id", "place", F.lit(first_day).alias("first_day"), F.lit(last_day).alias("last_day"))
+    return stations.read_station_features(lag_features(silver_levels(spark, data_dir)), asked)
+
+
 def offset_pairs(spark: SparkSession, data_dir: str, days: int = 1) -> DataFrame:
     """Each silver reading paired with every reading of its station ``days`` earlier."""
     return offset_join(silver_levels(spark, data_dir), days)
@@ -372,7 +449,7 @@ def refresh_changed_stations(source, schema: str = GAUGE_SCHEMA, root: str | Non
     with nothing changed does nothing. Returns the two-week table.
     """
     from gaugeflow.sources.gauge import read_gauge_csv, tag_readings
-    from gaugeflow.sources.tables import empty_partitions, overwrite_partitions
+    from gaugeflow.sources.tables import empty_partitions
 
     spark = spark or source.sparkSession
     if not table_exists(spark, schema, FILES_TABLE):

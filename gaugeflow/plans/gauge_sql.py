@@ -23,7 +23,6 @@ WATER_LEVEL_SILVER_SQL = f"""
 SELECT place, date, water_level FROM ({RAW_RIVER_DATA_SQL}) raw WHERE water_level IS NOT NULL
 """
 
-# Fourteen chained inner self-joins, one per earlier calendar day.
 # Each day's levels as a list, the lists of 15 days in a row, and one level picked from each.
 TWO_WEEK_TABLE_SQL = f"""
 WITH days AS (SELECT place, date, list(water_level) AS levels FROM ({WATER_LEVEL_SILVER_SQL}) s GROUP BY place, date),
@@ -153,3 +152,35 @@ FROM best b LEFT JOIN f ON f.place = b.place AND f.date = b.feature_date
 KEY_REPEATS_SQL = f"""
 SELECT place, date, COUNT(*) AS n FROM ({TWO_WEEK_TABLE_SQL}) t GROUP BY place, date HAVING COUNT(*) > 1
 """
+
+LIST_STATIONS_SQL = f"""
+WITH sites AS (SELECT lower(replace(place, ' ', '-')) AS place, COUNT(*) AS n FROM gauge_sites WHERE place IS NOT NULL GROUP BY 1),
+levels AS (
+  SELECT place, COUNT(*) AS n, MIN(date) AS first_date, MAX(date) AS last_date, COUNT(DISTINCT date) AS days
+  FROM ({WATER_LEVEL_SILVER_SQL}) s WHERE place IS NOT NULL GROUP BY place)
+SELECT place, COALESCE(sites.n, 0) AS n_sites, COALESCE(levels.n, 0) AS n_levels, first_date, last_date,
+       date_diff('day', first_date, last_date) + 1 - days AS missing_days
+FROM sites FULL JOIN levels USING (place)
+"""
+
+STATION_FEATURES_SQL = f"""
+SELECT s.site_id, t.* FROM gauge_sites s JOIN ({TWO_WEEK_TABLE_SQL}) t ON t.place = lower(replace(s.place, ' ', '-'))
+WHERE t.date BETWEEN DATE '2020-01-01' AND DATE '2026-12-31'
+"""
+
+# The last line of the day in the file that reaches furthest, beside all levels of the day.
+REPAIRED_LEVELS_SQL = r"""
+WITH fields AS (
+  SELECT path, line_no, regexp_extract(path, '(?:^|/)landing/([^/]+)/', 1) AS folder,
+         string_split(regexp_replace(text, '\r$', ''), ',') AS f
+  FROM gauge_lines WHERE line_no > 4),
+tokens AS (
+  SELECT path, line_no, NULLIF(folder, '') AS place, regexp_extract(trim(f[1]), '[^ ]*$') AS token, TRY_CAST(f[2] AS FLOAT) AS level FROM fields),
+counted AS (
+  SELECT *, CAST(COALESCE(CASE WHEN regexp_full_match(token, '\d\d/\d\d/\d{4}') THEN try_strptime(token, '%d/%m/%Y') END,
+                          CASE WHEN regexp_full_match(token, '\d{4}-\d\d-\d\d') THEN try_strptime(token, '%Y-%m-%d') END) AS DATE) AS date
+  FROM tokens WHERE level IS NOT NULL AND CAST(level AS VARCHAR) <> 'nan'),
+reaching AS (SELECT *, MAX(date) OVER (PARTITION BY path) AS reach FROM counted WHERE date IS NOT NULL)
+SELECT place, date, arg_max(level, (reach, path, line_no)) AS water_level, COUNT(DISTINCT level) AS n_levels
+FROM reaching GROUP BY place, date
+"""

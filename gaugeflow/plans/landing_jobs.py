@@ -10,12 +10,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gaugeflow.functions.text import landing_path
 from gaugeflow.sources import archives as arch
-from gaugeflow.sources.landing import fetch_manifest, fetch_urls
-from gaugeflow.sources.tables import read_source, replace_table, scan_table
+from gaugeflow.sources.landing import fetch_changed, fetch_manifest, fetch_urls
+from gaugeflow.sources.tables import read_source, replace_table, scan_table, table_exists
+from gaugeflow.workspace import cut_lineage
 
 LANDING_SCHEMA = "landing"
+FETCHED_TABLE = "fetched_gauge_files"
 
 
 def archive_members(spark: SparkSession, data_dir: str, contents: bool = True) -> DataFrame:
@@ -88,9 +92,41 @@ def archive_forcings(spark: SparkSession, data_dir: str) -> DataFrame:
     return arch.read_archive_forcings(archive_members(spark, data_dir))
 
 
-def land_gauge_files(manifest: DataFrame, landing_root: str, report_root: str | None = None) -> DataFrame:
-    """Fetch every station file of the manifest into the landing zone; one status row per site."""
-    return fetch_manifest(manifest, landing_root, report_root)
+def land_gauge_files(
+    manifest: DataFrame, landing_root: str, report_root: str | None = None, schema: str = LANDING_SCHEMA, root: str | None = None
+) -> DataFrame:
+    """Fetch every station file of the manifest into the landing zone; one status row per site.
+
+    The report is stored as ``gauge_fetch_report`` and read back, so that
+    looking at it does not fetch anything again.
+    """
+    replace_table(fetch_manifest(manifest, landing_root, report_root), schema, "gauge_fetch_report", root=root)
+    return scan_table(manifest.sparkSession, schema, "gauge_fetch_report")
+
+
+def refetch_changed_gauges(
+    manifest: DataFrame, landing_root: str, report_root: str | None = None, schema: str = LANDING_SCHEMA, root: str | None = None
+) -> DataFrame:
+    """Fetch the station files whose source changed since they were last landed.
+
+    What was landed is remembered in table ``fetched_gauge_files``, stored
+    after the fetch: a job stopped before that looks at the same files again.
+    Returns ``site_id, place, landing_path, status, lines`` for every site.
+    """
+    spark = manifest.sparkSession
+    paths = [landing_path(r, "place", "url") for r in (report_root or landing_root, landing_root)]
+    sites = manifest.select("site_id", "place", "url", paths[0].alias("landing_path"), paths[1].alias("target_path"))
+    asked = sites.select("url", "target_path").distinct()  # sites may share a file
+    if table_exists(spark, schema, FETCHED_TABLE):
+        known = scan_table(spark, schema, FETCHED_TABLE).drop("status")
+        found = cut_lineage(fetch_changed(asked.join(known, ["url", "target_path"], "left")))
+        ledger = found.unionByName(known.join(asked, ["url", "target_path"], "left_anti"), allowMissingColumns=True)
+    else:
+        unknown = [F.lit(None).cast(t).alias(c) for c, t in (("mark", "string"), ("digest", "string"), ("lines", "int"))]
+        found = ledger = cut_lineage(fetch_changed(asked.select("url", "target_path", *unknown)))
+    replace_table(ledger, schema, FETCHED_TABLE, root=root)
+    lines = F.when(F.col("status") != "failed", F.col("lines")).alias("lines")
+    return sites.join(found, ["url", "target_path"]).select("site_id", "place", "landing_path", "status", lines)
 
 
 def archive_streamflow(spark: SparkSession, data_dir: str) -> DataFrame:
