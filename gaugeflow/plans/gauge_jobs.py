@@ -100,6 +100,20 @@ def require_distinct_names(places: DataFrame) -> DataFrame:
     return names
 
 
+def check_feature_names(spark: SparkSession, source, listing: DataFrame) -> None:
+    """Fail if two stations with levels share a feature table's name.
+
+    The folders of ``listing`` tell in nearly every case; only files of folders
+    that do share a name are parsed, to see whether they hold levels.
+    """
+    names = distinct_places(listing).select("place", feature_table_name("place").alias("table_name"))
+    shared = names.groupBy("table_name").agg(F.count(F.lit(1)).alias("k"), F.collect_list("place").alias("places")).where("k > 1")
+    doubtful = [p for r in shared.select("places").collect() for p in r["places"]]
+    if doubtful:
+        raw = parse_gauge_lines(source) if isinstance(source, DataFrame) else read_landed_gauge_files(spark, source)
+        require_distinct_names(distinct_places(clean_levels(raw.where(F.col("place").isin(doubtful)))))
+
+
 def split_station_features(spark: SparkSession, schema: str = GAUGE_SCHEMA) -> DataFrame:
     """Give every station with a level its own feature set.
 
@@ -143,8 +157,7 @@ def refresh_gauge_tables(
     """
     # Listed first: a file that lands during the refresh counts as new the next time.
     listing = cut_lineage(_fingerprints(spark, source))
-    raw = parse_gauge_lines(source) if isinstance(source, DataFrame) else read_landed_gauge_files(spark, source)
-    require_distinct_names(distinct_places(clean_levels(raw)))
+    check_feature_names(spark, source, listing)
     load_raw_river_data(spark, source, schema, root)
     build_water_level_silver(spark, schema, root)
     build_two_week_table(spark, schema, root)
