@@ -19,15 +19,23 @@ from gaugeflow.llm.simhash import near_duplicate_documents
 from gaugeflow.llm.token_packing import pack_documents
 from gaugeflow.workspace import checkpoint_folder
 
-#: A document whose most probable language is less probable than this is no prose of a known language.
-MIN_LANGUAGE_PROBABILITY = 0.3
+#: How far the probability of the best language must lie from a blind guess (0) to certainty (1),
+#: whatever the number of languages. A document below that is no prose of a known language.
+MIN_LANGUAGE_CERTAINTY = 1 / 15
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those that fit no language the labels name."""
+    """Drop documents without a letter, and those that fit no language the labels name.
+
+    Without any labels, or with a single one, all documents that have a letter stay.
+    """
     model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    guess = 1 / len(model.languages)
+    least = guess + (1 - guess) * MIN_LANGUAGE_CERTAINTY - 1e-9
     row = docs.select(F.struct(*docs.columns).alias("row"), F.col("text").alias("text"))
-    known = predict_language(row, model).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_PROBABILITY))
+    known = predict_language(row, model).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least))
     return known.select("row.*")
 
 
