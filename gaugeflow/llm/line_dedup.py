@@ -17,11 +17,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from gaugeflow.llm.arrow_rows import record_batch, text_slices
 from gaugeflow.llm.components import connected_components
@@ -53,8 +56,10 @@ class _Lines:
         self.number = np.arange(len(self.end)) - np.repeat(np.cumsum(counts) - counts, counts)
         self.codes = codes
         self.hashed = SubstringHashes(codes)
-        parity = np.left_shift(np.uint64(1), mixed(codes) & np.uint64(31))
-        self.parity = np.bitwise_xor.reduceat(parity, self.start) if len(self.start) else parity[:0]
+
+    def parity(self) -> np.ndarray:
+        """Bits that tell which letters, in 32 classes, each line holds an odd number of times."""
+        return np.bitwise_xor.reduceat(np.left_shift(np.uint64(1), mixed(self.codes) & np.uint64(31)), self.start)
 
     def blank(self) -> np.ndarray:
         """Whether each line is empty or only white space, which the line break behind it is too."""
@@ -115,7 +120,7 @@ def segment_keys(docs: DataFrame, text: str, max_edits: int = MAX_EDITS, min_cha
             at = np.unique(ids, return_index=True)[1]
             at = at[lines.length[at] >= max(min_chars, parts)]
             start, length = lines.start[at], lines.length[at]
-            mark = (lines.parity[at] << np.uint64(_LENGTH_BITS)) | length.astype(np.uint64)
+            mark = (lines.parity()[at] << np.uint64(_LENGTH_BITS)) | length.astype(np.uint64)
             for less in range(max_edits + 1):  # lengths of the lines that are searched for
                 target = length - less
                 for i in range(parts):
@@ -282,6 +287,19 @@ def repeated_lines(rows: DataFrame, max_edits: int = MAX_EDITS, min_chars: int =
     return late.groupBy("row_no").agg(F.collect_list("line_no").alias("line_nos"))
 
 
+@F.pandas_udf(StringType())
+def _without_lines(texts: pd.Series, line_nos: pd.Series) -> pd.Series:
+    def cut(text: str | None, numbers: np.ndarray | None) -> str | None:
+        if text is None:
+            return None
+        lines = text.split("\n")
+        kept = np.ones(len(lines), bool)
+        kept[numbers] = False
+        return "\n".join(compress(lines, kept.tolist()))
+
+    return pd.Series([cut(t, n) for t, n in zip(texts, line_nos, strict=True)], dtype=object)
+
+
 def drop_repeated_lines(
     docs: DataFrame, key: str = "doc_id", text: str = "text", max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS
 ) -> DataFrame:
@@ -294,7 +312,6 @@ def drop_repeated_lines(
     rows = numbered_rows(docs, key)
     texts = rows.select(F.col(f"row.{key}").cast("long").alias("doc"), "row_no", F.col(f"row.{text}").cast("string").alias("text"))
     joined = rows.join(repeated_lines(texts, max_edits, min_chars), "row_no", "left")
-    lines = F.split(F.col(f"row.{text}"), "\n", -1)
-    kept = F.filter(lines, lambda line, i: ~F.array_contains("line_nos", i))
-    cleaned = F.when(F.col("line_nos").isNull(), F.col(f"row.{text}")).otherwise(F.array_join(kept, "\n"))
+    touched = F.when(F.col("line_nos").isNotNull(), F.col(f"row.{text}").cast("string"))  # other texts stay in the JVM
+    cleaned = F.when(F.col("line_nos").isNull(), F.col(f"row.{text}")).otherwise(_without_lines(touched, F.col("line_nos")))
     return joined.select(*[cleaned.alias(c) if c == text else F.col(f"row.{c}").alias(c) for c in docs.columns])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
 
@@ -40,6 +41,12 @@ def test_language_stage_drops_what_has_no_letters(spark, docs):
     assert pipeline.keep_known_languages(spark, docs.limit(0), "").count() == 0
 
 
+def test_language_stage_keeps_corpora_with_few_or_no_labels(spark, docs):
+    with_letters = [r for r in _rows(docs) if r[0] not in (8, 9, 10)]
+    for label in (F.lit(None).cast("string"), F.when(F.col("doc_id") == 1, "en")):
+        assert _rows(pipeline.keep_known_languages(spark, docs.withColumn("lang", label), "")) == with_letters
+
+
 def test_line_stage_keeps_the_first_of_each_line(spark, docs):
     kept = pipeline.remove_repeated_lines(spark, docs.where("doc_id > 7"), "")
     assert kept.schema == docs.schema
