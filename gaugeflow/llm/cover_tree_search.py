@@ -5,6 +5,10 @@ block in a task of bounded size. There both sides are indexed by a cover tree,
 whose nodes know how far their points lie from their centre at most. The radii
 bound every inner product between two nodes, so a pair of nodes is dropped as a
 whole once the bound is below the worst *k*-th score among its queries.
+
+A node is only divided where a few centres cover most of it. Vectors that all
+lie far apart, as many dimensions make them, stay together in one leaf, and two
+leaves are scored by one matrix product.
 """
 
 from __future__ import annotations
@@ -17,9 +21,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Vectors and queries that one task indexes.
-DATA_BLOCK, QUERY_BLOCK = 16_384, 4_096
+DATA_BLOCK, QUERY_BLOCK = 16_384, 16_384
 #: Radii shrink by this factor from level to level; smaller nodes stay whole.
 _SHRINK, _DATA_LEAF, _QUERY_LEAF = 1.25, 256, 64
+#: Centres that must cover half of a node for it to be divided.
+_CENTRES = 16
+#: Scores computed at once.
+_SCORES = 1 << 21
 
 
 @dataclass
@@ -51,12 +59,16 @@ def cover_tree(points: np.ndarray, leaf: int) -> _Node:
         if len(parent.members) <= leaf or parent.radius <= 1e-5 * (1 + parent.size):
             continue
         scale, left = min(scale, parent.radius) / _SHRINK, parent.members
-        while len(left):
+        while len(left) and len(parent.children) < _CENTRES:
             distance = distances(left, left[0])
             distance[0] = 0
             near = distance <= scale
             parent.children.append(node(left[near], distance[near]))
             left = left[~near]
+        if 2 * len(left) > len(parent.members):
+            parent.children = []
+        elif len(left):
+            parent.children.append(node(left, distances(left, left[0])))
         grow += [(child, scale) for child in parent.children]
     return root
 
@@ -69,10 +81,21 @@ class _Best:
         self.score = np.full((queries, k), -np.inf)
         self.id = np.full((queries, k), np.iinfo(np.int64).max)
 
-    def add(self, query: int, scores: np.ndarray, ids: np.ndarray) -> None:
-        scores, ids = np.concatenate((self.score[query], scores)), np.concatenate((self.id[query], ids))
-        order = np.lexsort((ids, -scores))[: self.k]
-        self.score[query], self.id[query] = scores[order], ids[order]
+    def add(self, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Take in the scores of some queries (rows) with vectors ``ids`` (columns)."""
+        least = self.score[queries, -1]
+        if len(ids) > self.k:
+            least = np.maximum(least, np.partition(scores, len(ids) - self.k, axis=1)[:, len(ids) - self.k])
+        row, column = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+        rows, owner = np.unique(row, return_inverse=True)
+        queries = queries[rows]
+        owner = np.concatenate((np.repeat(np.arange(len(rows)), self.k), owner))
+        score = np.concatenate((self.score[queries].ravel(), scores[row, column]))
+        ids = np.concatenate((self.id[queries].ravel(), ids[column]))
+        order = np.lexsort((ids, -score, owner))
+        place = np.arange(len(order)) - np.searchsorted(owner[order], owner[order])
+        order = order[place < self.k]
+        self.score[queries], self.id[queries] = score[order].reshape(-1, self.k), ids[order].reshape(-1, self.k)
 
 
 def search_block(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_ids: np.ndarray, k: int) -> _Best:
@@ -84,11 +107,12 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, d
         if bound < best.score[q.members, -1].min():
             continue
         if not q.children and not d.children:
-            scores = queries[q.members] @ data[d.members].T
-            scores[query_ids[q.members][:, None] == data_ids[d.members][None, :]] = -np.inf
-            hits = (scores >= best.score[q.members, -1][:, None]) & (scores > -np.inf)
-            for row in np.flatnonzero(hits.any(axis=1)):
-                best.add(q.members[row], scores[row, hits[row]], data_ids[d.members[hits[row]]])
+            rows = max(1, _SCORES // len(d.members))
+            for at in range(0, len(q.members), rows):
+                asked = q.members[at : at + rows]
+                scores = queries[asked] @ data[d.members].T
+                scores[query_ids[asked][:, None] == data_ids[d.members][None, :]] = -np.inf
+                best.add(asked, scores, data_ids[d.members])
             continue
         pairs = []
         for a in q.children or [q]:

@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from gaugeflow.llm import cover_tree_search
 from gaugeflow.llm.components import connected_components
 from gaugeflow.llm.cover_tree_search import search_block, top_inner_products
 from gaugeflow.llm.group_links import linked_in_groups
@@ -46,6 +47,19 @@ def test_search_equals_all_inner_products():
         assert best.id[q].tolist() == ids[order].tolist()
 
 
+def test_search_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(cover_tree_search, "DATA_BLOCK", 70)
+    monkeypatch.setattr(cover_tree_search, "QUERY_BLOCK", 30)
+    rng = np.random.default_rng(8)
+    centres = rng.integers(-50, 50, (6, 8))
+    data = (centres[rng.integers(0, 6, 400)] + rng.integers(-2, 3, (400, 8))).astype(float)  # tight groups, which the trees divide
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(data.tolist())], "vec_id long, vector array<double>")
+    got = top_inner_products(rows.where("vec_id % 4 = 0"), rows, k=7).collect()
+    scores = data @ data.T
+    want = [(q, r + 1, i, scores[q, i]) for q in range(0, 400, 4) for r, i in enumerate([i for i in np.lexsort((np.arange(400), -scores[q])) if i != q][:7])]
+    assert sorted(tuple(r) for r in got) == want
+
+
 def test_search_skips_unusable_vectors_and_small_tables(spark):
     rows = [(1, [1.0, 2.0], 0), (2, [1.0, 1.0], 0), (3, None, 0), (4, [1.0, None], 0), (5, [float("nan"), 1.0], 0), (6, [float("inf"), 0.0], 0), (7, [9.0], 0)]
     df = spark.createDataFrame(rows, "vec_id long, vector array<double>, score int")
