@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.operators.timewindow import BUCKET
+from gaugeflow.sources.tables import feature_keys, scan_table
 
 # Largest side, in rows, that is shipped whole to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -97,3 +98,9 @@ def lookup_as_of(
         found["_t"].alias(feature_time),
         *[found[v].alias(v) for v in value_cols],
     )
+
+
+def lookup_in_feature_table(requests: DataFrame, schema: str, name: str, request_time: str, value_cols: Sequence[str]) -> DataFrame:
+    """``lookup_as_of`` in a stored feature table, by the keys that the table records; ``requests`` has them under the same names."""
+    keys, time_key = feature_keys(requests.sparkSession, schema, name)
+    return lookup_as_of(requests, scan_table(requests.sparkSession, schema, name), keys, request_time, time_key, value_cols)

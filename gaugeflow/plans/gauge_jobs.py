@@ -350,6 +350,15 @@ def feature_key_check(spark: SparkSession, data_dir: str, schema: str = GAUGE_SC
     return store_feature_table(table, schema, "water_level_features", ["place"], "date", root)
 
 
+def publish_daily_features(spark: SparkSession, data_dir: str, schema: str = GAUGE_SCHEMA, root: str | None = None) -> DataFrame:
+    """Store the daily-mean lag table as feature table ``daily_level_features``; the job fails if a key repeats."""
+    from gaugeflow.sources.tables import require_unique_keys, store_feature_table
+
+    features = cut_lineage(two_week_daily_mean(spark, data_dir))  # read by the key check and by the write
+    require_unique_keys(store_feature_table(features, schema, "daily_level_features", ["place"], "date", root))
+    return scan_table(spark, schema, "daily_level_features")
+
+
 def level_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate level percentiles of every station."""
     from gaugeflow.operators.signatures import level_percentiles

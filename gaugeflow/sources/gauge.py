@@ -12,6 +12,10 @@ Both go through the same line parser, so they give the same raw readings.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +63,35 @@ def skip_preamble(spark: SparkSession, path: str, n: int = PREAMBLE_LINES) -> Da
     return read_downloaded_files(spark, path).where(F.col("line_no") > n)
 
 
+def lines_after_preamble(spark: SparkSession, path, n: int = PREAMBLE_LINES) -> DataFrame:
+    """``path, text`` of every line but the first ``n`` of each file, however large the files are.
+
+    Files are split between tasks as any text is; only the task with a file's
+    first part has lines to skip. A file's first part must hold its preamble,
+    which it does unless that is longer than ``spark.sql.files.maxPartitionBytes``.
+    """
+    rows = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(path)
+    rows = rows.select(file_path_column().alias("path"), F.col("_metadata.file_block_start").alias("part"), F.col("value").alias("text"))
+
+    def skip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, left = None, 0
+        for batch in batches:
+            files, parts = batch.column(0).dictionary_encode(), batch.column(1).to_numpy()
+            codes = files.indices.to_numpy()
+            starts = np.flatnonzero(np.concatenate(([True], (codes[1:] != codes[:-1]) | (parts[1:] != parts[:-1])))) if len(codes) else []
+            keep = np.ones(len(codes), bool)
+            for start, end in zip(starts, [*starts[1:], len(codes)], strict=True):
+                piece = (files.dictionary[int(codes[start])].as_py(), int(parts[start]))
+                if piece != current:
+                    current, left = piece, n if piece[1] == 0 else 0
+                dropped = min(left, end - start)
+                keep[start : start + dropped] = False
+                left -= dropped
+            yield batch.select(["path", "text"]).filter(pa.array(keep))
+
+    return rows.mapInArrow(skip, "path string, text string")
+
+
 def file_path_column() -> F.Column:
     """The path of the file a row was read from, as it is on disk: Spark reports it URL-encoded."""
     return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
@@ -73,7 +106,7 @@ def read_gauge_csv(spark: SparkSession, path, skip: int = 0) -> DataFrame:
     does the work: a field that is not a number is NULL on its own, missing
     fields are NULL, extra fields are dropped and CRLF line ends are handled.
     With ``skip > 0`` the first ``skip`` physical lines of each file are
-    dropped first (``skip_preamble``) and the same rules apply line by line.
+    dropped first (``lines_after_preamble``) and the same rules apply line by line.
     """
     if skip == 0:
         rows = (
@@ -84,7 +117,7 @@ def read_gauge_csv(spark: SparkSession, path, skip: int = 0) -> DataFrame:
             .csv(path)
         )
         return rows.select(file_path_column().alias("path"), *rows.columns)
-    lines = skip_preamble(spark, path, skip).where(is_data_line("text"))
+    lines = lines_after_preamble(spark, path, skip).where(is_data_line("text"))
     return lines.select("path", *gauge_fields("text"))
 
 
@@ -142,6 +175,7 @@ __all__ = [
     "RAW_COLUMNS",
     "clean_levels",
     "filter_place",
+    "lines_after_preamble",
     "parse_gauge_lines",
     "parse_landed_lines",
     "read_downloaded_files",

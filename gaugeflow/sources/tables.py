@@ -219,6 +219,15 @@ def store_feature_table(
     return repeats
 
 
+def feature_keys(spark: SparkSession, schema: str, name: str) -> tuple[list[str], str]:
+    """Primary keys and time key that a feature table was stored with."""
+    table_exists(spark, schema, name)
+    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {qualified(schema, name)}").collect()}
+    if "primary_key" not in properties:
+        raise FeatureKeyError(f"{qualified(schema, name)} is no feature table")
+    return properties["primary_key"].split(","), properties["time_key"]
+
+
 def require_unique_keys(repeats: DataFrame) -> None:
     """Fail a job whose feature table was refused because a key repeats."""
     first = repeats.limit(1).collect()

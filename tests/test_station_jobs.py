@@ -11,9 +11,12 @@ import pytest
 from compare import assert_same_rows, duckdb_rows
 from pyspark.sql import functions as F
 
+from gaugeflow.operators.joins import lookup_in_feature_table
 from gaugeflow.operators.repair import fill_single_days, repair_levels
 from gaugeflow.operators.stations import read_station_features
 from gaugeflow.plans import basin_jobs, basin_sql, gauge_jobs, gauge_sql, landing_jobs
+from gaugeflow.sources.gauge import lines_after_preamble
+from gaugeflow.sources.tables import FeatureKeyError, replace_table, require_unique_keys, store_feature_table, table_exists
 
 PREAMBLE = ["name", "number", "parameters", "header"]
 
@@ -151,3 +154,34 @@ def test_a_lone_basin_has_no_skill_from_others(spark, sf_mid, tmp_path):
         table.where(F.col("basin") == "00000017").write.parquet(f"{tmp_path}/{name}.parquet")
     (row,) = basin_jobs.unseen_basin_skill(spark, str(tmp_path)).collect()
     assert row.n_fit == 0 and row.n_test > 0 and row.nse_test is None
+
+
+def test_large_station_files_are_split(spark, tmp_path):
+    for name, n in (("a", 20_000), ("b", 3), ("c", 0), ("d e+f", 5_000)):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "1.csv").write_text("\n".join(PREAMBLE + [f"09:00 01/01/2020,{i}.5,{name}" for i in range(n)]))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        lines = lines_after_preamble(spark, str(tmp_path))
+        parts = lines.where("path LIKE '%/a/1.csv'").select(F.spark_partition_id()).distinct().count()
+        got = sorted((r.path.split("/")[-2], r.text) for r in lines.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert parts > 5
+    assert got == sorted((name, f"09:00 01/01/2020,{i}.5,{name}") for name, n in (("a", 20_000), ("b", 3), ("d e+f", 5_000)) for i in range(n))
+
+
+def test_feature_tables_know_their_keys(spark, sf_small):
+    features = gauge_jobs.publish_daily_features(spark, sf_small, "t_features")
+    asked = features.select("place").distinct().withColumn("asked", F.lit("2021-03-01").cast("date"))
+    got = lookup_in_feature_table(asked, "t_features", "daily_level_features", "asked", ["water_level"])
+    want = features.where("date <= '2021-03-01'").groupBy("place").agg(F.max("date").alias("date"))
+    assert {(r.place, r.date) for r in got.collect() if r.date} == {(r.place, r.date) for r in want.collect()}
+    repeated = spark.createDataFrame([("a", 1, 1.0), ("a", 1, 2.0)], "place string, date int, x double")
+    with pytest.raises(FeatureKeyError, match="repeats"):
+        require_unique_keys(store_feature_table(repeated, "t_features", "refused", ["place"], "date"))
+    assert not table_exists(spark, "t_features", "refused")
+    replace_table(repeated, "t_features", "plain")
+    with pytest.raises(FeatureKeyError, match="no feature table"):
+        lookup_in_feature_table(asked, "t_features", "plain", "asked", ["x"])
