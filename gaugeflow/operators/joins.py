@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcasts and the as-of lookup."""
+"""The as-of lookup: the latest row of a key at or before a time."""
 
 from __future__ import annotations
 
@@ -10,27 +10,6 @@ from pyspark.sql import functions as F
 from gaugeflow.operators.timewindow import BUCKET
 from gaugeflow.sources.tables import feature_keys, scan_table
 
-# Largest side, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a stored dimension table for broadcast only after counting it.
-
-    Meant for plain table scans (basins, run lists), whose count is cheap.
-    Dimension tables are small today but nothing bounds them; above ``max_rows``
-    the side is left to a shuffled join (with adaptive skew handling). Tables
-    derived by an aggregation are joined without a hint instead: adaptive
-    execution measures them when their stage finishes and broadcasts them
-    only when they are small, without computing them twice.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def broadcast_listed(df: DataFrame, n_rows: int, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a table built from ``n_rows`` driver-side values when that count is small."""
-    return F.broadcast(df) if n_rows <= max_rows else df
-
 
 def lookup_as_of(
     requests: DataFrame,

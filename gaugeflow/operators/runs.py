@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.dates import dmy_date
-from gaugeflow.operators.joins import broadcast_if_small
 from gaugeflow.operators.metrics import RESULT_KEY, last_step_rows
 from gaugeflow.plans.config import (
     DEFAULT_BATCH_SIZE,
@@ -74,7 +73,7 @@ def filter_basins(series: DataFrame, runs: DataFrame) -> DataFrame:
     The run-basin list is small and broadcast after a size check; a basin
     listed twice gives its rows once.
     """
-    return series.select("basin", "date").join(broadcast_if_small(listed_basins(runs)), "basin").select(
+    return series.select("basin", "date").join(listed_basins(runs), "basin").select(
         "run_id", "basin", "date"
     )
 

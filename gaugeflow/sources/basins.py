@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.dates import date_from_parts
 from gaugeflow.functions.hydro import cfs_to_mm_per_day
-from gaugeflow.operators.joins import broadcast_if_small
 
 # The three daily weather products and the variables each one carries.
 FORCING_PRODUCTS = ("daymet", "maurer", "nldas")
@@ -77,7 +76,7 @@ def read_streamflow(streamflow: DataFrame, basins: DataFrame) -> DataFrame:
         .groupBy("basin", "date")
         .agg(F.first("flow_cfs").alias("flow_cfs"), F.first("flag").alias("flag"))
     )
-    areas = broadcast_if_small(basins.select("basin", "area_m2"))
+    areas = basins.select("basin", "area_m2")
     return daily.join(areas, "basin", "left").select(
         "basin", "date", cfs_to_mm_per_day("flow_cfs", "area_m2").alias("qobs"), "flag"
     )
