@@ -22,6 +22,7 @@ from gaugeflow.functions.util import is_number
 from gaugeflow.operators.metrics import RESULT_KEY
 from gaugeflow.sources.tables import merge_by_key, qualified
 from gaugeflow.streaming.gauge_stream import ANY_AGE
+from gaugeflow.workspace import cut_lineage
 
 RESULTS_SCHEMA = (
     "run_id string, epoch int, period string, basin string, freq string, date date, "
@@ -60,7 +61,8 @@ def start_run_metrics(
     sums = result_sums(results)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(batch, schema, SUMS_TABLE, ["run_id", "basin", "time_step"], "run_id")
+        # Stored first: the merge reads it more than once, and each read would aggregate the batch anew.
+        merge_by_key(cut_lineage(batch), schema, SUMS_TABLE, ["run_id", "basin", "time_step"], "run_id")
 
     writer = sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

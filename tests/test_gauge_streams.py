@@ -6,6 +6,7 @@ import os
 import time
 
 from gaugeflow.operators.lags import lag_features
+from gaugeflow.streaming import gauge_stream
 from gaugeflow.streaming.gauge_stream import (
     landed_readings_stream,
     start_gauge_ingest,
@@ -45,3 +46,16 @@ def test_new_checkpoint_adds_to_the_two_week_table(spark, tmp_path):
     got, want = two_week_stream_table(spark, schema), lag_features(silver)
     assert got.count() == want.count() == 5
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_merged_deliveries_keep_the_two_week_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(gauge_stream, "MERGE_EVERY", 2)
+    schema, landing, checkpoint = "t_merged_stream", tmp_path / "landing", str(tmp_path / "checkpoint")
+    for i, first in enumerate((20, 1, 9, 17, 5)):  # days arrive late and twice
+        _land(landing / "a", f"{i}.csv", first, 8, 1)
+        start_two_week_stream(landed_readings_stream(spark, str(landing), 1), checkpoint, schema).awaitTermination()
+    state = spark.table(f"{schema}.two_week_stream_readings")
+    assert state.count() == 40 and state.select("delivery").distinct().count() == 1 + 1  # batches 0 to 3, and 4
+    got, want = two_week_stream_table(spark, schema), lag_features(state.select("place", "date", "water_level"))
+    assert got.count() == want.count() > 5
+    assert got.exceptAll(want.select(*got.columns)).count() == 0
