@@ -43,10 +43,13 @@ def publish_members(
     schema: str = LANDING_SCHEMA,
     root: str | None = None,
 ) -> DataFrame:
-    """Store the safe members of ``subtrees`` partitioned by subtree; unsafe ones are never written."""
+    """Store the safe members of ``subtrees`` partitioned by subtree; unsafe ones are never written.
+
+    A member too large for one row has several, numbered by ``part``.
+    """
     routed = arch.route_members(members, subtrees)
     replace_table(routed, schema, "archive_members", partition_by=["subtree"], cluster_by=["member"], root=root)
-    return scan_table(spark_of(members), schema, "archive_members", ["archive", "member", "subtree", "size", "content"])
+    return scan_table(spark_of(members), schema, "archive_members", ["archive", "member", "subtree", "size", "part", "content"])
 
 
 def spark_of(df: DataFrame) -> SparkSession:
@@ -74,7 +77,7 @@ def land_archives_from_urls(
 
 def published_members(spark: SparkSession, data_dir: str, schema: str = LANDING_SCHEMA, root: str | None = None) -> DataFrame:
     """Members of the four default subtrees of every delivered archive, stored by subtree."""
-    return publish_archives(read_source(spark, data_dir, "archives"), arch.DEFAULT_SUBTREES, schema, root)
+    return publish_archives(read_source(spark, data_dir, "archives"), arch.DEFAULT_SUBTREES, schema, root).drop("part")
 
 
 def landed_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ Archives arrive as a binary-file listing (``path, modification_time, length,
 content``), the shape ``spark.read.format("binaryFile")`` gives. Each archive
 is unpacked inside a task (``mapInPandas``) and yields one row per member, a
 few members per Arrow batch, so a task holds one archive and a bounded
-batch of members at a time. Everything after that is DataFrame expressions.
+batch of members at a time. A member larger than a row can hold gives several
+rows, numbered by ``part``. Everything after that is DataFrame expressions.
 
 A member is *safe* when its path is not absolute and has no ``..``
 segment; unsafe members are never published or written anywhere.
@@ -12,7 +13,9 @@ segment; unsafe members are never published or written anywhere.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from io import BytesIO
+from zipfile import ZipFile, ZipInfo
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,9 +27,11 @@ from gaugeflow.functions.dates import date_from_parts
 DATASET_ROOT = "basin_dataset_public_v1p2/"
 # Subtrees published by default: forcing means, metadata, elevation-band and HRU forcings.
 DEFAULT_SUBTREES = ("basin_mean_forcing", "basin_metadata", "elev_bands_forcing", "hru_forcing")
-MEMBER_SCHEMA = "archive string, member string, size long, is_dir boolean, content binary"
-# Members per Arrow batch coming out of the unpacking task.
-MEMBERS_PER_BATCH = 64
+MEMBER_SCHEMA = "archive string, member string, size long, is_dir boolean, part int, content binary"
+# Members per Arrow batch coming out of the unpacking task, and the bytes that end a batch early.
+MEMBERS_PER_BATCH, BYTES_PER_BATCH = 64, 64 << 20
+# Bytes of a member that one row holds; rows and Arrow batches end at 2 GiB.
+PART_BYTES = 1 << 30
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -34,39 +39,54 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").option("recursiveFileLookup", True).load(path)
 
 
-def expand_archives(archives: DataFrame, members_per_batch: int = MEMBERS_PER_BATCH, contents: bool = True) -> DataFrame:
-    """One row per member of every zip: ``archive, member, size, is_dir, content``.
+def _member_parts(zf: ZipFile, info: ZipInfo, part_bytes: int) -> Iterator[tuple[int, bytes]]:
+    """Number and bytes of every part of a member, at least one, without ever holding two."""
+    if info.is_dir():
+        yield 0, b""
+        return
+    with zf.open(info) as stream:
+        part, content = 0, stream.read(part_bytes)
+        while content or not part:
+            yield part, content
+            part, content = part + 1, stream.read(part_bytes)
+
+
+def _member_batches(rows: Iterable[tuple], members_per_batch: int = MEMBERS_PER_BATCH) -> Iterator[pd.DataFrame]:
+    """Member rows as data frames of bounded length and size."""
+    names = [field.split()[0] for field in MEMBER_SCHEMA.split(", ")]
+    held: list[tuple] = []
+    size = 0
+    for row in rows:
+        held.append(row)
+        size += len(row[-1] or b"")
+        if len(held) >= members_per_batch or size >= BYTES_PER_BATCH:
+            yield pd.DataFrame(held, columns=names)
+            held, size = [], 0
+    if held:
+        yield pd.DataFrame(held, columns=names)
+
+
+def expand_archives(
+    archives: DataFrame, members_per_batch: int = MEMBERS_PER_BATCH, contents: bool = True, part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """One row per member of every zip: ``archive, member, size, is_dir, part, content``.
 
     ``size`` is the uncompressed length. Archives are spread one per task
     before unpacking. Without ``contents`` only the archives' directories
-    are read, nothing is decompressed and ``content`` is NULL.
+    are read, nothing is decompressed and ``content`` is NULL. A member of more
+    than ``part_bytes`` has a row for each part, from ``part`` 0.
     """
-    per_batch = int(members_per_batch)
 
     def unpack(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
-        import io
-        import zipfile
+        def members() -> Iterator[tuple]:
+            for batch in batches:
+                for archive, blob in zip(batch["path"], batch["content"], strict=True):
+                    with ZipFile(BytesIO(blob)) as zf:
+                        for info in zf.infolist():
+                            for part, content in _member_parts(zf, info, part_bytes) if contents else [(0, None)]:
+                                yield archive, info.filename, info.file_size, info.is_dir(), part, content
 
-        rows: list[dict] = []
-        for batch in batches:
-            for archive, blob in zip(batch["path"], batch["content"], strict=True):
-                with zipfile.ZipFile(io.BytesIO(blob)) as zf:
-                    for info in zf.infolist():
-                        is_dir = info.is_dir()
-                        rows.append(
-                            {
-                                "archive": archive,
-                                "member": info.filename,
-                                "size": int(info.file_size),
-                                "is_dir": is_dir,
-                                "content": (b"" if is_dir else zf.read(info)) if contents else None,
-                            }
-                        )
-                        if len(rows) >= per_batch:
-                            yield pd.DataFrame(rows)
-                            rows = []
-        if rows:
-            yield pd.DataFrame(rows)
+        return _member_batches(members(), members_per_batch)
 
     spread = archives.select("path", "content").repartition(F.col("path"))
     return spread.mapInPandas(unpack, MEMBER_SCHEMA)
@@ -92,7 +112,7 @@ def route_members(members: DataFrame, subtrees: Sequence[str] = DEFAULT_SUBTREES
         safe_files(members)
         .withColumn("subtree", subtree)
         .where(F.col("subtree").isin(list(subtrees)))
-        .select("archive", "member", "subtree", "size", "content")
+        .select("archive", "member", "subtree", "size", "part", "content")
     )
 
 
@@ -110,6 +130,7 @@ def file_inventory(members: DataFrame) -> DataFrame:
     """``folder, files, bytes`` over every safe file member (a path in two archives counts twice)."""
     return (
         safe_files(members)
+        .where("part = 0")
         .groupBy(member_folder("member").alias("folder"))
         .agg(F.count(F.lit(1)).alias("files"), F.sum("size").cast("long").alias("bytes"))
     )
@@ -131,6 +152,13 @@ def find_files(members: DataFrame, pattern: str, n: int = 10) -> DataFrame:
     )
 
 
+def _text_lines() -> Column:
+    """The lines of a member's text, which must lie in one row."""
+    parted = F.raise_error(F.concat(F.col("member"), F.lit(" is too large to be parsed as text")))
+    whole = F.when(F.octet_length("content") >= F.col("size"), F.col("content")).otherwise(parted.cast("binary"))
+    return F.split(F.regexp_replace(F.decode(whole, "UTF-8"), "\r", ""), "\n")
+
+
 FORCING_FILE = r"^" + DATASET_ROOT.replace(".", r"\.") + r"basin_mean_forcing/([^/]+)/[^/]+/(([^/_]+)_[^/]*_forcing_leap\.txt)$"
 FORCING_VALUES = ("dayl", "prcp", "srad", "swe", "tmax", "tmin", "vp")
 
@@ -147,7 +175,7 @@ def read_archive_forcings(members: DataFrame) -> DataFrame:
     files = safe_files(members).where(F.col("member").rlike(FORCING_FILE)).select(
         F.regexp_extract("member", FORCING_FILE, 1).alias("product"),
         F.regexp_extract("member", FORCING_FILE, 3).alias("basin"),
-        F.split(F.regexp_replace(F.decode("content", "UTF-8"), "\r", ""), "\n").alias("lines"),
+        _text_lines().alias("lines"),
     )
     files = files.withColumn("area_m2", F.trim(F.get("lines", 2)).try_cast("double"))
     lines = files.select("basin", "product", "area_m2", F.posexplode("lines").alias("i", "line")).where(
@@ -170,9 +198,7 @@ STREAMFLOW_FILE = r"^" + DATASET_ROOT.replace(".", r"\.") + r"usgs_streamflow/[^
 
 def _member_lines(members: DataFrame, pattern: str) -> DataFrame:
     """``member, i, line`` of the safe members whose path matches ``pattern`` (0-based ``i``)."""
-    files = safe_files(members).where(F.col("member").rlike(pattern)).select(
-        "member", F.split(F.regexp_replace(F.decode("content", "UTF-8"), "\r", ""), "\n").alias("lines")
-    )
+    files = safe_files(members).where(F.col("member").rlike(pattern)).select("member", _text_lines().alias("lines"))
     return files.select("member", F.posexplode("lines").alias("i", "line")).where(F.trim("line") != "")
 
 
@@ -216,54 +242,48 @@ def read_archive_streamflow(members: DataFrame, areas: DataFrame | None = None)
     )
 
 
-def expand_archive_files(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
+def expand_archive_files(spark: SparkSession, path: str, partitions: int | None = None, part_bytes: int = PART_BYTES) -> DataFrame:
     """Members of the zip archives stored under ``path``, read in parallel by member.
 
     For archives too large to hold in one task. A first pass lists each
     archive's central directory (only ``path`` is read from the listing, so
     no archive bytes travel); the member rows are then spread over tasks,
     and each task opens the archives it needs through ``pyarrow.fs`` and
-    seeks to its own members. Memory per task is bounded by the largest
-    member, not the archive. Output as ``expand_archives``.
+    seeks to its own members. Memory per task is bounded by ``part_bytes``,
+    whatever the size of archives and members. Output as ``expand_archives``.
     """
     listing = read_archives(spark, path).select("path")
 
     def list_members(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
-        import zipfile
-
         from pyarrow import fs as pafs
 
         for batch in batches:
             rows = []
             for archive in batch["path"]:
                 filesystem, inner = pafs.FileSystem.from_uri(archive.replace("s3a://", "s3://", 1))
-                with filesystem.open_input_file(inner) as handle, zipfile.ZipFile(handle) as zf:
+                with filesystem.open_input_file(inner) as handle, ZipFile(handle) as zf:
                     for i, info in enumerate(zf.infolist()):
                         rows.append((archive, info.filename, int(info.file_size), info.is_dir(), i))
             yield pd.DataFrame(rows, columns=["archive", "member", "size", "is_dir", "idx"])
 
     def read_members(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
-        import zipfile
-
         from pyarrow import fs as pafs
 
         opened: dict = {}
-        try:
+
+        def members() -> Iterator[tuple]:
             for batch in batches:
-                rows = []
                 for archive, member, size, is_dir, idx in batch.itertuples(index=False, name=None):
                     if archive not in opened:
                         filesystem, inner = pafs.FileSystem.from_uri(archive.replace("s3a://", "s3://", 1))
                         handle = filesystem.open_input_file(inner)
-                        opened[archive] = (handle, zipfile.ZipFile(handle))
+                        opened[archive] = (handle, ZipFile(handle))
                     zf = opened[archive][1]
-                    content = b"" if is_dir else zf.read(zf.infolist()[idx])
-                    rows.append((archive, member, size, is_dir, content))
-                    if len(rows) >= MEMBERS_PER_BATCH:
-                        yield pd.DataFrame(rows, columns=["archive", "member", "size", "is_dir", "content"])
-                        rows = []
-                if rows:
-                    yield pd.DataFrame(rows, columns=["archive", "member", "size", "is_dir", "content"])
+                    for part, content in _member_parts(zf, zf.infolist()[idx], part_bytes):
+                        yield archive, member, size, is_dir, part, content
+
+        try:
+            yield from _member_batches(members())
         finally:
             for handle, zf in opened.values():
                 zf.close()

@@ -155,6 +155,25 @@ def test_archive_files_read_by_member_equal_listing(spark, tmp_path):
     assert by_member.count() == 14
 
 
+def test_large_members_are_published_in_parts(spark, tmp_path):
+    folder = f"{arch.DATASET_ROOT}basin_metadata/"
+    files = {f"{folder}large.bin": bytes(range(256)) * 14, f"{folder}even.bin": b"x" * 2000, f"{folder}empty.txt": b""}
+    with zipfile.ZipFile(tmp_path / "a.zip", "w", zipfile.ZIP_DEFLATED) as zf:
+        for name, content in files.items():
+            zf.writestr(name, content)
+    by_member = arch.expand_archive_files(spark, str(tmp_path), part_bytes=1000)
+    whole = arch.expand_archives(arch.read_archives(spark, str(tmp_path)), part_bytes=1000)
+    assert sorted(by_member.collect()) == sorted(whole.collect())
+    rows = landing_jobs.publish_members(by_member, schema="t_parts").orderBy("member", "part").collect()
+    assert {name: [r["part"] for r in rows if r["member"] == name] for name in files} == dict(zip(files, ([0, 1, 2, 3], [0, 1], [0]), strict=True))
+    assert {name: b"".join(r["content"] for r in rows if r["member"] == name) for name in files} == files
+    assert [tuple(r) for r in arch.file_inventory(by_member).collect()] == [("basin_metadata", 3, 5584)]
+    with zipfile.ZipFile(tmp_path / "b.zip", "w") as zf:
+        zf.writestr(f"{folder}gauge_information.txt", "gauge_id;huc_02;gauge_name;area_m2\n" * 50)
+    with pytest.raises(Exception, match="too large to be parsed"):
+        arch.read_archive_gauge_information(arch.expand_archive_files(spark, str(tmp_path), part_bytes=1000)).collect()
+
+
 def test_land_archives_from_file_urls(spark, tmp_path):
     src = tmp_path / "src"
     src.mkdir()
