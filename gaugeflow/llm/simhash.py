@@ -4,16 +4,20 @@ A document's fingerprint is the bitwise majority of the 64-bit hashes of its
 word shingles, so similar documents differ in few bits. Fingerprints within a
 maximum bit distance are linked, and linked documents form a component.
 
-To find the links, a fingerprint is cut into one block more than the maximum
-distance: two fingerprints within it agree on at least one whole block. Equal
-blocks meet in one task, which indexes them in BK-trees -- children keyed by
-their integer distance to the parent -- and follows only edges that the
-distance allows. Copies share one fingerprint and are compared once.
+To find the links, a fingerprint is cut into more blocks than the maximum
+distance: two fingerprints within it agree on at least the surplus of whole
+blocks. Every choice of so many blocks is a key; the surplus grows with the
+number of fingerprints, so keys lengthen and groups stay small. Equal keys meet
+in one task, which indexes them in BK-trees -- children keyed by their integer
+distance to the parent -- and follows only edges that the distance allows.
+Copies share one fingerprint and are compared once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +34,8 @@ HASH_SEED = 42
 _BLOCK = 1 << 16
 #: Up to so many fingerprints are compared directly, without growing a tree.
 _LEAF = 32
+#: Unrelated fingerprints that share a key, on average, before keys lengthen; and how many keys a fingerprint may have.
+_SHARED, _KEYS = 256, 100
 
 
 def shingle_fingerprint(text: str | None, shingle_words: int) -> int:
@@ -128,6 +134,20 @@ class BkTree:
                     visit.append((child, follow))
 
 
+def key_masks(n: int, max_bits: int) -> list[int]:
+    """Bits, as signed masks, whose values are the keys of ``n`` fingerprints.
+
+    Any two fingerprints that differ in at most ``max_bits`` bits agree under one of the masks.
+    """
+    agree = 1
+    while n >> 64 * agree // (max_bits + agree) > _SHARED and comb(max_bits + agree + 1, agree + 1) <= _KEYS:
+        agree += 1
+    cuts = np.linspace(0, 64, max_bits + agree + 1).astype(int).tolist()
+    blocks = [(1 << b) - (1 << a) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    masks = [sum(chosen) for chosen in combinations(blocks, agree)]
+    return [m - (1 << 64) if m >> 63 else m for m in masks]
+
+
 def _near_fingerprints(radius: int):
     """Link, within each key, fingerprints that differ in at most ``radius`` bits."""
 
@@ -165,13 +185,9 @@ def fingerprint_components(prints: DataFrame, key: str, fingerprint: str, max_bi
     """
     rows = prints.select(F.col(key).alias("key"), F.col(fingerprint).cast("long").alias("fingerprint"))
     classes = rows.groupBy("fingerprint").agg(F.min("key").alias("least"))
-    cuts = np.linspace(0, 64, max_bits + 2).astype(int)
-    blocks = [
-        F.struct(F.lit(i).alias("block"), F.shiftrightunsigned("fingerprint", int(a)).bitwiseAND((1 << int(b - a)) - 1).alias("value"))
-        for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True))
-    ]
-    dealt = classes.select("fingerprint", F.explode(F.array(*blocks)).alias("b"))
-    dealt = dealt.select(F.xxhash64("b.block", "b.value").alias("key"), F.col("fingerprint").alias("id"), F.lit(0).cast("long").alias("mark"))
+    masks = key_masks(rows.agg(F.approx_count_distinct("fingerprint")).first()[0], max_bits)
+    keys = F.array(*[F.xxhash64(F.lit(i), F.col("fingerprint").bitwiseAND(F.lit(m))) for i, m in enumerate(masks)])
+    dealt = classes.select(F.explode(keys).alias("key"), F.col("fingerprint").alias("id"), F.lit(0).cast("long").alias("mark"))
     links = linked_in_groups(dealt, _near_fingerprints(max_bits))
     found = connected_components(links, "id", "parent").withColumnRenamed("node", "fingerprint")
     members = found.join(classes, "fingerprint")

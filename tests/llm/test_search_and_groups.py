@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from gaugeflow.llm import cover_tree_search
+from gaugeflow.llm import cover_tree_search, simhash
 from gaugeflow.llm.components import connected_components
 from gaugeflow.llm.cover_tree_search import search_block, top_inner_products
 from gaugeflow.llm.group_links import linked_in_groups
@@ -78,7 +78,21 @@ def test_fingerprint_is_the_bitwise_majority():
     assert shingle_fingerprint("One two", 4) & (1 << 64) - 1 == xxhash.xxh64_intdigest("one two", 42)
 
 
-def test_fingerprint_components_equal_brute_force(spark):
+def test_near_fingerprints_agree_under_a_key():
+    random.seed(5)
+    sizes = {n: simhash.key_masks(n, 4) for n in (0, 10**6, 10**8, 10**11)}
+    assert [len(masks) for masks in sizes.values()] == [5, 5, 15, 70]
+    for n, masks in sizes.items():
+        assert n >> min((m & (1 << 64) - 1).bit_count() for m in masks) <= 256
+        for _ in range(500):
+            flipped = sum(1 << b for b in random.sample(range(64), 4))
+            assert any(not flipped & m for m in masks)
+    assert len(simhash.key_masks(10**11, 30)) <= 100
+
+
+@pytest.mark.parametrize("shared", [256, -1])  # few short keys, as for small tables, and many long ones
+def test_fingerprint_components_equal_brute_force(spark, monkeypatch, shared):
+    monkeypatch.setattr(simhash, "_SHARED", shared)
     random.seed(4)
     prints = []
     for _ in range(40):
