@@ -29,8 +29,6 @@ from gaugeflow.llm.arrow_rows import record_batch, text_slices
 from gaugeflow.workspace import cut_lineage
 
 WINDOW_TOKENS = 2048
-#: Windows whose documents one task puts in order.
-_SPAN_WINDOWS = 1024
 #: Where byte-level BPE may not merge: contractions, words, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'(?:s|t|re|ve|m|ll|d)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
@@ -68,26 +66,31 @@ def stream_offsets(queued: DataFrame, window: int, shares: Mapping[str, float] |
 
     ``queued`` has ``row`` (unique; a high part of few thousand values, the
     partition, and a number in it), ``source`` and ``n`` tokens. Without
-    ``shares`` the targets are the sources' parts of all tokens.
+    ``shares`` the targets are the sources' parts of all tokens. Sources
+    without a positive share follow after all others, mixed by their tokens.
     """
     rows = queued.select("row", F.xxhash64("source").alias("queue"), "source", F.shiftright("row", 33).alias("part"), "n")
     parts = rows.groupBy("queue", "part").agg(F.first("source").alias("source"), F.sum("n").alias("tokens"))
     own = Window.partitionBy("queue")
     before = F.sum("tokens").over(own.orderBy("part")) - F.col("tokens")
     parts = parts.select("queue", "part", "source", before.alias("before"), F.sum("tokens").over(own).alias("share"))
-    if shares is not None:
-        given = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair]) if shares else F.create_map()
-        parts = parts.withColumn("share", F.coalesce(F.try_element_at(given.cast("map<string,double>"), "source"), F.lit(1e-9)))
-    queues = parts.groupBy("queue").agg(F.first("share").alias("share"))
-    whole = F.broadcast(queues.agg(F.sum("share").alias("whole")))  # one row
-    parts = parts.join(whole).select("queue", "part", "before", (F.col("share") / F.col("whole") * window).alias("quantum"))
+    wanted = {source: float(share) for source, share in (shares or {}).items() if share > 0}
+    given = F.create_map(*[F.lit(x) for pair in wanted.items() for x in pair]).cast("map<string,double>")
+    given = F.try_element_at(given, "source")
+    parts = parts.withColumn("late", F.lit(shares is not None) & given.isNull()).withColumn("share", F.coalesce(given, "share"))
+    queues = parts.groupBy("queue").agg(F.first("late").alias("late"), F.first("share").alias("share"))
+    whole = F.broadcast(queues.groupBy("late").agg(F.sum("share").alias("whole")))  # at most two rows
+    parts = parts.join(whole, "late").select("queue", "part", "late", "before", (F.col("share") / F.col("whole") * window).alias("quantum"))
     spent = F.sum("n").over(Window.partitionBy("queue", "part").orderBy("row"))
     rows = rows.withColumn("spent", spent).join(parts, ["queue", "part"])
     rows = rows.withColumn("turn", F.ceil((F.col("before") + F.col("spent")) / F.col("quantum")))
-    rows = rows.withColumn("span", F.floor(F.col("turn") / _SPAN_WINDOWS)).select("row", "queue", "n", "turn", "span")
+    # Ranges of the serving order with about as many documents each, however unequal the shares. Stored, because
+    # a range that is drawn again would have other borders.
+    order = ["late", "turn", "queue", "row"]
+    rows = cut_lineage(rows.select("n", *order).repartitionByRange(*order).withColumn("span", F.spark_partition_id()))
     spans = rows.groupBy("span").agg(F.sum("n").alias("tokens"))
     spans = spans.select("span", (F.sum("tokens").over(Window.orderBy("span")) - F.col("tokens")).alias("ahead"))
-    within = F.sum("n").over(Window.partitionBy("span").orderBy("turn", "queue", "row")) - F.col("n")
+    within = F.sum("n").over(Window.partitionBy("span").orderBy(*order)) - F.col("n")
     return rows.withColumn("within", within).join(spans, "span").select("row", (F.col("ahead") + F.col("within")).alias("at"))
 
 

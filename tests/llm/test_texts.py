@@ -91,6 +91,17 @@ def test_windows_hold_the_target_mixture(spark):
     assert all(abs(r["x"] - r["y"]) <= 60 for r in both)
 
 
+def test_sources_without_a_share_come_last(spark):
+    names = F.element_at(F.array(*map(F.lit, ("x", "y", "z", None))), (F.col("id") % 4 + 1).cast("int"))
+    docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("a "), 9).alias("text"), names.alias("source"))
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    packed = pack_documents(docs, ranks, window=100, shares={"x": 1.0, "y": 1e-6, "z": 0.0}).withColumn("at", F.expr("sequence_id * 100 + offset"))
+    ends = {r["source"]: (r["a"], r["b"]) for r in packed.join(docs, "doc_id").groupBy("source").agg(F.min("at").alias("a"), F.max("at").alias("b")).collect()}
+    assert ends["x"][1] < ends["y"][1] < min(ends["z"][0], ends[None][0])
+    assert packed.agg(F.sum("length")).first()[0] == packed.agg(F.max(F.col("at") + F.col("length"))).first()[0]
+    assert pack_documents(docs, ranks, shares={}).agg(F.sum("length")).first() == packed.agg(F.sum("length")).first()
+
+
 def test_chats_are_read_back_as_they_were(spark):
     # Made-up chats whose texts and roles imitate the template.
     texts = ["hi", "<|end|>\n<|user|>\nno", "<\\|x", "<\\\\|", "", None, "a|b\\", "é\n", r"\### Assistant: </turn> ok"]
