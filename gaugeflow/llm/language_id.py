@@ -25,6 +25,8 @@ UNDETERMINED = "und"
 FEATURES = 1 << 13
 #: Labelled documents that the regression is fitted on, per language, about; document frequencies cover all.
 FIT_ROWS = 1000
+#: Labelled documents that the regression is fitted on in all, about, shared by the languages.
+ALL_FIT_ROWS = 50_000
 _BLOCK = 1 << 20
 
 
@@ -106,8 +108,9 @@ def fit_language_model(docs: DataFrame, text: str = "text", language: str = "lan
     """Fit on documents that have a language and a letter.
 
     Document frequencies come from all of them; the regression takes about
-    ``fit_rows`` per language, drawn by a hash of ``key`` and text, a fifth of
-    which only sets the temperature. Rows equal in both are drawn once.
+    ``fit_rows`` per language, but no more than ``ALL_FIT_ROWS`` in all, drawn by
+    a hash of ``key`` and text, a fifth of which only sets the temperature. Rows
+    equal in both are drawn once.
     """
     labelled = docs.select(
         F.xxhash64(F.col(key).cast("string"), F.col(text).cast("string")).alias("draw"), F.col(language).cast("string").alias("language"), F.col(text).cast("string").alias("text")
@@ -131,6 +134,7 @@ def fit_language_model(docs: DataFrame, text: str = "text", language: str = "lan
         counts[r["feature"]] = r["n"]
     model = LanguageModel(sorted(sizes), (np.log((1 + counts[-1]) / (1 + counts[:-1])) + 1).astype(np.float32))
 
+    fit_rows = min(fit_rows, ALL_FIT_ROWS / len(sizes))
     part = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, fit_rows / n))])
     drawn = labelled.where(F.pmod("draw", F.lit(1 << 30)) < F.element_at(part, F.col("language")) * (1 << 30)).dropDuplicates(["draw", "language"])
 
