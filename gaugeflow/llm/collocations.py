@@ -35,7 +35,7 @@ BLANKS = b" \t"
 SAMPLE_SHARE, SAMPLE_COUNT = 1 / 8, 2
 #: Size of the map of proposed phrases, as a power of two of bits: 8 MB.
 MAP_BITS = 26
-_SLICE = 3 << 20
+_SLICE = 2 << 20
 _HASHED = 1 << 18
 
 
