@@ -145,3 +145,14 @@ def test_resolve_run_config(spark):
     assert got["b"]["valid"] is False and got["c"]["valid"] is False
     assert got["d"]["seq_length"] == 365 and got["d"]["epochs"] == 50 and got["d"]["forcings"] == ["maurer", "daymet", "nldas"]
     assert got["d"]["test_end"] == dt.date(1999, 9, 30) and got["d"]["valid"] is True
+
+
+def test_repeats_are_removed_in_small_shares(spark):
+    """Adaptive execution joins small partitions by their compressed size; those rows must not meet in one task."""
+    fields = "run_id string, epoch int, period string, basin string, freq string, date date, time_step int, variable string, obs double, sim double"
+    day = dt.date(1990, 1, 1)
+    rows = [("r", 3, "test", "b", "1D", day + dt.timedelta(days=d), 0, "q", 1.0, 2.0) for d in range(200)]
+    results = spark.createDataFrame(rows + rows, fields)
+    kept = metrics.last_step_rows(results)
+    assert kept.count() == 200
+    assert kept.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
