@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.dates import date_from_parts
 from gaugeflow.functions.text import landed_place
-from gaugeflow.functions.util import is_number
+from gaugeflow.functions.util import is_number, spread_by
 
 
 def gauge_file_report(lines: DataFrame, raw_with_path: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def run_results_report(results: DataFrame, runs: DataFrame) -> DataFrame:
     """Per run of ``runs``: result rows, repeated rows, missing observations,
     negative simulations, basins with test rows, listed basins without test
     rows, and the last epoch."""
-    by_day = results.select(*RESULT_COLUMNS).repartition("run_id", "basin", "date")
+    by_day = spread_by(results.select(*RESULT_COLUMNS), "run_id", "basin", "date")
     rows = by_day.groupBy(*RESULT_COLUMNS).agg(F.count(F.lit(1)).alias("c"))
     per_key = rows.groupBy("run_id", "basin", "date").agg(
         F.sum("c").alias("n_rows"),

@@ -11,6 +11,7 @@ from compare import assert_same_rows, duckdb_rows
 from pyspark.sql import functions as F
 
 from gaugeflow.operators import metrics
+from gaugeflow.operators.quality import run_results_report
 from gaugeflow.plans import run_jobs, run_sql
 
 
@@ -156,3 +157,12 @@ def test_repeats_are_removed_in_small_shares(spark):
     kept = metrics.last_step_rows(results)
     assert kept.count() == 200
     assert kept.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_result_checks_count_repeats_in_small_shares(spark):
+    fields = "run_id string, epoch int, period string, basin string, freq string, date date, time_step int, variable string, obs double, sim double"
+    rows = [("r", 3, "test", "b", "1D", dt.date(1990, 1, 1), 0, "q", 1.0, 2.0)] * 2
+    runs = spark.createDataFrame([("r", ["b"])], "run_id string, basin_list array<string>")
+    report = run_results_report(spark.createDataFrame(rows, fields), runs)
+    assert report.first()["repeated_rows"] == 1
+    assert "REPARTITION_BY_NUM" in report._jdf.queryExecution().toString()
