@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeflow.plans import gauge_jobs
-from gaugeflow.sources.tables import merge_by_key, old_version_files, remove_old_versions, replace_table, scan_table, versions_folder
+from gaugeflow.sources.tables import merge_by_key, merge_side_by_side, old_version_files, remove_old_versions, replace_table, scan_table, versions_folder
 
 
 def _batch(spark, rows):
@@ -27,6 +27,17 @@ def test_merge_replaces_and_inserts(spark):
     assert got == [("a", 1, 1.0), ("a", 2, 9.0), ("a", 3, 3.0), ("b", 1, 5.0)]
 
 
+def test_batches_merged_side_by_side_keep_each_other(spark):
+    spark.sql("DROP TABLE IF EXISTS t_merge.side")
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    for value in (1.0, 2.0):
+        batches = [_batch(spark, [(f"r{i}", k, value + i) for k in range(2)]) for i in range(4)]
+        merge_side_by_side(batches, "t_merge", "side", ["run", "k"], "run")
+    got = sorted((r["run"], r["k"], r["v"]) for r in spark.table("t_merge.side").collect())
+    assert got == sorted((f"r{i}", k, 2.0 + i) for i in range(4) for k in range(2))
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == mode
+
+
 def _lines(spark, files):
     rows = []
     for path, days in files.items():
