@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import time
 
+from pyspark.sql import functions as F
+
+from gaugeflow.functions.text import station_folder
 from gaugeflow.operators.lags import lag_features
 from gaugeflow.streaming import gauge_stream
 from gaugeflow.streaming.gauge_stream import (
@@ -59,3 +62,12 @@ def test_merged_deliveries_keep_the_two_week_table(spark, tmp_path, monkeypatch)
     got, want = two_week_stream_table(spark, schema), lag_features(state.select("place", "date", "water_level"))
     assert got.count() == want.count() > 5
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+
+
+def test_station_of_a_long_path_is_found_at_once(spark):
+    paths = spark.range(200).select(F.concat(F.lit("file:/"), F.repeat(F.lit("x"), 20_000), F.lit("/a b/1.csv")).alias("path"))
+    began = time.monotonic()
+    assert paths.where(station_folder("path") == "a b").count() == 200
+    assert time.monotonic() - began < 10
+    odd = spark.createDataFrame([("a/b.csv",), ("/b.csv",), ("b.csv",), ("/a//b.csv",), ("/a\nb/c/d.csv",)], "path string")
+    assert [r[0] for r in odd.select(station_folder("path")).collect()] == ["a", None, None, None, "c"]
