@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.dates import dmy_date
+from gaugeflow.functions.util import spread_by
 from gaugeflow.operators.metrics import RESULT_KEY, last_step_rows
 from gaugeflow.plans.config import (
     DEFAULT_BATCH_SIZE,
@@ -88,7 +89,8 @@ def select_result(results: DataFrame, basin: str, period: str = "test") -> DataF
 
 def pair_obs_sim(results: DataFrame, flow: DataFrame, period: str = "test") -> DataFrame:
     """Each run's simulation beside the observed record for the same basin and day."""
-    sims = last_step_rows(results, period).dropDuplicates(["run_id", "basin", "date"])
-    return sims.join(flow.select("basin", "date", "qobs"), ["basin", "date"], "left").select(
+    sims = last_step_rows(results, period).dropDuplicates(["run_id", "basin", "date"]).select("run_id", "basin", "date", "sim")
+    # Dealt out first: a task then sorts its own share of days, not all that adaptive execution puts together.
+    return spread_by(sims, "basin", "date").join(flow.select("basin", "date", "qobs"), ["basin", "date"], "left").select(
         "run_id", "basin", "date", F.col("qobs").alias("qobs_obs"), F.col("sim").alias("qobs_sim")
     )

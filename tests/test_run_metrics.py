@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.operators import metrics
 from gaugeflow.operators.quality import run_results_report
+from gaugeflow.operators.runs import pair_obs_sim
 from gaugeflow.plans import run_jobs, run_sql
 
 
@@ -159,6 +160,22 @@ def test_repeats_are_removed_in_small_shares(spark):
     assert kept.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_hydrograph_is_joined_in_small_shares(spark):
+    fields = "run_id string, epoch int, period string, basin string, freq string, date date, time_step int, variable string, obs double, sim double"
+    days = [dt.date(1990, 1, 1) + dt.timedelta(days=d) for d in range(50)]
+    results = spark.createDataFrame([("r", 3, "test", "b", "1D", day, 0, "q", 1.0, 2.0) for day in days], fields)
+    flow = spark.createDataFrame([("b", day, 3.0) for day in days[1:]], "basin string, date date, qobs double")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # as for a record too large to broadcast
+    try:
+        pairs = pair_obs_sim(results, flow)
+        assert pairs.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+        assert sorted((r["date"], r["qobs_obs"]) for r in pairs.collect()) == [(day, 3.0 if i else None) for i, day in enumerate(days)]
+    finally:
+        spark.conf.set(key, previous)
+
+
 def test_result_checks_count_repeats_in_small_shares(spark):
     fields = "run_id string, epoch int, period string, basin string, freq string, date date, time_step int, variable string, obs double, sim double"
     rows = [("r", 3, "test", "b", "1D", dt.date(1990, 1, 1), 0, "q", 1.0, 2.0)] * 2
